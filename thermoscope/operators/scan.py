@@ -82,7 +82,7 @@ class SeqRanges:
         default parallelism and at most ``max_ranges``.  Pass the raw scan of
         the order column: min, max and count need no shuffle.
         """
-        row = df.agg(F.min(order), F.max(order), F.count(order)).first()
+        row = _min_max_count(df, order)
         lo, hi, n = row[0], row[1], row[2]
         if not n:
             return SeqRanges(0, 0, 1, 1)
@@ -102,6 +102,11 @@ class SeqRanges:
         return F.expr(f"cast(({wide}) div {self.width} as bigint)")
 
 
+def _min_max_count(df: DataFrame, order: str):
+    """``min, max, count`` of one column: a scan of that column with a partial aggregate per split."""
+    return df.agg(F.min(order), F.max(order), F.count(order)).first()
+
+
 def _struct(order: str, value: Column) -> Column:
     return F.struct(F.col(order).alias("o"), value.alias("v"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermoscope.operators.alerts import is_delete
+from thermoscope.sources.tables import drop_copies
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -35,7 +36,7 @@ def merge_readings(spark: SparkSession, batch: DataFrame, table: str, schema: T.
     the batch collapse to one, so re-running a batch leaves the table as it
     was.
     """
-    fresh = batch.dropDuplicates(["seq"])
+    fresh = drop_copies(batch)
     if _exists(spark, table):
         span = batch.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
         if span["lo"] is None:

@@ -2,6 +2,7 @@
 
 from thermoscope.sources.tables import (
     clean_readings,
+    drop_copies,
     read_entries,
     read_keyed_values,
     read_people,
@@ -16,6 +17,7 @@ from thermoscope.sources.tables import (
 
 __all__ = [
     "clean_readings",
+    "drop_copies",
     "read_entries",
     "read_keyed_values",
     "read_people",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermoscope.config import table_path
 from thermoscope.sources import schemas
@@ -61,13 +62,26 @@ def valid_readings(raw: DataFrame) -> DataFrame:
     return raw.where(reading_is_valid())
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
-    """Valid readings, one row per ``seq``.
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per group of identical copies (rows equal in ``seq`` are copies).
 
-    The de-duplication is a hash aggregate on ``seq`` with a map-side partial
-    step, so replays that sit in the same input split never reach the shuffle.
+    Grouping on the non-floating columns and taking ``max`` of the floating
+    ones keeps the aggregate hash-based with a map-side partial step, where
+    ``dropDuplicates(["seq"])`` needs ``first`` over strings and falls back to
+    a sort.  Floating values are not grouping keys, so ``-0.0`` and NaN come
+    back exactly as stored.
     """
-    return valid_readings(raw).dropDuplicates(["seq"])
+    floating = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    keys = [c for c in df.columns if c not in floating]
+    if not floating:
+        return df.distinct()
+    agg = df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in df.columns if c in floating])
+    return agg.select(*df.columns)
+
+
+def clean_readings(raw: DataFrame) -> DataFrame:
+    """Valid readings, one row per ``seq``."""
+    return drop_copies(valid_readings(raw))
 
 
 def valid_updates(raw: DataFrame) -> DataFrame:

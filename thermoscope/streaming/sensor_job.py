@@ -40,7 +40,7 @@ from thermoscope.operators.event_time import assign_watermark, late_only, on_tim
 from thermoscope.operators.routing import route, side_output
 from thermoscope.operators.scan import SeqRanges
 from thermoscope.sources import schemas
-from thermoscope.sources.tables import reading_is_valid
+from thermoscope.sources.tables import drop_copies, reading_is_valid
 from thermoscope.streaming.state import (
     VersionedState,
     committed_versions,
@@ -112,7 +112,7 @@ class SensorStreamJob:
     def _land(self, rows: DataFrame, name: str, schema, batch_id: int) -> DataFrame:
         """Rows of this batch whose ``seq`` no earlier batch delivered, one per ``seq``."""
         table = f"{self.out}/landed/{name}"
-        fresh = rows.dropDuplicates(["seq"])
+        fresh = drop_copies(rows)
         earlier = [b for b in committed_versions(self.spark, table, "batch") if b < batch_id]
         if earlier:
             span = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
