@@ -46,6 +46,9 @@ CASES = [
     (jobs.buffered_sink_job, jobs.BUFFERED_SINK_JOB_SQL),
     (streams.window_average_job, streams.WINDOW_AVERAGE_JOB_SQL),
     (streams.machine_side_output_job, streams.MACHINE_SIDE_OUTPUT_JOB_SQL),
+    (streams.count_window_average_stream_job, counts.COUNT_WINDOW_AVG_EXPIRING_SQL),
+    (streams.timeout_count_stream_job, jobs.TIMEOUT_COUNT_JOB_SQL),
+    (streams.buffered_sink_stream_job, jobs.BUFFERED_SINK_JOB_SQL),
 ]
 
 

@@ -68,3 +68,66 @@ def test_single_batch_jobs_match_batch_queries(spark, data_dir):
     assert_same_as_sql(streams.window_average_job(spark, root), con, streams.WINDOW_AVERAGE_JOB_SQL)
     combined = streams.sensor_stream_job(spark, root)
     assert set(r.output for r in combined.select("output").distinct().collect()) <= {"alerts", "windows", "LATE", "MACHINE"}
+
+
+def _split_write(table, folder, parts=4, replay_of=0):
+    """Writes ``table`` as arrival-order files, re-delivering part ``replay_of`` after part 1."""
+    seqs = sorted(set(table.column("seq").to_pylist()))
+    n = len(seqs)
+    bounds = [seqs[0]] + [seqs[n * k // parts] for k in range(1, parts)] + [seqs[-1] + 1]
+    chunks = _split(table, bounds)
+    order = [0, 1, replay_of] + list(range(2, parts))
+    files = []
+    for i, part in enumerate(order):
+        files.append((f"{i:02d}.parquet", chunks[part], 2_000_000 + i))
+    return files
+
+
+def _run_in_two_steps(spark, scratch, table, runner, first=3):
+    src = os.path.join(scratch, "src")
+    out = os.path.join(scratch, "job")
+    files = _split_write(table, src)
+    for name, part, mtime in files[:first]:
+        _write(src, name, part, mtime)
+    runner(src, out, max_files_per_trigger=1, end_of_input=False)
+    for name, part, mtime in files[first:]:
+        _write(src, name, part, mtime)
+    return runner(src, out, max_files_per_trigger=1)
+
+
+def test_count_window_stream_restart(spark, data_dir, scratch):
+    from thermoscope.plans import counts
+    from thermoscope.streaming.keyed_jobs import run_count_window_job
+
+    root = os.path.join(data_dir, "odd")
+    table = pq.read_table(os.path.join(root, "keyed_values.parquet"))
+    job = _run_in_two_steps(spark, scratch, table, lambda s, o, **kw: run_count_window_job(spark, s, o, **kw))
+    assert_same_as_sql(job.averages(), duck(root), counts.COUNT_WINDOW_AVG_EXPIRING_SQL)
+
+
+def test_timeout_stream_restart(spark, data_dir, scratch):
+    from thermoscope.plans import jobs
+    from thermoscope.streaming.keyed_jobs import run_timeout_count_job
+
+    root = os.path.join(data_dir, "sf0.001")
+    table = pq.read_table(os.path.join(root, "readings.parquet"))
+    job = _run_in_two_steps(spark, scratch, table, lambda s, o, **kw: run_timeout_count_job(spark, s, o, **kw))
+    assert_same_as_sql(job.timeouts(), duck(root), jobs.TIMEOUT_COUNT_JOB_SQL)
+
+
+def test_buffered_sink_stream_restart(spark, data_dir, scratch):
+    from thermoscope.operators.scan import SeqRanges
+    from thermoscope.sinks.buffered import chunk_records
+    from thermoscope.sources import read_sink_records
+    from thermoscope.streaming.keyed_jobs import run_buffered_sink_job
+
+    root = os.path.join(data_dir, "odd")
+    table = pq.read_table(os.path.join(root, "sink_records.parquet"))
+    for threshold in (0, 7):
+        job = _run_in_two_steps(
+            spark, os.path.join(scratch, f"t{threshold}"), table,
+            lambda s, o, **kw: run_buffered_sink_job(spark, s, o, threshold=threshold, **kw),
+        )
+        raw = read_sink_records(spark, root)
+        expected = chunk_records(raw, SeqRanges.of(raw.select("seq")), threshold)
+        assert sorted_rows(job.records().collect()) == sorted_rows(expected.collect())

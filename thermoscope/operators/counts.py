@@ -17,7 +17,7 @@ All three use the skew-safe running scans of :mod:`thermoscope.operators.scan`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT, Params
@@ -25,6 +25,41 @@ from thermoscope.functions.arithmetic import truncating_div, wrapping_add
 from thermoscope.operators.scan import LAG, LAST, LEAD, SUM, Scan, SeqRanges, prefix_scan
 
 
+def _pairs(values: DataFrame, ranges: SeqRanges, ttl_ms: int | None, dedup: bool, waiting: DataFrame | None) -> DataFrame:
+    """Every row with ``_pos`` (its position in the key's current run), ``_prev_value`` and ``_has_next``.
+
+    ``waiting`` holds values left waiting by earlier input (``seq, key,
+    value, clock_ms``); they enter ahead of the new rows and are flagged
+    ``_seed``.
+    """
+    rows = values.select("seq", "key", "value", "clock_ms", F.lit(False).alias("_seed"))
+    if waiting is not None:
+        rows = rows.unionByName(waiting.select("seq", "key", "value", "clock_ms", F.lit(True).alias("_seed")))
+    first = [
+        Scan("_n", SUM, F.lit(1), inclusive=True),
+        Scan("_prev_value", LAG, F.col("value")),
+        Scan("_prev_clock", LAG, F.col("clock_ms")),
+        Scan("_has_next", LEAD, F.lit(True), default=False),
+    ]
+    numbered = prefix_scan(rows, ["key"], "seq", ranges, first, dedup=dedup, keep_range=ttl_ms is not None)
+    if ttl_ms is None:
+        return numbered.withColumn("_pos", F.col("_n"))
+    starts = numbered.withColumn(
+        "_run_start",
+        F.col("_prev_clock").isNull() | (F.col("clock_ms") - F.col("_prev_clock") >= F.lit(ttl_ms)),
+    )
+    runs = prefix_scan(
+        starts, ["key"], "seq", ranges, [Scan("_start_n", LAST, F.when(F.col("_run_start"), F.col("_n")), inclusive=True)]
+    )
+    return runs.withColumn("_pos", F.col("_n") - F.col("_start_n") + 1)
+
+
+def _averages(rows: DataFrame) -> DataFrame:
+    done = rows.where((F.col("_pos") % 2 == 0) & ~F.col("_seed"))
+    avg = truncating_div(wrapping_add(F.col("_prev_value"), F.col("value")), 2)
+    return done.select("key", "seq", avg.alias("avg"))
+
+
 def count_window_avg(values: DataFrame, ranges: SeqRanges, size: int = 2, dedup: bool = True) -> DataFrame:
     """Integer mean of each two successive values of a key: ``key, seq, avg``.
 
@@ -33,11 +68,7 @@ def count_window_avg(values: DataFrame, ranges: SeqRanges, size: int = 2, dedup:
     """
     if size != 2:
         raise ValueError("count windows are pairs")
-    scans = [Scan("_n", SUM, F.lit(1), inclusive=True), Scan("_prev_value", LAG, F.col("value"))]
-    scanned = prefix_scan(values, ["key"], "seq", ranges, scans, dedup=dedup)
-    done = scanned.where(F.col("_n") % 2 == 0)
-    avg = truncating_div(wrapping_add(F.col("_prev_value"), F.col("value")), 2)
-    return done.select("key", "seq", avg.alias("avg"))
+    return _averages(_pairs(values, ranges, None, dedup, None))
 
 
 def count_window_avg_expiring(values: DataFrame, ranges: SeqRanges, params: Params = DEFAULT, dedup: bool = True) -> DataFrame:
@@ -47,22 +78,46 @@ def count_window_avg_expiring(values: DataFrame, ranges: SeqRanges, params: Para
     key's previous row on ``clock_ms`` is ``>= ttl``; within a run, rows at
     even positions complete a pair.
     """
-    first = [
-        Scan("_n", SUM, F.lit(1), inclusive=True),
-        Scan("_prev_value", LAG, F.col("value")),
-        Scan("_prev_clock", LAG, F.col("clock_ms")),
-    ]
-    numbered = prefix_scan(values, ["key"], "seq", ranges, first, dedup=dedup, keep_range=True)
-    starts = numbered.withColumn(
-        "_run_start",
-        F.col("_prev_clock").isNull() | (F.col("clock_ms") - F.col("_prev_clock") >= F.lit(params.ttl_ms)),
+    return _averages(_pairs(values, ranges, params.ttl_ms, dedup, None))
+
+
+def count_window_step(
+    values: DataFrame, ranges: SeqRanges, waiting: DataFrame | None, ttl_ms: int | None = DEFAULT.ttl_ms
+) -> tuple[DataFrame, DataFrame]:
+    """One increment of the count window: ``(averages, still waiting)``.
+
+    ``waiting`` is what the previous increment returned; the second result
+    is the key's last value when it has no partner yet.
+    """
+    rows = _pairs(values, ranges, ttl_ms, False, waiting)
+    still = rows.where((F.col("_pos") % 2 == 1) & ~F.col("_has_next")).select("seq", "key", "value", "clock_ms")
+    return _averages(rows), still
+
+
+TIMEOUT_PENDING_SCHEMA = "seq bigint, sensor_id string, ts_ms bigint, wm_before_ms bigint, count bigint, fired boolean"
+
+
+def _timeout_rows(readings_with_wm: DataFrame, ranges: SeqRanges, pending: DataFrame | None) -> DataFrame:
+    rows = readings_with_wm.select(
+        "seq", "sensor_id", "ts_ms", "wm_before_ms", F.lit(1).cast("long").alias("_inc"),
+        F.lit(False).alias("_seed"), F.lit(False).alias("fired"),
     )
-    runs = prefix_scan(
-        starts, ["key"], "seq", ranges, [Scan("_start_n", LAST, F.when(F.col("_run_start"), F.col("_n")), inclusive=True)]
+    if pending is not None:
+        rows = rows.unionByName(
+            pending.select("seq", "sensor_id", "ts_ms", "wm_before_ms", F.col("count").alias("_inc"), F.lit(True).alias("_seed"), "fired")
+        )
+    scans = [
+        Scan("count", SUM, F.col("_inc"), inclusive=True),
+        Scan("_next_wm", LEAD, F.col("wm_before_ms")),
+        Scan("_has_next", LEAD, F.lit(True), default=False),
+    ]
+    return prefix_scan(rows, ["sensor_id"], "seq", ranges, scans)
+
+
+def _timer_moved(wm: Column, params: Params) -> Column:
+    return (wm >= F.col("ts_ms") + F.lit(params.timeout_ms)) & (
+        F.col("wm_before_ms").isNull() | (wm > F.col("wm_before_ms"))
     )
-    done = runs.where((F.col("_n") - F.col("_start_n")) % 2 == 1)
-    avg = truncating_div(wrapping_add(F.col("_prev_value"), F.col("value")), 2)
-    return done.select("key", "seq", avg.alias("avg"))
 
 
 def timeout_counts(readings_with_wm: DataFrame, ranges: SeqRanges, params: Params = DEFAULT) -> DataFrame:
@@ -73,15 +128,44 @@ def timeout_counts(readings_with_wm: DataFrame, ranges: SeqRanges, params: Param
     the watermark in force at the sensor's next reading has reached
     ``t + timeout`` and moved since this reading.
     """
-    scans = [
-        Scan("count", SUM, F.lit(1), inclusive=True),
-        Scan("_next_wm", LEAD, F.col("wm_before_ms")),
-        Scan("_has_next", LEAD, F.lit(True), default=False),
-    ]
-    scanned = prefix_scan(readings_with_wm, ["sensor_id"], "seq", ranges, scans)
-    fire = F.col("ts_ms") + F.lit(params.timeout_ms)
-    moved = F.col("wm_before_ms").isNull() | (F.col("_next_wm") > F.col("wm_before_ms"))
-    fires = ~F.col("_has_next") | ((F.col("_next_wm") >= fire) & moved)
-    return scanned.where(F.coalesce(fires, F.lit(False))).select(
-        "sensor_id", F.col("count").cast("long").alias("count"), fire.alias("fire_ms")
+    rows = _timeout_rows(readings_with_wm, ranges, None)
+    fires = ~F.col("_has_next") | _timer_moved(F.col("_next_wm"), params)
+    return rows.where(F.coalesce(fires, F.lit(False))).select(
+        "sensor_id", F.col("count").cast("long").alias("count"), (F.col("ts_ms") + F.lit(params.timeout_ms)).alias("fire_ms")
+    )
+
+
+def timeout_step(
+    readings_with_wm: DataFrame,
+    ranges: SeqRanges,
+    pending: DataFrame | None,
+    watermark_now: int | None,
+    params: Params = DEFAULT,
+) -> tuple[DataFrame, DataFrame]:
+    """One increment of the inactivity counts: ``(fired, pending)``.
+
+    ``pending`` holds each sensor's last reading with its count, watermark
+    and whether its timer already fired (``TIMEOUT_PENDING_SCHEMA``).  A
+    timer fires when the sensor's next reading sees the watermark past it,
+    or as soon as the watermark after this increment, ``watermark_now``,
+    has passed it.  End of input fires the rest (:func:`timeout_flush`).
+    """
+    rows = _timeout_rows(readings_with_wm, ranges, pending)
+    wm_now = F.lit(watermark_now).cast("long")
+    by_next = F.col("_has_next") & _timer_moved(F.col("_next_wm"), params)
+    by_now = ~F.col("_has_next") & _timer_moved(wm_now, params)
+    fire_now = ~F.col("fired") & F.coalesce(by_next | by_now, F.lit(False))
+    fired = rows.where(fire_now).select(
+        "sensor_id", F.col("count").cast("long").alias("count"), (F.col("ts_ms") + F.lit(params.timeout_ms)).alias("fire_ms")
+    )
+    still = rows.where(~F.col("_has_next")).select(
+        "seq", "sensor_id", "ts_ms", "wm_before_ms", F.col("count").cast("long").alias("count"), (F.col("fired") | fire_now).alias("fired")
+    )
+    return fired, still
+
+
+def timeout_flush(pending: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """End of input: every timer not fired yet fires."""
+    return pending.where(~F.col("fired")).select(
+        "sensor_id", "count", (F.col("ts_ms") + F.lit(params.timeout_ms)).alias("fire_ms")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from thermoscope.config import run_dir, table_path
 from thermoscope.plans.common import TAGGED_READINGS_SQL
 from thermoscope.plans.alerts import DYNAMIC_ALERTS_SQL
+from thermoscope.streaming.keyed_jobs import run_buffered_sink_job, run_count_window_job, run_timeout_count_job
 from thermoscope.streaming.sensor_job import run_sensor_stream_job
 
 
@@ -79,3 +80,21 @@ FROM readings WHERE ts_ms IS NOT NULL AND temperature IS NOT NULL AND sensor_id
 TEMPERATURE_ALERT_ROWS_SQL = f"""
 SELECT seq, sensor_id, temperature, diff FROM ({DYNAMIC_ALERTS_SQL})
 """
+
+
+def count_window_average_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The expiring count-window average as a stream; the waiting value per key is saved state."""
+    target = out or run_dir(spark, "count_window_stream")
+    return run_count_window_job(spark, table_path(root, "keyed_values"), target).averages()
+
+
+def timeout_count_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Inactivity counts as a stream; per-sensor counts and timers are saved state."""
+    target = out or run_dir(spark, "timeout_stream")
+    return run_timeout_count_job(spark, table_path(root, "readings"), target).timeouts()
+
+
+def buffered_sink_stream_job(spark: SparkSession, root: str, out: str | None = None, threshold: int = 0) -> DataFrame:
+    """The buffered sink as a stream; the unfinished chunk per shard is saved state."""
+    target = out or run_dir(spark, "buffered_sink_stream")
+    return run_buffered_sink_job(spark, table_path(root, "sink_records"), target, threshold).records()

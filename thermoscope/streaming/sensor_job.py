@@ -28,8 +28,6 @@ its log does; rows inside a batch may be in any order.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +38,9 @@ from thermoscope.operators.event_time import assign_watermark, late_only, on_tim
 from thermoscope.operators.routing import route, side_output
 from thermoscope.operators.scan import SeqRanges
 from thermoscope.sources import schemas
-from thermoscope.sources.tables import drop_copies, reading_is_valid
-from thermoscope.streaming.state import (
-    VersionedState,
-    committed_versions,
-    read_output,
-    write_batch_output,
-)
+from thermoscope.sources.tables import reading_is_valid
+from thermoscope.streaming.micro_batch import MicroBatchJob, exists, stream_table
+from thermoscope.streaming.state import read_output, write_batch_output
 
 BRANCHES = ("alerts", "windows", "machine")
 
@@ -59,21 +53,6 @@ _CLOCK_SCHEMA = "max_ts bigint"
 _EVENTS_COLUMNS = ["kind", "seq", "sensor_id", "ts_ms", "temperature", "threshold"]
 
 
-def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of Parquet files with a declared schema.
-
-    ``path`` is a folder of files, or one file (read through its folder with
-    a file-name filter).
-    """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
-    return reader.parquet(path)
-
-
 def event_stream(spark: SparkSession, readings_path: str, updates_path: str | None, max_files: int | None = None) -> DataFrame:
     """Readings and rule updates as one stream, told apart by ``kind``."""
     readings = stream_table(spark, readings_path, schemas.READINGS, max_files).select(
@@ -92,42 +71,25 @@ def event_stream(spark: SparkSession, readings_path: str, updates_path: str | No
     return readings.unionByName(updates)
 
 
-class SensorStreamJob:
+class SensorStreamJob(MicroBatchJob):
     """The ``foreachBatch`` handler of the sensor job, and the reader of its outputs."""
 
     def __init__(self, spark: SparkSession, out: str, branches=BRANCHES, params: Params = DEFAULT):
+        super().__init__(spark, out)
         unknown = set(branches) - set(BRANCHES)
         if unknown:
             raise ValueError(f"unknown branches {sorted(unknown)}")
-        self.spark = spark
-        self.out = out
         self.branches = tuple(branches)
         self.params = params
-        self.alert_state = VersionedState(spark, f"{out}/state/alerts", ALERT_STATE_SCHEMA)
-        self.open_windows = VersionedState(spark, f"{out}/state/open_windows", _OPEN_WINDOWS_SCHEMA)
-        self.clock = VersionedState(spark, f"{out}/state/clock", _CLOCK_SCHEMA)
-
-    # -- landing ------------------------------------------------------------
-
-    def _land(self, rows: DataFrame, name: str, schema, batch_id: int) -> DataFrame:
-        """Rows of this batch whose ``seq`` no earlier batch delivered, one per ``seq``."""
-        table = f"{self.out}/landed/{name}"
-        fresh = drop_copies(rows)
-        earlier = [b for b in committed_versions(self.spark, table, "batch") if b < batch_id]
-        if earlier:
-            span = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-            if span["lo"] is not None:
-                prior = self.spark.read.schema(schema).parquet(*[f"{table}/batch={b}" for b in earlier])
-                prior = prior.where(F.col("seq").between(span["lo"], span["hi"])).select("seq")
-                fresh = fresh.join(prior, on="seq", how="left_anti")
-        write_batch_output(fresh.sortWithinPartitions("seq"), table, batch_id)
-        return self.spark.read.schema(schema).parquet(f"{table}/batch={batch_id}")
+        self.alert_state = self.state("alerts", ALERT_STATE_SCHEMA)
+        self.open_windows = self.state("open_windows", _OPEN_WINDOWS_SCHEMA)
+        self.clock = self.state("clock", _CLOCK_SCHEMA)
 
     # -- the batch handler --------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.select(*_EVENTS_COLUMNS)
-        readings = self._land(
+        readings = self.land(
             events.where(F.col("kind") == "reading").select("seq", "sensor_id", "ts_ms", "temperature"),
             "readings",
             schemas.READINGS,
@@ -135,7 +97,7 @@ class SensorStreamJob:
         ).where(reading_is_valid())
         updates = None
         if "alerts" in self.branches:
-            updates = self._land(
+            updates = self.land(
                 events.where(F.col("kind") == "update").select("seq", "sensor_id", "threshold"),
                 "updates",
                 schemas.THRESHOLD_UPDATES,
@@ -202,6 +164,8 @@ class SensorStreamJob:
 
     def finish(self) -> None:
         """End of input: every open window closes and is emitted."""
+        if "windows" not in self.branches:
+            return
         opened = self.open_windows.latest()
         if opened is not None:
             self._averages(opened).write.mode("overwrite").parquet(f"{self.out}/windows_at_end")
@@ -212,7 +176,7 @@ class SensorStreamJob:
     def windows(self) -> DataFrame:
         done = read_output(self.spark, f"{self.out}/windows", WINDOWS_SCHEMA)
         end = f"{self.out}/windows_at_end"
-        if _exists(self.spark, end + "/_SUCCESS"):
+        if exists(self.spark, end + "/_SUCCESS"):
             done = done.unionByName(self.spark.read.schema(WINDOWS_SCHEMA).parquet(end))
         return done
 
@@ -223,12 +187,6 @@ class SensorStreamJob:
         return read_output(self.spark, f"{self.out}/outputs/MACHINE", MACHINE_SCHEMA)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def run_sensor_stream_job(
     spark: SparkSession,
     readings_path: str,
@@ -251,16 +209,5 @@ def run_sensor_stream_job(
     """
     job = SensorStreamJob(spark, out, branches, params)
     events = event_stream(spark, readings_path, updates_path if "alerts" in branches else None, max_files_per_trigger)
-    writer = events.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{out}/checkpoint")
-    writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
-    query = writer.start()
-    try:
-        query.awaitTermination(timeout_s)
-    finally:
-        if query.isActive:
-            query.stop()
-    if query.exception() is not None:
-        raise RuntimeError(f"sensor stream job failed: {query.exception()}")
-    if end_of_input and "windows" in branches:
-        job.finish()
+    job.run(events, trigger_interval, timeout_s, end_of_input)
     return job
