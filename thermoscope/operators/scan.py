@@ -87,7 +87,9 @@ class SeqRanges:
         if not n:
             return SeqRanges(0, 0, 1, 1)
         if min_ranges is None:
-            min_ranges = df.sparkSession.sparkContext.defaultParallelism
+            # Several ranges per core, so that hashing chunks onto shuffle
+            # partitions leaves no core idle.
+            min_ranges = 4 * df.sparkSession.sparkContext.defaultParallelism
         wanted = max(min_ranges, math.ceil(n / rows_per_range))
         wanted = max(1, min(max_ranges, wanted))
         span = hi - lo + 1
@@ -137,14 +139,16 @@ def prefix_scan(
     # aggregation); only counts and sums need the de-duplicated rows.
     copy_sensitive = dedup and any(s.kind in (SUM, TOTAL) for s in scans)
     summary_source = local
+    w = Window.partitionBy(*part).orderBy(order)
     if dedup:
-        # Co-locate each chunk once; the copy filter and the running windows
-        # below share this partitioning and one sort by (key, range, order).
+        # Co-locate each chunk once.  Copies sort next to each other, so a
+        # row whose predecessor has the same order value is a copy; the
+        # filter and the running windows below share one partitioning and
+        # one sort by (key, range, order).
         local = local.repartition(*[F.col(c) for c in part])
-        copies = Window.partitionBy(*part, order).orderBy(order)
-        local = local.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") == 1).drop("_copy")
+        local = local.withColumn("_prev_order", F.lag(order).over(w))
+        local = local.where(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order))).drop("_prev_order")
 
-    w = Window.partitionBy(*part).orderBy(order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner: dict[str, Column] = {
