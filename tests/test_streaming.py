@@ -131,3 +131,35 @@ def test_buffered_sink_stream_restart(spark, data_dir, scratch):
         raw = read_sink_records(spark, root)
         expected = chunk_records(raw, SeqRanges.of(raw.select("seq")), threshold)
         assert sorted_rows(job.records().collect()) == sorted_rows(expected.collect())
+
+
+def test_window_stream_jobs_restart(spark, data_dir, scratch):
+    from thermoscope.operators import windows as window_ops
+    from thermoscope.operators.event_time import on_time
+    from thermoscope.plans import jobs
+    from thermoscope.streaming.window_jobs import run_window_job
+
+    root = os.path.join(data_dir, "sf0.001")
+    con = duck(root)
+    table = pq.read_table(os.path.join(root, "readings.parquet"))
+    cases = [
+        ("count", dict(offset_ms=5000), jobs.OFFSET_WINDOW_COUNT_JOB_SQL),
+        ("count", dict(per_sensor=False), jobs.ALL_WINDOW_COUNT_JOB_SQL),
+        ("min", {}, jobs.WINDOW_MIN_READING_JOB_SQL),
+        ("join", {}, jobs.SENSOR_WINDOW_JOIN_JOB_SQL),
+        ("pairwise", {}, None),
+    ]
+    for i, (kind, options, sql) in enumerate(cases):
+        job = _run_in_two_steps(
+            spark, os.path.join(scratch, f"case{i}"), table,
+            lambda s, o, **kw: run_window_job(spark, s, o, kind, **options, **kw),
+        )
+        if sql is not None:
+            assert_same_as_sql(job.results(), con, sql)
+        else:
+            expected = window_ops.window_pairwise_mean(on_time(tagged_readings(spark, root)))
+            assert sorted_rows(job.results().collect()) == sorted_rows(expected.collect())
+    plain = _run_in_two_steps(
+        spark, os.path.join(scratch, "late"), table, lambda s, o, **kw: run_window_job(spark, s, o, "count", **kw)
+    )
+    assert_same_as_sql(plain.late(), con, jobs.LATE_REPORT_JOB_SQL)
