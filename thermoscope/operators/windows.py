@@ -9,11 +9,12 @@ over its many windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT, Params
 from thermoscope.functions.time import window_start
+from thermoscope.operators.scan import SUM, TOTAL, Scan, SeqRanges, prefix_scan
 
 
 def with_window(df: DataFrame, params: Params = DEFAULT, offset_ms: int = 0, start: str = "window_start_ms") -> DataFrame:
@@ -60,28 +61,64 @@ def window_min_reading(readings: DataFrame, params: Params = DEFAULT) -> DataFra
     )
 
 
-def window_pairwise_mean(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Folds ``value = (value + temperature) / 2`` in arrival order per sensor and window.
+# Halving average: a reading k places before the end of its window enters the
+# result with weight 2^-k, so readings more than FOLD_TAIL places before the
+# end change it by less than 2^-128 of its value, far below double precision.
+# Only the last FOLD_TAIL + 1 readings of a window are folded; windows no
+# longer than that are folded whole, bit for bit.
+FOLD_TAIL = 128
+
+_FOLD_ROW = "array<struct<seq:bigint,ts_ms:bigint,temperature:double>>"
+
 
-    The fold is order dependent and not associative, so each window's
-    readings are gathered, sorted by ``seq`` and folded in one array
-    expression; the first reading seeds the value and gives the timestamp.
-    A window holds one sensor's readings of ``window_ms``, bounded by the
-    device's sampling rate.
+def fold_tails(readings: DataFrame, ranges: SeqRanges, params: Params = DEFAULT) -> DataFrame:
+    """Per sensor and window: ``n`` readings, the first ``(seq, ts_ms)`` and the last ``FOLD_TAIL + 1`` readings in order.
+
+    The position from the end comes from a running count split into
+    ``seq`` ranges, so a dense window of a hot sensor is ranked in parallel
+    and never gathered whole.
     """
-    grouped = (
-        with_window(readings, params)
-        .groupBy("sensor_id", "window_start_ms")
-        .agg(F.array_sort(F.collect_list(F.struct("seq", "ts_ms", "temperature"))).alias("rs"))
+    keys = ["sensor_id", "window_start_ms"]
+    counted = prefix_scan(
+        with_window(readings, params),
+        keys,
+        "seq",
+        ranges,
+        [Scan("_upto", SUM, F.lit(1), inclusive=True), Scan("_n", TOTAL, F.lit(1))],
     )
-    head = F.col("rs")[0]
-    fold = F.aggregate(
-        F.slice("rs", 2, F.greatest(F.size("rs") - 1, F.lit(0))),
-        head.getField("temperature"),
-        lambda acc, r: (acc + r.getField("temperature")) / F.lit(2.0),
+    in_tail = (F.col("_n") - F.col("_upto")) <= F.lit(FOLD_TAIL)
+    return counted.groupBy(*keys).agg(
+        F.max("_n").alias("n"),
+        F.min(F.struct("seq", "ts_ms")).alias("first"),
+        F.array_sort(F.collect_list(F.when(in_tail, F.struct("seq", "ts_ms", "temperature")))).alias("tail"),
     )
-    return grouped.select(
-        "sensor_id", "window_start_ms", head.getField("ts_ms").alias("ts_ms"), fold.alias("pairwise_mean")
+
+
+def halve_fold(rows: Column, start: Column | None = None) -> Column:
+    """Folds ``value = (value + temperature) / 2`` over ``rows`` in order.
+
+    Without ``start`` the first row seeds the value.
+    """
+
+    def step(acc: Column, r: Column) -> Column:
+        return (acc + r.getField("temperature")) / F.lit(2.0)
+
+    if start is not None:
+        return F.aggregate(rows, start, step)
+    head = F.try_element_at(rows, F.lit(1)).getField("temperature")
+    return F.aggregate(F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0))), head, step)
+
+
+def window_pairwise_mean(readings: DataFrame, ranges: SeqRanges, params: Params = DEFAULT) -> DataFrame:
+    """Folds ``value = (value + temperature) / 2`` in arrival order per sensor and window.
+
+    The first reading seeds the value and gives the timestamp; the fold is
+    order dependent and not associative, so it runs over each window's
+    readings sorted by ``seq`` (see ``FOLD_TAIL`` for dense windows).
+    """
+    tails = fold_tails(readings, ranges, params)
+    return tails.select(
+        "sensor_id", "window_start_ms", F.col("first.ts_ms").alias("ts_ms"), halve_fold(F.col("tail")).alias("pairwise_mean")
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT
 from thermoscope.operators import windows
-from thermoscope.plans.common import CLEAN_READINGS_SQL
+from thermoscope.plans.common import CLEAN_READINGS_SQL, seq_ranges
 from thermoscope.sources import clean_readings, read_readings
 
 
@@ -23,17 +23,19 @@ def window_min_reading(spark: SparkSession, root: str) -> DataFrame:
 
 def window_pairwise_mean(spark: SparkSession, root: str) -> DataFrame:
     """The arrival-order halving average per sensor and 10 s window."""
-    return windows.window_pairwise_mean(clean_readings(read_readings(spark, root)))
+    raw = read_readings(spark, root)
+    return windows.window_pairwise_mean(clean_readings(raw), seq_ranges(raw))
 
 
 def window_count_offset(spark: SparkSession, root: str) -> DataFrame:
     """Reading count per sensor in 10 s windows shifted by 5 s."""
-    return windows.window_count(clean_readings(read_readings(spark, root)), offset_ms=DEFAULT.offset_ms)
+    readings = clean_readings(read_readings(spark, root), ["sensor_id", "ts_ms"])
+    return windows.window_count(readings, offset_ms=DEFAULT.offset_ms)
 
 
 def window_count_all(spark: SparkSession, root: str) -> DataFrame:
     """Reading count of all sensors together per 10 s window."""
-    return windows.window_count(clean_readings(read_readings(spark, root)), per_sensor=False)
+    return windows.window_count(clean_readings(read_readings(spark, root), ["ts_ms"]), per_sensor=False)
 
 
 def window_join(spark: SparkSession, root: str, sensor: str = DEFAULT.join_sensor) -> DataFrame:

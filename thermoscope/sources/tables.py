@@ -79,9 +79,17 @@ def drop_copies(df: DataFrame) -> DataFrame:
     return agg.select(*df.columns)
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
-    """Valid readings, one row per ``seq``."""
-    return drop_copies(valid_readings(raw))
+def clean_readings(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid readings, one row per ``seq``.
+
+    ``columns`` narrows the result to ``seq`` plus the named columns before
+    copies are dropped, so a query that needs only event times shuffles only
+    those.
+    """
+    valid = valid_readings(raw)
+    if columns is not None:
+        valid = valid.select("seq", *[c for c in columns if c != "seq"])
+    return drop_copies(valid)
 
 
 def valid_updates(raw: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ class WindowStreamJob(MicroBatchJob):
 
         batch_max = readings.agg(F.max("ts_ms")).first()[0]
         seen = max([v for v in (prior, batch_max) if v is not None], default=None)
-        merged = self._merge(self._partial(on_time(tagged)), self.open.read_before(batch_id))
+        merged = self._merge(self._partial(on_time(tagged), ranges), self.open.read_before(batch_id))
         if seen is None:
             closed = F.lit(False)
         else:
@@ -103,7 +103,7 @@ class WindowStreamJob(MicroBatchJob):
     def _keyed(self, df: DataFrame) -> DataFrame:
         return df if self.per_sensor else df.withColumn("sensor_id", F.lit(_ALL))
 
-    def _partial(self, rows: DataFrame) -> DataFrame:
+    def _partial(self, rows: DataFrame, ranges: SeqRanges) -> DataFrame:
         rows = self._keyed(rows)
         keys = ["sensor_id", "window_start_ms"]
         if self.kind == "count":
@@ -113,7 +113,7 @@ class WindowStreamJob(MicroBatchJob):
         if self.kind == "join":
             return rows.where(F.col("sensor_id") == F.lit(self.sensor)).select(*keys, "seq", "temperature")
         # pairwise: this batch's readings per window, in arrival order
-        return rows.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("seq", "ts_ms", "temperature"))).alias("rs"))
+        return windows.fold_tails(rows, ranges, self.params)
 
     def _merge(self, partial: DataFrame, opened: DataFrame | None) -> DataFrame:
         keys = ["sensor_id", "window_start_ms"]
@@ -127,22 +127,24 @@ class WindowStreamJob(MicroBatchJob):
             return both.groupBy(*keys).agg(F.min("m").alias("m"))
         # pairwise: continue the fold of an open window with this batch's readings
         if opened is None:
-            joined = partial.select(*keys, "rs", *[F.lit(None).cast(t).alias(c) for c, t in (("first_ts", "long"), ("value", "double"), ("last_seq", "long"))])
-        else:
-            joined = partial.join(opened, on=keys, how="full")
-        rs = F.coalesce(F.col("rs"), F.array().cast("array<struct<seq:bigint,ts_ms:bigint,temperature:double>>"))
-        head = F.try_element_at(rs, F.lit(1))
-        continued = F.aggregate(rs, F.col("value"), lambda acc, r: (acc + r.getField("temperature")) / F.lit(2.0))
-        started = F.aggregate(
-            F.slice(rs, 2, F.greatest(F.size(rs) - 1, F.lit(0))), head.getField("temperature"),
-            lambda acc, r: (acc + r.getField("temperature")) / F.lit(2.0),
-        )
+            opened = self.spark.createDataFrame([], _OPEN["pairwise"])
+        joined = partial.join(opened, on=keys, how="full")
+        tail = F.col("tail")
+        started = windows.halve_fold(tail)
+        continued = windows.halve_fold(tail, F.col("value"))
         fresh = F.col("value").isNull() & F.col("first_ts").isNull()
+        # Past FOLD_TAIL new readings the carried value no longer shows in the result.
+        long_batch = F.col("n") > F.lit(windows.FOLD_TAIL + 1)
+        value = (
+            F.when(tail.isNull(), F.col("value"))
+            .when(fresh | long_batch, started)
+            .otherwise(continued)
+        )
         return joined.select(
             *keys,
-            F.when(fresh, head.getField("ts_ms")).otherwise(F.col("first_ts")).alias("first_ts"),
-            F.when(fresh, started).otherwise(continued).alias("value"),
-            F.coalesce(F.try_element_at(rs, F.lit(-1)).getField("seq"), F.col("last_seq")).alias("last_seq"),
+            F.when(fresh, F.col("first.ts_ms")).otherwise(F.col("first_ts")).alias("first_ts"),
+            value.alias("value"),
+            F.coalesce(F.try_element_at(tail, F.lit(-1)).getField("seq"), F.col("last_seq")).alias("last_seq"),
         )
 
     def _finalize(self, closed: DataFrame) -> DataFrame:
