@@ -165,3 +165,27 @@ def test_window_stream_jobs_restart(spark, data_dir, scratch):
         spark, os.path.join(scratch, "late"), table, lambda s, o, **kw: run_window_job(spark, s, o, "count", **kw)
     )
     assert_same_as_sql(plain.late(), con, jobs.LATE_REPORT_JOB_SQL)
+
+
+def test_rule_table_stream_restart(spark, data_dir, scratch):
+    from thermoscope.plans import ingest
+    from thermoscope.streaming.keyed_jobs import run_rule_table_job
+
+    root = os.path.join(data_dir, "odd")
+    table = pq.read_table(os.path.join(root, "threshold_updates.parquet"))
+    job = _run_in_two_steps(spark, scratch, table, lambda s, o, **kw: run_rule_table_job(spark, s, o, **kw))
+    assert_same_as_sql(job.rules(), duck(root), ingest.THRESHOLD_TABLE_MERGE_SQL)
+
+
+def test_alert_stream_with_fixed_rules(spark, data_dir, scratch):
+    from thermoscope.plans import alerts as alert_plans
+    from thermoscope.sources import rule_table
+
+    root = os.path.join(data_dir, "sf0.001")
+    table = pq.read_table(os.path.join(root, "readings.parquet"))
+    rules = rule_table(spark, alert_plans.DEFAULT_RULES)
+    job = _run_in_two_steps(
+        spark, scratch, table,
+        lambda s, o, **kw: run_sensor_stream_job(spark, s, None, o, branches=("alerts",), rules=rules, **kw),
+    )
+    assert_same_as_sql(job.alerts().select("seq", "sensor_id", "temperature", "diff"), duck(root), alert_plans.THRESHOLD_ALERTS_SQL)

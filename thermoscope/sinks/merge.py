@@ -29,6 +29,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed versions ``root/v=<n>`` (those with a ``_SUCCESS`` marker), ascending."""
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hroot):
+        return []
+    found = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def latest_rules(spark: SparkSession, table_root: str) -> str | None:
+    """Folder of the newest committed rule-table version, or None before the first merge."""
+    versions = _versions(spark, table_root)
+    return os.path.join(table_root, f"v={versions[-1]}") if versions else None
+
+
 def merge_readings(spark: SparkSession, batch: DataFrame, table: str, schema: T.StructType) -> None:
     """Merges a batch of raw readings into the table at ``table``.
 
@@ -49,14 +70,14 @@ def merge_readings(spark: SparkSession, batch: DataFrame, table: str, schema: T.
 def merge_rules(spark: SparkSession, batch: DataFrame, table_root: str, version: int) -> str:
     """Upserts a batch of rule updates; returns the folder of the new table version.
 
-    Versions live in ``table_root/v=<n>``; version ``n`` is built from version
-    ``n - 1`` and the batch, so re-running a batch rewrites the same version
-    with the same content.
+    Versions live in ``table_root/v=<n>``; version ``n`` is built from the
+    newest committed version below ``n`` and the batch, so re-running a
+    batch rewrites the same version with the same content.
     """
     state_schema = "sensor_id string, threshold double, updated_seq bigint"
-    previous = os.path.join(table_root, f"v={version - 1}")
-    if version > 0 and _exists(spark, previous):
-        current = spark.read.schema(state_schema).parquet(previous)
+    older = [v for v in _versions(spark, table_root) if v < version]
+    if older:
+        current = spark.read.schema(state_schema).parquet(os.path.join(table_root, f"v={older[-1]}"))
     else:
         current = spark.createDataFrame([], state_schema)
     incoming = batch.where(F.col("threshold").isNotNull()).select(

@@ -19,6 +19,7 @@ from thermoscope.operators.counts import TIMEOUT_PENDING_SCHEMA, count_window_st
 from thermoscope.operators.event_time import assign_watermark
 from thermoscope.operators.scan import SeqRanges
 from thermoscope.sinks.buffered import SINK_COUNTS_SCHEMA, SINK_PENDING_SCHEMA, buffered_step
+from thermoscope.sinks.merge import latest_rules, live_rules, merge_rules
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
 from thermoscope.streaming.micro_batch import MicroBatchJob, exists, stream_table
@@ -165,6 +166,33 @@ class BufferedSinkStreamJob(MicroBatchJob):
         return flushed.unionByName(waiting)
 
 
+class RuleTableStreamJob(MicroBatchJob):
+    """Upserts the rule changelog stream into a rule table keyed by sensor, one table version per micro-batch.
+
+    Each version holds, per sensor, the update with the greatest ``seq`` so
+    far, deletes kept as tombstones so a stale update cannot revive a rule;
+    :meth:`rules` gives the rules in force.
+    """
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        updates = self.land(batch.select("seq", "sensor_id", "threshold"), "updates", schemas.THRESHOLD_UPDATES, batch_id)
+        merge_rules(self.spark, updates, f"{self.out}/rules", batch_id)
+
+    def rules(self) -> DataFrame:
+        folder = latest_rules(self.spark, f"{self.out}/rules")
+        if folder is None:
+            return self.spark.createDataFrame([], "sensor_id string, threshold double, updated_seq bigint")
+        return live_rules(self.spark, folder)
+
+
+def run_rule_table_job(
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None, **run
+) -> RuleTableStreamJob:
+    job = RuleTableStreamJob(spark, out)
+    job.run(stream_table(spark, source, schemas.THRESHOLD_UPDATES, max_files_per_trigger), **run)
+    return job
+
+
 def run_count_window_job(
     spark: SparkSession, source: str, out: str, ttl_ms: int | None = DEFAULT.ttl_ms, max_files_per_trigger: int | None = None, **run
 ) -> CountWindowStreamJob:

@@ -74,8 +74,18 @@ def event_stream(spark: SparkSession, readings_path: str, updates_path: str | No
 class SensorStreamJob(MicroBatchJob):
     """The ``foreachBatch`` handler of the sensor job, and the reader of its outputs."""
 
-    def __init__(self, spark: SparkSession, out: str, branches=BRANCHES, params: Params = DEFAULT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        out: str,
+        branches=BRANCHES,
+        params: Params = DEFAULT,
+        rules: DataFrame | None = None,
+    ):
         super().__init__(spark, out)
+        # A fixed rule table ``(sensor_id, threshold)`` is the rule state
+        # before the first reading: in force from the start of the stream.
+        self.rules = rules
         unknown = set(branches) - set(BRANCHES)
         if unknown:
             raise ValueError(f"unknown branches {sorted(unknown)}")
@@ -114,6 +124,14 @@ class SensorStreamJob(MicroBatchJob):
 
     def _alerts(self, readings: DataFrame, updates: DataFrame, ranges: SeqRanges, batch_id: int) -> None:
         carry = self.alert_state.read_before(batch_id)
+        if carry is None and self.rules is not None:
+            carry = self.rules.select(
+                "sensor_id",
+                F.lit(None).cast("long").alias("last_seq"),
+                F.lit(None).cast("double").alias("last_temperature"),
+                F.lit(-(1 << 63) + 1).cast("long").alias("rule_seq"),
+                F.col("threshold").cast("double").alias("threshold"),
+            )
         alerts = dynamic_threshold_alerts(readings, updates, ranges, dedup=False, carry=carry)
         lines = alerts.select("seq", "sensor_id", "temperature", "diff", alert_line().alias("line"))
         write_batch_output(lines, f"{self.out}/alerts", batch_id)
@@ -198,6 +216,7 @@ def run_sensor_stream_job(
     trigger_interval: str | None = None,
     timeout_s: float | None = None,
     end_of_input: bool = True,
+    rules: DataFrame | None = None,
 ) -> SensorStreamJob:
     """Runs the sensor job with its checkpoint in ``out/checkpoint``.
 
@@ -205,9 +224,11 @@ def run_sensor_stream_job(
     and stops (``availableNow``); otherwise it triggers periodically until
     ``timeout_s``.  Re-running with the same ``out`` resumes from the
     checkpoint and the saved state.  ``end_of_input`` closes the remaining
-    windows once the query has stopped.
+    windows once the query has stopped.  With ``updates_path=None`` the alert
+    branch judges readings against the fixed rule table ``rules``.
     """
-    job = SensorStreamJob(spark, out, branches, params)
-    events = event_stream(spark, readings_path, updates_path if "alerts" in branches else None, max_files_per_trigger)
+    job = SensorStreamJob(spark, out, branches, params, rules)
+    with_updates = "alerts" in branches and updates_path is not None
+    events = event_stream(spark, readings_path, updates_path if with_updates else None, max_files_per_trigger)
     job.run(events, trigger_interval, timeout_s, end_of_input)
     return job
