@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from thermoscope.plans import alerts, counts, ingest, jobs, lateness, streams, tables, windows
+from thermoscope.plans import alerts, counts, ingest, jobs, lateness, quality, streams, tables, windows
 
 from helpers import assert_same_as_sql, duck
 
@@ -46,6 +46,8 @@ CASES = [
     (jobs.buffered_sink_job, jobs.BUFFERED_SINK_JOB_SQL),
     (streams.window_average_job, streams.WINDOW_AVERAGE_JOB_SQL),
     (streams.machine_side_output_job, streams.MACHINE_SIDE_OUTPUT_JOB_SQL),
+    (quality.sensor_data_quality, quality.SENSOR_DATA_QUALITY_SQL),
+    (counts.count_window_avg_expiring, counts.COUNT_WINDOW_AVG_EXPIRING_SQL),
     (streams.count_window_average_stream_job, counts.COUNT_WINDOW_AVG_EXPIRING_SQL),
     (streams.timeout_count_stream_job, jobs.TIMEOUT_COUNT_JOB_SQL),
     (streams.buffered_sink_stream_job, jobs.BUFFERED_SINK_JOB_SQL),
