@@ -5,7 +5,6 @@ All readings, rules and names below are made up for the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from thermoscope.config import Params
 from thermoscope.operators import alerts, counts, tables, windows

@@ -5,6 +5,7 @@ from thermoscope.functions.formats import (
     java_double,
     late_line,
     reading_line,
+    tuple_line,
     window_report_line,
 )
 from thermoscope.functions.time import event_time, window_start
@@ -15,6 +16,7 @@ __all__ = [
     "java_double",
     "late_line",
     "reading_line",
+    "tuple_line",
     "window_report_line",
     "window_start",
 ]

@@ -73,11 +73,11 @@ def static_threshold_alerts(readings: DataFrame, rules: DataFrame, ranges: SeqRa
     """Alerts against a fixed rule table ``(sensor_id, threshold)``.
 
     The previous temperature is taken over all readings before the rules
-    are applied.  The rule table is a bounded literal input, so it is
-    broadcast.
+    are applied.  A literal rule table has a known size, so Spark's size
+    check broadcasts it; a large rule table is joined by shuffle.
     """
     deltas = temperature_delta(readings, ranges, dedup=dedup).withColumnRenamed("delta", "diff")
-    joined = deltas.join(F.broadcast(rules), on="sensor_id")
+    joined = deltas.join(rules, on="sensor_id")
     return joined.where(exceeds(F.col("diff"), F.col("threshold"))).select("seq", "sensor_id", "temperature", "diff")
 
 

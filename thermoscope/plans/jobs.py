@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT, Params, run_dir
-from thermoscope.functions.formats import late_line, window_report_line
+from thermoscope.functions.formats import late_line, tuple_line, window_report_line
 from thermoscope.operators import counts, windows
 from thermoscope.operators.event_time import late_only, on_time
 from thermoscope.plans.common import CLEAN_READINGS_SQL, TAGGED_READINGS_SQL, seq_ranges, tagged_readings
@@ -31,15 +31,6 @@ def _publish(spark: SparkSession, result: DataFrame, name: str, line, out: str |
     return table
 
 
-def _tuple_line(*cols: str):
-    parts = []
-    for i, c in enumerate(cols):
-        if i:
-            parts.append(F.lit(","))
-        parts.append(F.col(c).cast("string"))
-    return F.concat(F.lit("("), *parts, F.lit(")"))
-
-
 def late_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Report lines for readings that arrived after their 10 s window had closed."""
     late = late_only(tagged_readings(spark, root)).select("seq", "sensor_id", "ts_ms", late_line().alias("line"))
@@ -51,13 +42,13 @@ def timeout_count_job(spark: SparkSession, root: str, out: str | None = None, pa
     raw = read_readings(spark, root)
     tagged = tagged_readings(spark, root, params)
     result = counts.timeout_counts(tagged, seq_ranges(raw), params)
-    return _publish(spark, result, "timeout_counts", _tuple_line("sensor_id", "count"), out)
+    return _publish(spark, result, "timeout_counts", tuple_line("sensor_id", "count"), out)
 
 
 def sensor_window_join_job(spark: SparkSession, root: str, out: str | None = None, sensor: str = DEFAULT.join_sensor) -> DataFrame:
     """Pairs of one sensor's on-time readings in the same 10 s window where the left is warmer."""
     pairs = windows.window_join(on_time(tagged_readings(spark, root)), sensor)
-    line = _tuple_line("sensor_id", "left_temperature", "right_temperature")
+    line = tuple_line("sensor_id", "left_temperature", "right_temperature")
     return _publish(spark, pairs, "window_join", line, out)
 
 
@@ -97,7 +88,7 @@ def count_window_average_job(spark: SparkSession, root: str, out: str | None = N
     """Integer mean of each two successive values of a key; a waiting value expires after one second."""
     raw = read_keyed_values(spark, root)
     result = counts.count_window_avg_expiring(raw.where(F.col("value").isNotNull()), seq_ranges(raw), params)
-    return _publish(spark, result, "count_window_averages", _tuple_line("key", "avg"), out)
+    return _publish(spark, result, "count_window_averages", tuple_line("key", "avg"), out)
 
 
 def buffered_sink_job(spark: SparkSession, root: str, out: str | None = None, threshold: int = 0) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT, Params
+from thermoscope.functions.formats import tuple_line
 from thermoscope.operators.counts import TIMEOUT_PENDING_SCHEMA, count_window_step, timeout_flush, timeout_step
 from thermoscope.operators.event_time import assign_watermark
 from thermoscope.operators.scan import SeqRanges
@@ -34,15 +35,6 @@ _FLUSHED_FILES_SCHEMA = "seq bigint, key string, value int, chunk bigint, flushe
 _CLOCK_SCHEMA = "max_ts bigint"
 
 
-def _tuple_line(*cols: str):
-    parts = []
-    for i, c in enumerate(cols):
-        if i:
-            parts.append(F.lit(","))
-        parts.append(F.col(c).cast("string"))
-    return F.concat(F.lit("("), *parts, F.lit(")"))
-
-
 class CountWindowStreamJob(MicroBatchJob):
     """Integer mean of each two successive values of a key; a waiting value expires after ``ttl_ms``.
 
@@ -63,7 +55,7 @@ class CountWindowStreamJob(MicroBatchJob):
         averages, still = count_window_step(values, SeqRanges.of(seqs), waiting, self.ttl_ms)
         write_batch_output(averages, f"{self.out}/averages", batch_id)
         written = self.spark.read.schema(COUNT_AVG_SCHEMA).parquet(f"{self.out}/averages/batch={batch_id}")
-        write_batch_output(written.select(_tuple_line("key", "avg")), f"{self.out}/lines", batch_id, fmt="text")
+        write_batch_output(written.select(tuple_line("key", "avg")), f"{self.out}/lines", batch_id, fmt="text")
         self.waiting.write(still, batch_id)
 
     def averages(self) -> DataFrame:
@@ -104,7 +96,7 @@ class TimeoutCountStreamJob(MicroBatchJob):
     def _emit(self, fired: DataFrame, part: int | str) -> None:
         write_batch_output(fired, f"{self.out}/timeouts", part)
         written = self.spark.read.schema(TIMEOUT_SCHEMA).parquet(f"{self.out}/timeouts/batch={part}")
-        write_batch_output(written.select(_tuple_line("sensor_id", "count")), f"{self.out}/lines", part, fmt="text")
+        write_batch_output(written.select(tuple_line("sensor_id", "count")), f"{self.out}/lines", part, fmt="text")
 
     def finish(self) -> None:
         """End of input fires every timer still waiting."""
