@@ -47,6 +47,7 @@ CASES = [
     (streams.window_average_job, streams.WINDOW_AVERAGE_JOB_SQL),
     (streams.machine_side_output_job, streams.MACHINE_SIDE_OUTPUT_JOB_SQL),
     (quality.sensor_data_quality, quality.SENSOR_DATA_QUALITY_SQL),
+    (quality.sensor_silences, quality.SENSOR_SILENCES_SQL),
     (counts.count_window_avg_expiring, counts.COUNT_WINDOW_AVG_EXPIRING_SQL),
     (streams.count_window_average_stream_job, counts.COUNT_WINDOW_AVG_EXPIRING_SQL),
     (streams.timeout_count_stream_job, jobs.TIMEOUT_COUNT_JOB_SQL),

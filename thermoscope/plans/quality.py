@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.operators.event_time import assign_watermark, tag_late
-from thermoscope.operators.scan import LAG, Scan, prefix_scan
-from thermoscope.plans.common import TAGGED_READINGS_SQL, seq_ranges
-from thermoscope.sources import drop_copies, read_readings, valid_readings
+from thermoscope.operators.scan import LAG, LEAD, Scan, SeqRanges, prefix_scan
+from thermoscope.plans.common import CLEAN_READINGS_SQL, TAGGED_READINGS_SQL, seq_ranges
+from thermoscope.sources import clean_readings, drop_copies, read_readings, valid_readings
 
 # Temperatures that the sensors report when a read fails: -127.0 (no device
 # answered) and 85.0 (the power-on value, read before a conversion finished).
@@ -80,3 +80,32 @@ LEFT JOIN (SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE late)
                   count(*) FILTER (WHERE ts_ms < prev_ts) AS out_of_order
            FROM t GROUP BY sensor_id) AS tm ON r.sensor_id = tm.sensor_id
 """
+
+
+def sensor_silences(spark: SparkSession, root: str, min_gap_ms: int = 60_000) -> DataFrame:
+    """Per sensor, every event-time span of at least ``min_gap_ms`` with no reading.
+
+    Readings are ordered by event time (not arrival); each span runs from a
+    reading to the sensor's next reading in event time.  The "next reading"
+    is a running scan split into event-time ranges, so a sensor with most
+    of the data is still scanned in parallel.  Equal event times give a gap
+    of 0, so their order does not matter.
+    """
+    readings = clean_readings(read_readings(spark, root), ["sensor_id", "ts_ms"])
+    ranges = SeqRanges.of(readings, order="ts_ms")
+    nxt = prefix_scan(readings, ["sensor_id"], "ts_ms", ranges, [Scan("_next_ts", LEAD, F.col("ts_ms"))])
+    gaps = nxt.where(F.col("_next_ts") - F.col("ts_ms") >= F.lit(min_gap_ms))
+    return gaps.select(
+        "sensor_id",
+        F.col("ts_ms").alias("silent_from_ms"),
+        F.col("_next_ts").alias("silent_to_ms"),
+        (F.col("_next_ts") - F.col("ts_ms")).alias("gap_ms"),
+    )
+
+
+SENSOR_SILENCES_SQL = f"""
+SELECT sensor_id, ts_ms AS silent_from_ms, next_ts AS silent_to_ms, next_ts - ts_ms AS gap_ms FROM (
+  SELECT sensor_id, ts_ms, lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms, seq) AS next_ts
+  FROM ({CLEAN_READINGS_SQL}))
+WHERE next_ts - ts_ms >= 60000
+"""
