@@ -103,7 +103,7 @@ def test_window_aggregates(spark):
     assert avg == {("sensor_4", 0): 20.0, ("sensor_4", 10000): 5.0, ("sensor_13", 0): 7.0}
     low = {(r.sensor_id, r.window_start_ms): (r.seq, r.ts_ms) for r in windows.window_min_reading(df).collect()}
     assert low[("sensor_4", 0)] == (1, 1000)
-    pm = {(r.sensor_id, r.window_start_ms): (r.ts_ms, r.pairwise_mean) for r in windows.window_pairwise_mean(df, ranges(df, 2)).collect()}
+    pm = {(r.sensor_id, r.window_start_ms): (r.ts_ms, r.pairwise_mean) for r in windows.window_pairwise_mean(df).collect()}
     assert pm[("sensor_4", 0)] == (1000, 26.25)
     off = {(r.sensor_id, r.window_start_ms): r["count"] for r in windows.window_count(df, offset_ms=5000).collect()}
     assert off == {("sensor_4", -5000): 2, ("sensor_4", 5000): 3, ("sensor_13", -5000): 1}
@@ -130,13 +130,13 @@ def test_only_closed_windows_make_late(spark):
 
 
 def test_pairwise_mean_of_dense_window(spark):
-    # One made-up sensor with 400 readings in one window; the fold is exact over them.
+    # One made-up sensor with 400 readings in one window, a third of them replayed.
     temps = [float((i * 37) % 101) / 7.0 for i in range(400)]
     df = readings_df(spark, [(i, "s", 1000 + i, t) for i, t in enumerate(temps)])
     expected = temps[0]
     for t in temps[1:]:
         expected = (expected + t) / 2
-    got = windows.window_pairwise_mean(df, ranges(df, 37)).collect()
+    got = windows.window_pairwise_mean(df.unionByName(df.where("seq % 3 = 0"))).collect()
     assert len(got) == 1 and got[0].ts_ms == 1000
     assert got[0].pairwise_mean == expected
 

@@ -137,7 +137,6 @@ def test_window_stream_jobs_restart(spark, data_dir, scratch):
     from thermoscope.operators import windows as window_ops
     from thermoscope.operators.event_time import on_time
     from thermoscope.plans import jobs
-    from thermoscope.operators.scan import SeqRanges
     from thermoscope.streaming.window_jobs import run_window_job
 
     root = os.path.join(data_dir, "sf0.001")
@@ -159,7 +158,7 @@ def test_window_stream_jobs_restart(spark, data_dir, scratch):
             assert_same_as_sql(job.results(), con, sql)
         else:
             on = on_time(tagged_readings(spark, root))
-            expected = window_ops.window_pairwise_mean(on, SeqRanges.of(on.select("seq")))
+            expected = window_ops.window_pairwise_mean(on)
             assert sorted_rows(job.results().collect()) == sorted_rows(expected.collect())
     plain = _run_in_two_steps(
         spark, os.path.join(scratch, "late"), table, lambda s, o, **kw: run_window_job(spark, s, o, "count", **kw)

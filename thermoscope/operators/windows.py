@@ -9,12 +9,11 @@ over its many windows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT, Params
 from thermoscope.functions.time import window_start
-from thermoscope.operators.scan import SUM, TOTAL, Scan, SeqRanges, prefix_scan
 
 
 def with_window(df: DataFrame, params: Params = DEFAULT, offset_ms: int = 0, start: str = "window_start_ms") -> DataFrame:
@@ -71,27 +70,30 @@ FOLD_TAIL = 128
 _FOLD_ROW = "array<struct<seq:bigint,ts_ms:bigint,temperature:double>>"
 
 
-def fold_tails(readings: DataFrame, ranges: SeqRanges, params: Params = DEFAULT) -> DataFrame:
-    """Per sensor and window: ``n`` readings, the first ``(seq, ts_ms)`` and the last ``FOLD_TAIL + 1`` readings in order.
+def fold_tails(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Per sensor and window: ``n`` rows, the first reading's ``first_ts`` and the last ``FOLD_TAIL + 1`` readings in order.
 
-    The position from the end comes from a running count split into
-    ``seq`` ranges, so a dense window of a hot sensor is ranked in parallel
-    and never gathered whole.
+    The tail is a top-k per window: ``dense_rank`` by descending ``seq``,
+    which Spark evaluates partially in every map task before the shuffle,
+    so at most ``FOLD_TAIL + 1`` readings per window and task move, however
+    dense the window.  Replayed copies share a rank and are removed from the
+    sorted tail.  ``n`` counts input rows, so it is the reading count when
+    the input holds one row per ``seq``.
     """
     keys = ["sensor_id", "window_start_ms"]
-    counted = prefix_scan(
-        with_window(readings, params),
-        keys,
-        "seq",
-        ranges,
-        [Scan("_upto", SUM, F.lit(1), inclusive=True), Scan("_n", TOTAL, F.lit(1))],
-    )
-    in_tail = (F.col("_n") - F.col("_upto")) <= F.lit(FOLD_TAIL)
-    return counted.groupBy(*keys).agg(
-        F.max("_n").alias("n"),
-        F.min(F.struct("seq", "ts_ms")).alias("first"),
-        F.array_sort(F.collect_list(F.when(in_tail, F.struct("seq", "ts_ms", "temperature")))).alias("tail"),
+    windowed = with_window(readings, params)
+    latest_first = Window.partitionBy(*keys).orderBy(F.col("seq").desc())
+    tail_rows = windowed.withColumn("_rank", F.dense_rank().over(latest_first)).where(F.col("_rank") <= FOLD_TAIL + 1)
+    ordered = F.array_sort(F.collect_list(F.struct("seq", "ts_ms", "temperature")))
+    tails = tail_rows.groupBy(*keys).agg(ordered.alias("_sorted")).select(
+        *keys,
+        F.filter(
+            "_sorted",
+            lambda x, i: (i == 0) | (x.getField("seq") != F.col("_sorted")[i - 1].getField("seq")),
+        ).alias("tail"),
     )
+    firsts = windowed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min_by("ts_ms", "seq").alias("first_ts"))
+    return tails.join(firsts, on=keys)
 
 
 def halve_fold(rows: Column, start: Column | None = None) -> Column:
@@ -109,16 +111,17 @@ def halve_fold(rows: Column, start: Column | None = None) -> Column:
     return F.aggregate(F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0))), head, step)
 
 
-def window_pairwise_mean(readings: DataFrame, ranges: SeqRanges, params: Params = DEFAULT) -> DataFrame:
+def window_pairwise_mean(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Folds ``value = (value + temperature) / 2`` in arrival order per sensor and window.
 
     The first reading seeds the value and gives the timestamp; the fold is
     order dependent and not associative, so it runs over each window's
     readings sorted by ``seq`` (see ``FOLD_TAIL`` for dense windows).
+    Replayed copies may be present; they count once.
     """
-    tails = fold_tails(readings, ranges, params)
+    tails = fold_tails(readings, params)
     return tails.select(
-        "sensor_id", "window_start_ms", F.col("first.ts_ms").alias("ts_ms"), halve_fold(F.col("tail")).alias("pairwise_mean")
+        "sensor_id", "window_start_ms", F.col("first_ts").alias("ts_ms"), halve_fold(F.col("tail")).alias("pairwise_mean")
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT
 from thermoscope.operators import windows
-from thermoscope.plans.common import CLEAN_READINGS_SQL, seq_ranges
-from thermoscope.sources import clean_readings, read_readings
+from thermoscope.plans.common import CLEAN_READINGS_SQL
+from thermoscope.sources import clean_readings, read_readings, valid_readings
 
 
 def window_avg(spark: SparkSession, root: str) -> DataFrame:
@@ -23,8 +23,7 @@ def window_min_reading(spark: SparkSession, root: str) -> DataFrame:
 
 def window_pairwise_mean(spark: SparkSession, root: str) -> DataFrame:
     """The arrival-order halving average per sensor and 10 s window."""
-    raw = read_readings(spark, root)
-    return windows.window_pairwise_mean(clean_readings(raw), seq_ranges(raw))
+    return windows.window_pairwise_mean(valid_readings(read_readings(spark, root)))
 
 
 def window_count_offset(spark: SparkSession, root: str) -> DataFrame:

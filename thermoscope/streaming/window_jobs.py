@@ -90,7 +90,7 @@ class WindowStreamJob(MicroBatchJob):
 
         batch_max = readings.agg(F.max("ts_ms")).first()[0]
         seen = max([v for v in (prior, batch_max) if v is not None], default=None)
-        merged = self._merge(self._partial(on_time(tagged), ranges), self.open.read_before(batch_id))
+        merged = self._merge(self._partial(on_time(tagged)), self.open.read_before(batch_id))
         if seen is None:
             closed = F.lit(False)
         else:
@@ -103,7 +103,7 @@ class WindowStreamJob(MicroBatchJob):
     def _keyed(self, df: DataFrame) -> DataFrame:
         return df if self.per_sensor else df.withColumn("sensor_id", F.lit(_ALL))
 
-    def _partial(self, rows: DataFrame, ranges: SeqRanges) -> DataFrame:
+    def _partial(self, rows: DataFrame) -> DataFrame:
         rows = self._keyed(rows)
         keys = ["sensor_id", "window_start_ms"]
         if self.kind == "count":
@@ -113,7 +113,7 @@ class WindowStreamJob(MicroBatchJob):
         if self.kind == "join":
             return rows.where(F.col("sensor_id") == F.lit(self.sensor)).select(*keys, "seq", "temperature")
         # pairwise: this batch's readings per window, in arrival order
-        return windows.fold_tails(rows, ranges, self.params)
+        return windows.fold_tails(rows, self.params).withColumnRenamed("first_ts", "new_first_ts")
 
     def _merge(self, partial: DataFrame, opened: DataFrame | None) -> DataFrame:
         keys = ["sensor_id", "window_start_ms"]
@@ -142,7 +142,7 @@ class WindowStreamJob(MicroBatchJob):
         )
         return joined.select(
             *keys,
-            F.when(fresh, F.col("first.ts_ms")).otherwise(F.col("first_ts")).alias("first_ts"),
+            F.when(fresh, F.col("new_first_ts")).otherwise(F.col("first_ts")).alias("first_ts"),
             value.alias("value"),
             F.coalesce(F.try_element_at(tail, F.lit(-1)).getField("seq"), F.col("last_seq")).alias("last_seq"),
         )
