@@ -76,7 +76,10 @@ def static_threshold_alerts(readings: DataFrame, rules: DataFrame, ranges: SeqRa
     are applied.  A literal rule table has a known size, so Spark's size
     check broadcasts it; a large rule table is joined by shuffle.
     """
-    deltas = temperature_delta(readings, ranges, dedup=dedup).withColumnRenamed("delta", "diff")
+    # Only sensors with a rule can alert, and a sensor's previous temperature
+    # depends on its own readings alone: filter before the scan.
+    ruled = readings.join(rules.select("sensor_id").distinct(), on="sensor_id", how="left_semi")
+    deltas = temperature_delta(ruled, ranges, dedup=dedup).withColumnRenamed("delta", "diff")
     joined = deltas.join(rules, on="sensor_id")
     return joined.where(exceeds(F.col("diff"), F.col("threshold"))).select("seq", "sensor_id", "temperature", "diff")
 
@@ -194,6 +197,14 @@ def dynamic_alert_scan(
 def dynamic_threshold_alerts(
     readings: DataFrame, updates: DataFrame, ranges: SeqRanges, dedup: bool = True, carry: DataFrame | None = None
 ) -> DataFrame:
-    """Alerts with the rule in force when each reading arrived: ``seq, sensor_id, temperature, diff, rule_seq, ts_ms``."""
+    """Alerts with the rule in force when each reading arrived: ``seq, sensor_id, temperature, diff, rule_seq, ts_ms``.
+
+    Readings of sensors that never had a rule update (nor a carried rule)
+    cannot alert and are left out before the scan.
+    """
+    ruled_sensors = updates.select("sensor_id")
+    if carry is not None:
+        ruled_sensors = ruled_sensors.unionByName(carry.where(F.col("rule_seq").isNotNull()).select("sensor_id"))
+    readings = readings.join(ruled_sensors.distinct(), on="sensor_id", how="left_semi")
     scanned = dynamic_alert_scan(readings, updates, ranges, dedup=dedup, carry=carry)
     return scanned.where("alert").select("seq", "sensor_id", "temperature", "diff", "rule_seq", "ts_ms")
