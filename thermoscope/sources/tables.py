@@ -98,5 +98,16 @@ def valid_updates(raw: DataFrame) -> DataFrame:
 
 
 def rule_table(spark: SparkSession, rules: list[tuple[str, float]]) -> DataFrame:
-    """A literal rule table ``(sensor_id, threshold)``, the job's bounded control input."""
-    return spark.createDataFrame(rules, schemas.RULES)
+    """A literal rule table ``(sensor_id, threshold)``, the job's bounded control input.
+
+    Built as an inline ``VALUES`` relation with bound parameters, so the
+    planner knows its exact size and can broadcast it in joins.
+    """
+    if not rules:
+        return spark.createDataFrame([], schemas.RULES)
+    rows = ", ".join(f"(:s{i}, CAST(:t{i} AS DOUBLE))" for i in range(len(rules)))
+    args = {}
+    for i, (sensor, threshold) in enumerate(rules):
+        args[f"s{i}"] = sensor
+        args[f"t{i}"] = float(threshold)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS rules(sensor_id, threshold)", args=args)
