@@ -58,6 +58,7 @@ def test_stream_with_replay_and_restart(spark, data_dir, scratch):
     )
     assert_same_as_sql(job.windows(), con, streams.WINDOW_AVERAGE_JOB_SQL)
     assert_same_as_sql(job.machine(), con, streams.MACHINE_SIDE_OUTPUT_JOB_SQL)
+    assert job.main_output().count() == 0
     late = tagged_readings(spark, root).where("late").select("seq")
     assert sorted_rows(job.late().select("seq").collect()) == sorted_rows(late.collect())
 

@@ -35,7 +35,7 @@ from thermoscope.config import DEFAULT, Params
 from thermoscope.functions.formats import alert_line, late_line
 from thermoscope.operators.alerts import ALERT_STATE_SCHEMA, dynamic_threshold_alerts, next_alert_state
 from thermoscope.operators.event_time import assign_watermark, late_only, on_time, tag_late
-from thermoscope.operators.routing import route, side_output
+from thermoscope.operators.routing import MAIN, route, side_output
 from thermoscope.operators.scan import SeqRanges
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
@@ -145,7 +145,7 @@ class SensorStreamJob(MicroBatchJob):
         prior = clock.first()["max_ts"] if clock is not None else None
         tagged = tag_late(assign_watermark(readings, ranges, p, dedup=False, prior_max_ts=prior), p)
         late = late_only(tagged).select("seq", "sensor_id", "ts_ms", "temperature", late_line().alias("line"))
-        write_batch_output(late, f"{self.out}/late", batch_id)
+        write_batch_output(late, f"{self.out}/outputs/LATE", batch_id)
 
         partial = on_time(tagged).groupBy("sensor_id", "window_start_ms").agg(
             F.sum("temperature").alias("total"), F.count(F.lit(1)).alias("n")
@@ -177,6 +177,8 @@ class SensorStreamJob(MicroBatchJob):
     def _machine(self, readings: DataFrame, batch_id: int) -> None:
         routed = route(readings, [(F.col("sensor_id") == F.lit(self.params.machine_sensor), "MACHINE")])
         write_batch_output(side_output(routed, "MACHINE"), f"{self.out}/outputs/MACHINE", batch_id)
+        # The process function emits nothing on its main output.
+        write_batch_output(side_output(routed, MAIN), f"{self.out}/outputs/MAIN", batch_id)
 
     # -- end of input and results ------------------------------------------
 
@@ -199,11 +201,14 @@ class SensorStreamJob(MicroBatchJob):
         return done
 
     def late(self) -> DataFrame:
-        return read_output(self.spark, f"{self.out}/late", LATE_SCHEMA)
+        return read_output(self.spark, f"{self.out}/outputs/LATE", LATE_SCHEMA)
 
     def machine(self) -> DataFrame:
         return read_output(self.spark, f"{self.out}/outputs/MACHINE", MACHINE_SCHEMA)
 
+    def main_output(self) -> DataFrame:
+        return read_output(self.spark, f"{self.out}/outputs/MAIN", MACHINE_SCHEMA)
+
 
 def run_sensor_stream_job(
     spark: SparkSession,
