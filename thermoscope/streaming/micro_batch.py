@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.sources.tables import drop_copies
-from thermoscope.streaming.state import VersionedState, committed_versions, write_batch_output
+from thermoscope.streaming.state import VersionedState, write_batch_output
+
+
+# One row per landed micro-batch: its id and the span of ``seq`` it delivered.
+_INDEX_SCHEMA = "batch bigint, lo bigint, hi bigint"
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,17 +54,27 @@ class MicroBatchJob:
         return VersionedState(self.spark, f"{self.out}/state/{name}", schema)
 
     def land(self, rows: DataFrame, name: str, schema, batch_id: int) -> DataFrame:
-        """Rows of this batch whose ``seq`` no earlier batch delivered, one per ``seq``."""
+        """Rows of this batch whose ``seq`` no earlier batch delivered, one per ``seq``.
+
+        An index of each landed batch's ``seq`` span (one row per batch)
+        names the earlier batches that can hold a replayed ``seq``; only
+        those are read, and only their row groups within the span.
+        """
         table = f"{self.out}/landed/{name}"
+        index = self.state(f"landed_{name}_index", _INDEX_SCHEMA)
         fresh = drop_copies(rows)
-        earlier = [b for b in committed_versions(self.spark, table, "batch") if b < batch_id]
-        if earlier:
-            span = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-            if span["lo"] is not None:
+        span = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        known = index.read_before(batch_id)
+        if span["lo"] is not None and known is not None:
+            overlapping = known.where((F.col("hi") >= span["lo"]) & (F.col("lo") <= span["hi"])).select("batch")
+            earlier = [r["batch"] for r in overlapping.collect()]
+            if earlier:
                 prior = self.spark.read.schema(schema).parquet(*[f"{table}/batch={b}" for b in earlier])
                 prior = prior.where(F.col("seq").between(span["lo"], span["hi"])).select("seq")
                 fresh = fresh.join(prior, on="seq", how="left_anti")
         write_batch_output(fresh.sortWithinPartitions("seq"), table, batch_id)
+        entry = self.spark.createDataFrame([(batch_id, span["lo"], span["hi"])], _INDEX_SCHEMA)
+        index.write(entry if known is None else known.unionByName(entry), batch_id)
         return self.spark.read.schema(schema).parquet(f"{table}/batch={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

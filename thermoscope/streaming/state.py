@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def committed_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Ids of the folders ``<root>/<prefix>=<id>`` whose write finished (a ``_SUCCESS`` marker)."""
     hroot, fs = _fs(spark, root)
@@ -43,7 +48,14 @@ class VersionedState:
         self.schema = schema
 
     def read_before(self, batch_id: int) -> DataFrame | None:
-        """The newest version written by a batch before ``batch_id``; None at the start."""
+        """The newest version written by a batch before ``batch_id``; None at the start.
+
+        Micro-batch ids are consecutive, so the previous batch's version is
+        looked up directly; the folder is listed only when it is missing.
+        """
+        previous = f"{self.root}/v={batch_id - 1}"
+        if batch_id > 0 and _exists(self.spark, previous + "/_SUCCESS"):
+            return self.spark.read.schema(self.schema).parquet(previous)
         older = [v for v in committed_versions(self.spark, self.root, "v") if v < batch_id]
         if not older:
             return None
