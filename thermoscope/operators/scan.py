@@ -78,9 +78,10 @@ class SeqRanges:
     ) -> "SeqRanges":
         """Measures ``df[order]`` (one small aggregate) and chooses the ranges.
 
-        The number of ranges grows with the row count, at least the cluster's
-        default parallelism and at most ``max_ranges``.  Pass the raw scan of
-        the order column: min, max and count need no shuffle.
+        The number of ranges grows with the row count (``rows_per_range``),
+        at least four per core of the cluster and at most ``max_ranges``.
+        Pass the raw scan of the order column: min, max and count need no
+        shuffle.
         """
         row = _min_max_count(df, order)
         lo, hi, n = row[0], row[1], row[2]

@@ -1,10 +1,11 @@
 """Tumbling event-time window aggregates and the window join.
 
 Windows are half-open ``[start, start + size)`` intervals on the epoch-ms
-event time, aligned to epoch 0 or to an offset.  All aggregates here are
-mergeable (``sum``/``count``/``min``), so Spark computes a partial result per
-input split before the shuffle on ``(sensor, window)``; a hot sensor spreads
-over its many windows.
+event time, aligned to epoch 0 or to an offset.  The averages, counts and
+minima are mergeable (``sum``/``count``/``min``), so Spark computes a partial
+result per input split before the shuffle on ``(sensor, window)``; a hot
+sensor spreads over its many windows.  The order-dependent halving average
+keeps a bounded top-k per window instead (see ``FOLD_TAIL``).
 """
 
 from __future__ import annotations
@@ -67,9 +68,6 @@ def window_min_reading(readings: DataFrame, params: Params = DEFAULT) -> DataFra
 # longer than that are folded whole, bit for bit.
 FOLD_TAIL = 128
 
-_FOLD_ROW = "array<struct<seq:bigint,ts_ms:bigint,temperature:double>>"
-
-
 def fold_tails(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Per sensor and window: ``n`` rows, the first reading's ``first_ts`` and the last ``FOLD_TAIL + 1`` readings in order.
 
