@@ -226,3 +226,17 @@ def test_longest_word(spark):
     )
     got = {r.row_id: (r.word, r.position) for r in tables.longest_words(df).collect()}
     assert got == {1: ("quick", 1), 2: ("", 1), 6: ("ab", 0)}
+
+
+def test_prefix_lookup_table_matches_brute_force(spark, data_dir):
+    import os
+
+    from thermoscope.sources import read_entries
+
+    entries = read_entries(spark, os.path.join(data_dir, "odd"))
+    prefixes = ["", "ath", "athathlonis", "z", "Z", "zim_", " ", "nomatch", "ath"]
+    table = spark.createDataFrame([(p,) for p in prefixes], "prefix string")
+    got = sorted((r.prefix, r.suffix, r.value) for r in tables.prefix_lookup_table(entries, table).collect())
+    rows = entries.collect()
+    expected = sorted((p, r.key[len(p):], r.value) for p in set(prefixes) for r in rows if r.key.startswith(p))
+    assert got == expected

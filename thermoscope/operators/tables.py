@@ -66,6 +66,29 @@ def prefix_lookup(entries: DataFrame, prefix: str) -> DataFrame:
     return matched.select(suffix.alias("suffix"), "value")
 
 
+def prefix_lookup_table(entries: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Every ``(prefix, suffix, value)`` where an entry's key starts with a prefix of the ``prefixes`` table.
+
+    A key starts with a prefix of length ``n`` exactly when its first ``n``
+    characters equal it, so each distinct prefix length is one equi-join on
+    the key's head: no range or cross join.  The distinct lengths are a
+    short list (bounded by the longest prefix).  A prefix shared by many keys
+    is a skewed join key, which adaptive execution splits.
+    """
+    lengths = sorted(r[0] for r in prefixes.select(F.length("prefix")).distinct().collect() if r[0] is not None)
+    found = None
+    for n in lengths:
+        heads = prefixes.where(F.length("prefix") == n).select("prefix").distinct()
+        keyed = entries.withColumn("_head", F.expr(f"substring(key, 1, {n})"))
+        matched = keyed.join(heads, keyed["_head"] == heads["prefix"]).select(
+            "prefix", F.expr(f"substring(key, {n + 1})").alias("suffix"), "value"
+        )
+        found = matched if found is None else found.unionByName(matched)
+    if found is None:
+        return entries.sparkSession.createDataFrame([], "prefix string, suffix string, value int")
+    return found
+
+
 def longest_word(words: Column) -> Column:
     """``struct(word, position)`` of the longest non-null element; the first wins ties.
 
