@@ -84,13 +84,26 @@ class SeqRanges:
         shuffle.
         """
         row = _min_max_count(df, order)
-        lo, hi, n = row[0], row[1], row[2]
-        if not n:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        return SeqRanges.from_stats(row[0], row[1], row[2], parallelism, rows_per_range, min_ranges, max_ranges)
+
+    @staticmethod
+    def from_stats(
+        lo: int | None,
+        hi: int | None,
+        n: int,
+        parallelism: int,
+        rows_per_range: int = 2_000_000,
+        min_ranges: int | None = None,
+        max_ranges: int = 1_000_000,
+    ) -> "SeqRanges":
+        """Ranges for an order column with the given minimum, maximum and row count."""
+        if not n or lo is None:
             return SeqRanges(0, 0, 1, 1)
         if min_ranges is None:
             # Several ranges per core, so that hashing chunks onto shuffle
             # partitions leaves no core idle.
-            min_ranges = 4 * df.sparkSession.sparkContext.defaultParallelism
+            min_ranges = 4 * parallelism
         wanted = max(min_ranges, math.ceil(n / rows_per_range))
         wanted = max(1, min(max_ranges, wanted))
         span = hi - lo + 1

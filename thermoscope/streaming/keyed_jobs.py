@@ -23,7 +23,7 @@ from thermoscope.sinks.buffered import SINK_COUNTS_SCHEMA, SINK_PENDING_SCHEMA,
 from thermoscope.sinks.merge import latest_rules, live_rules, merge_rules
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
-from thermoscope.streaming.micro_batch import MicroBatchJob, exists, stream_table
+from thermoscope.streaming.micro_batch import MicroBatchJob, exists, measure_batch, stream_table
 from thermoscope.streaming.state import committed_versions, read_output, write_batch_output
 
 COUNT_AVG_SCHEMA = "key bigint, seq bigint, avg bigint"
@@ -32,7 +32,6 @@ SINK_SCHEMA = "shard int, seq bigint, key string, value int, chunk bigint, flush
 _WAITING_SCHEMA = "seq bigint, key bigint, value bigint, clock_ms bigint"
 # Flushed chunks are stored per batch and shard folder; both come back as columns.
 _FLUSHED_FILES_SCHEMA = "seq bigint, key string, value int, chunk bigint, flushed boolean, batch int, shard int"
-_CLOCK_SCHEMA = "max_ts bigint"
 
 
 class CountWindowStreamJob(MicroBatchJob):
@@ -72,26 +71,23 @@ class TimeoutCountStreamJob(MicroBatchJob):
     def __init__(self, spark: SparkSession, out: str, params: Params = DEFAULT):
         super().__init__(spark, out)
         self.params = params
-        self.clock = self.state("clock", _CLOCK_SCHEMA)
+        self.event_clock = self.clock()
         self.pending = self.state("pending", TIMEOUT_PENDING_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         p = self.params
         readings = self.land(batch.select("seq", "sensor_id", "ts_ms", "temperature"), "readings", schemas.READINGS, batch_id)
         readings = readings.where(reading_is_valid())
-        clock = self.clock.read_before(batch_id)
-        prior = clock.first()["max_ts"] if clock is not None else None
+        prior = self.event_clock.before(batch_id)
         pending = self.pending.read_before(batch_id)
-        ranges_src = readings.select("seq") if pending is None else readings.select("seq").unionByName(pending.select("seq"))
-        ranges = SeqRanges.of(ranges_src)
+        ranges, batch_max = measure_batch(readings, pending)
         with_wm = assign_watermark(readings, ranges, p, dedup=False, prior_max_ts=prior)
-        batch_max = readings.agg(F.max("ts_ms")).first()[0]
         seen = max([v for v in (prior, batch_max) if v is not None], default=None)
         wm_now = None if seen is None else seen - p.watermark_lag_ms
         fired, still = timeout_step(with_wm, ranges, pending, wm_now, p)
         self._emit(fired, batch_id)
         self.pending.write(still, batch_id)
-        self.clock.write(self.spark.createDataFrame([(seen,)], _CLOCK_SCHEMA), batch_id)
+        self.event_clock.save(batch_id, seen)
 
     def _emit(self, fired: DataFrame, part: int | str) -> None:
         write_batch_output(fired, f"{self.out}/timeouts", part)

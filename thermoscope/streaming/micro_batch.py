@@ -14,10 +14,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermoscope.operators.scan import SeqRanges
 from thermoscope.sources.tables import drop_copies
 from thermoscope.streaming.state import VersionedState, write_batch_output
 
 
+CLOCK_SCHEMA = "max_ts bigint"
+
 # One row per landed micro-batch: its id and the span of ``seq`` it delivered.
 _INDEX_SCHEMA = "batch bigint, lo bigint, hi bigint"
 
@@ -43,6 +46,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def measure_batch(readings: DataFrame, extra_seqs: DataFrame | None = None) -> tuple[SeqRanges, int | None]:
+    """The ``seq`` ranges of a micro-batch and its greatest event time, in one aggregate."""
+    rows = readings.select("seq", "ts_ms")
+    if extra_seqs is not None:
+        rows = rows.unionByName(extra_seqs.select("seq", F.lit(None).cast("long").alias("ts_ms")))
+    row = rows.agg(F.min("seq"), F.max("seq"), F.count("seq"), F.max("ts_ms")).first()
+    parallelism = readings.sparkSession.sparkContext.defaultParallelism
+    return SeqRanges.from_stats(row[0], row[1], row[2], parallelism), row[3]
+
+
+class EventClock:
+    """The greatest event time seen by a job, saved per micro-batch.
+
+    The value a batch saved is also kept in memory for the next batch of
+    the same run; after a restart it is read back from the saved state.
+    """
+
+    def __init__(self, state: VersionedState):
+        self.state = state
+        self._last: tuple[int, int | None] | None = None
+
+    def before(self, batch_id: int) -> int | None:
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return self._last[1]
+        saved = self.state.read_before(batch_id)
+        return saved.first()["max_ts"] if saved is not None else None
+
+    def save(self, batch_id: int, max_ts: int | None) -> None:
+        spark = self.state.spark
+        self.state.write(spark.createDataFrame([(max_ts,)], CLOCK_SCHEMA), batch_id)
+        self._last = (batch_id, max_ts)
+
+
 class MicroBatchJob:
     """Base of the streaming jobs: ``process(batch, batch_id)`` is the ``foreachBatch`` handler."""
 
@@ -53,6 +89,9 @@ class MicroBatchJob:
     def state(self, name: str, schema: str) -> VersionedState:
         return VersionedState(self.spark, f"{self.out}/state/{name}", schema)
 
+    def clock(self) -> EventClock:
+        return EventClock(self.state("clock", CLOCK_SCHEMA))
+
     def land(self, rows: DataFrame, name: str, schema, batch_id: int) -> DataFrame:
         """Rows of this batch whose ``seq`` no earlier batch delivered, one per ``seq``.
 

@@ -39,7 +39,7 @@ from thermoscope.operators.routing import MAIN, route, side_output
 from thermoscope.operators.scan import SeqRanges
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
-from thermoscope.streaming.micro_batch import MicroBatchJob, exists, stream_table
+from thermoscope.streaming.micro_batch import MicroBatchJob, exists, measure_batch, stream_table
 from thermoscope.streaming.state import read_output, write_batch_output
 
 BRANCHES = ("alerts", "windows", "machine")
@@ -49,7 +49,6 @@ WINDOWS_SCHEMA = "sensor_id string, window_start_ms bigint, window_end_ms bigint
 LATE_SCHEMA = "seq bigint, sensor_id string, ts_ms bigint, temperature double, line string"
 MACHINE_SCHEMA = "seq bigint, sensor_id string, ts_ms bigint, temperature double, output string"
 _OPEN_WINDOWS_SCHEMA = "sensor_id string, window_start_ms bigint, total double, n bigint"
-_CLOCK_SCHEMA = "max_ts bigint"
 _EVENTS_COLUMNS = ["kind", "seq", "sensor_id", "ts_ms", "temperature", "threshold"]
 
 
@@ -93,7 +92,7 @@ class SensorStreamJob(MicroBatchJob):
         self.params = params
         self.alert_state = self.state("alerts", ALERT_STATE_SCHEMA)
         self.open_windows = self.state("open_windows", _OPEN_WINDOWS_SCHEMA)
-        self.clock = self.state("clock", _CLOCK_SCHEMA)
+        self.event_clock = self.clock()
 
     # -- the batch handler --------------------------------------------------
 
@@ -113,12 +112,11 @@ class SensorStreamJob(MicroBatchJob):
                 schemas.THRESHOLD_UPDATES,
                 batch_id,
             ).where(F.col("threshold").isNotNull())
-        seqs = readings.select("seq") if updates is None else readings.select("seq").unionByName(updates.select("seq"))
-        ranges = SeqRanges.of(seqs)
+        ranges, batch_max = measure_batch(readings, updates)
         if "alerts" in self.branches:
             self._alerts(readings, updates, ranges, batch_id)
         if "windows" in self.branches:
-            self._windows(readings, ranges, batch_id)
+            self._windows(readings, ranges, batch_max, batch_id)
         if "machine" in self.branches:
             self._machine(readings, batch_id)
 
@@ -139,10 +137,9 @@ class SensorStreamJob(MicroBatchJob):
         write_batch_output(written.select("line"), f"{self.out}/alert_lines", batch_id, fmt="text")
         self.alert_state.write(next_alert_state(readings, updates, carry), batch_id)
 
-    def _windows(self, readings: DataFrame, ranges: SeqRanges, batch_id: int) -> None:
+    def _windows(self, readings: DataFrame, ranges: SeqRanges, batch_max: int | None, batch_id: int) -> None:
         p = self.params
-        clock = self.clock.read_before(batch_id)
-        prior = clock.first()["max_ts"] if clock is not None else None
+        prior = self.event_clock.before(batch_id)
         tagged = tag_late(assign_watermark(readings, ranges, p, dedup=False, prior_max_ts=prior), p)
         late = late_only(tagged).select("seq", "sensor_id", "ts_ms", "temperature", late_line().alias("line"))
         write_batch_output(late, f"{self.out}/outputs/LATE", batch_id)
@@ -155,8 +152,7 @@ class SensorStreamJob(MicroBatchJob):
             partial = partial.unionByName(opened)
         merged = partial.groupBy("sensor_id", "window_start_ms").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
 
-        batch_max = readings.agg(F.max("ts_ms")).first()[0]
-        seen = max(v for v in (prior, batch_max) if v is not None) if (prior is not None or batch_max is not None) else None
+        seen = max([v for v in (prior, batch_max) if v is not None], default=None)
         if seen is None:
             closed_now = F.lit(False)
         else:
@@ -164,7 +160,7 @@ class SensorStreamJob(MicroBatchJob):
         merged = merged.withColumn("_closed", closed_now)
         write_batch_output(self._averages(merged.where("_closed")), f"{self.out}/windows", batch_id)
         self.open_windows.write(merged.where(~F.col("_closed")).drop("_closed"), batch_id)
-        self.clock.write(self.spark.createDataFrame([(seen,)], _CLOCK_SCHEMA), batch_id)
+        self.event_clock.save(batch_id, seen)
 
     def _averages(self, sums: DataFrame) -> DataFrame:
         return sums.select(

@@ -25,10 +25,9 @@ from thermoscope.config import DEFAULT, Params
 from thermoscope.functions.formats import late_line, window_report_line
 from thermoscope.operators import windows
 from thermoscope.operators.event_time import assign_watermark, late_only, on_time, tag_late
-from thermoscope.operators.scan import SeqRanges
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
-from thermoscope.streaming.micro_batch import MicroBatchJob, exists, stream_table
+from thermoscope.streaming.micro_batch import MicroBatchJob, exists, measure_batch, stream_table
 from thermoscope.streaming.state import read_output, write_batch_output
 
 KINDS = ("count", "min", "pairwise", "join")
@@ -46,7 +45,6 @@ _RESULT = {
     "join": "window_start_ms bigint, sensor_id string, left_seq bigint, right_seq bigint, left_temperature double, right_temperature double",
 }
 _LATE = "seq bigint, sensor_id string, ts_ms bigint, line string"
-_CLOCK = "max_ts bigint"
 _ALL = "*"
 
 
@@ -72,7 +70,7 @@ class WindowStreamJob(MicroBatchJob):
         if kind not in KINDS:
             raise ValueError(f"unknown window kind {kind!r}")
         self.kind, self.params, self.offset_ms, self.per_sensor, self.sensor = kind, params, offset_ms, per_sensor, sensor
-        self.clock = self.state("clock", _CLOCK)
+        self.event_clock = self.clock()
         self.open = self.state("open", _OPEN[kind])
 
     # -- one micro-batch -----------------------------------------------------
@@ -81,14 +79,12 @@ class WindowStreamJob(MicroBatchJob):
         p = self.params
         readings = self.land(batch.select("seq", "sensor_id", "ts_ms", "temperature"), "readings", schemas.READINGS, batch_id)
         readings = readings.where(reading_is_valid())
-        clock = self.clock.read_before(batch_id)
-        prior = clock.first()["max_ts"] if clock is not None else None
-        ranges = SeqRanges.of(readings.select("seq"))
+        prior = self.event_clock.before(batch_id)
+        ranges, batch_max = measure_batch(readings)
         tagged = tag_late(assign_watermark(readings, ranges, p, dedup=False, prior_max_ts=prior), p, self.offset_ms)
         late = late_only(tagged).select("seq", "sensor_id", "ts_ms", late_line().alias("line"))
         write_batch_output(late, f"{self.out}/late", batch_id)
 
-        batch_max = readings.agg(F.max("ts_ms")).first()[0]
         seen = max([v for v in (prior, batch_max) if v is not None], default=None)
         merged = self._merge(self._partial(on_time(tagged)), self.open.read_before(batch_id))
         if seen is None:
@@ -98,7 +94,7 @@ class WindowStreamJob(MicroBatchJob):
         merged = merged.withColumn("_closed", closed)
         write_batch_output(self._finalize(merged.where("_closed").drop("_closed")), f"{self.out}/windows", batch_id)
         self.open.write(merged.where(~F.col("_closed")).drop("_closed"), batch_id)
-        self.clock.write(self.spark.createDataFrame([(seen,)], _CLOCK), batch_id)
+        self.event_clock.save(batch_id, seen)
 
     def _keyed(self, df: DataFrame) -> DataFrame:
         return df if self.per_sensor else df.withColumn("sensor_id", F.lit(_ALL))
