@@ -60,7 +60,8 @@ class SeqRanges:
     """Contiguous ranges of equal width over an integer order column.
 
     ``range = (clamp(seq) - lo) div width``: monotone in ``seq``, so the ranges
-    keep the order, and exact for any 64-bit values.
+    keep the order, and exact for any 64-bit values.  Values below ``lo`` or
+    above ``hi`` belong to the first or last range.
     """
 
     lo: int
@@ -83,9 +84,9 @@ class SeqRanges:
         Pass the raw scan of the order column: min, max and count need no
         shuffle.
         """
-        row = _min_max_count(df, order)
+        lo, hi, n = _spread(df, order)
         parallelism = df.sparkSession.sparkContext.defaultParallelism
-        return SeqRanges.from_stats(row[0], row[1], row[2], parallelism, rows_per_range, min_ranges, max_ranges)
+        return SeqRanges.from_stats(lo, hi, n, parallelism, rows_per_range, min_ranges, max_ranges)
 
     @staticmethod
     def from_stats(
@@ -118,9 +119,19 @@ class SeqRanges:
         return F.expr(f"cast(({wide}) div {self.width} as bigint)")
 
 
-def _min_max_count(df: DataFrame, order: str):
-    """``min, max, count`` of one column: a scan of that column with a partial aggregate per split."""
-    return df.agg(F.min(order), F.max(order), F.count(order)).first()
+# Ranges are laid out between these quantiles of the order column, so a few
+# extreme values cannot squeeze the bulk of the rows into one range; rows
+# outside fall into the first or last range (clamping keeps the order).
+SPREAD_QUANTILES = [0.001, 0.999]
+
+
+def _spread(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
+    """Low and high quantile and row count of one column: one scan with a partial aggregate per split."""
+    row = df.agg(F.percentile_approx(order, SPREAD_QUANTILES, 10_000).alias("q"), F.count(order).alias("n")).first()
+    if not row["n"]:
+        return None, None, 0
+    lo, hi = row["q"]
+    return int(lo), int(hi), row["n"]
 
 
 def _struct(order: str, value: Column) -> Column:

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoscope.operators.scan import SeqRanges
+from thermoscope.operators.scan import SPREAD_QUANTILES, SeqRanges
 from thermoscope.sources.tables import drop_copies
 from thermoscope.streaming.state import VersionedState, write_batch_output
 
@@ -51,9 +51,12 @@ def measure_batch(readings: DataFrame, extra_seqs: DataFrame | None = None) -> t
     rows = readings.select("seq", "ts_ms")
     if extra_seqs is not None:
         rows = rows.unionByName(extra_seqs.select("seq", F.lit(None).cast("long").alias("ts_ms")))
-    row = rows.agg(F.min("seq"), F.max("seq"), F.count("seq"), F.max("ts_ms")).first()
+    row = rows.agg(
+        F.percentile_approx("seq", SPREAD_QUANTILES, 10_000).alias("q"), F.count("seq"), F.max("ts_ms")
+    ).first()
     parallelism = readings.sparkSession.sparkContext.defaultParallelism
-    return SeqRanges.from_stats(row[0], row[1], row[2], parallelism), row[3]
+    lo, hi = row["q"] if row["q"] is not None else (None, None)
+    return SeqRanges.from_stats(lo, hi, row[1], parallelism), row[2]
 
 
 class EventClock:
