@@ -66,3 +66,13 @@ def test_global_scan_and_ranges_cover_extremes(spark):
     r = SeqRanges.of(df, min_ranges=3)
     got = {row.seq: row.m for row in prefix_scan(df, [], "seq", r, [Scan("m", MAX, F.col("ts"))]).collect()}
     assert got == {-big - 1: None, 0: 5, big: 9}
+
+
+def test_outlying_seq_values_do_not_crowd_one_range(spark):
+    # 10,000 made-up arrivals 1..10000 plus two far-off outliers.
+    rows = [(i,) for i in range(1, 10_001)] + [(-(1 << 62),), (1 << 62,)]
+    df = spark.createDataFrame(rows, "seq long")
+    r = SeqRanges.of(df, min_ranges=20)
+    used = df.select(r.column("seq").alias("range")).groupBy("range").count().collect()
+    biggest = max(row["count"] for row in used)
+    assert len(used) >= 15 and biggest < 2_000
