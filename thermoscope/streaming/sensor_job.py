@@ -28,6 +28,8 @@ its log does; rows inside a batch may be in any order.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,27 +100,40 @@ class SensorStreamJob(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.select(*_EVENTS_COLUMNS)
-        readings = self.land(
-            events.where(F.col("kind") == "reading").select("seq", "sensor_id", "ts_ms", "temperature"),
-            "readings",
-            schemas.READINGS,
-            batch_id,
-        ).where(reading_is_valid())
-        updates = None
-        if "alerts" in self.branches:
-            updates = self.land(
-                events.where(F.col("kind") == "update").select("seq", "sensor_id", "threshold"),
-                "updates",
-                schemas.THRESHOLD_UPDATES,
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            landing_readings = pool.submit(
+                self.land,
+                events.where(F.col("kind") == "reading").select("seq", "sensor_id", "ts_ms", "temperature"),
+                "readings",
+                schemas.READINGS,
                 batch_id,
-            ).where(F.col("threshold").isNotNull())
+            )
+            landing_updates = None
+            if "alerts" in self.branches:
+                landing_updates = pool.submit(
+                    self.land,
+                    events.where(F.col("kind") == "update").select("seq", "sensor_id", "threshold"),
+                    "updates",
+                    schemas.THRESHOLD_UPDATES,
+                    batch_id,
+                )
+            readings = landing_readings.result().where(reading_is_valid())
+            updates = None
+            if landing_updates is not None:
+                updates = landing_updates.result().where(F.col("threshold").isNotNull())
         ranges, batch_max = measure_batch(readings, updates)
+        work = []
         if "alerts" in self.branches:
-            self._alerts(readings, updates, ranges, batch_id)
+            work.append(lambda: self._alerts(readings, updates, ranges, batch_id))
         if "windows" in self.branches:
-            self._windows(readings, ranges, batch_max, batch_id)
+            work.append(lambda: self._windows(readings, ranges, batch_max, batch_id))
         if "machine" in self.branches:
-            self._machine(readings, batch_id)
+            work.append(lambda: self._machine(readings, batch_id))
+        # The branches read the landed rows and write their own folders, so
+        # their Spark jobs are submitted side by side.
+        with ThreadPoolExecutor(max_workers=len(work)) as pool:
+            for done in [pool.submit(branch) for branch in work]:
+                done.result()
 
     def _alerts(self, readings: DataFrame, updates: DataFrame, ranges: SeqRanges, batch_id: int) -> None:
         carry = self.alert_state.read_before(batch_id)
@@ -134,8 +149,11 @@ class SensorStreamJob(MicroBatchJob):
         lines = alerts.select("seq", "sensor_id", "temperature", "diff", alert_line().alias("line"))
         write_batch_output(lines, f"{self.out}/alerts", batch_id)
         written = self.spark.read.schema(ALERTS_SCHEMA).parquet(f"{self.out}/alerts/batch={batch_id}")
-        write_batch_output(written.select("line"), f"{self.out}/alert_lines", batch_id, fmt="text")
-        self.alert_state.write(next_alert_state(readings, updates, carry), batch_id)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            text = pool.submit(write_batch_output, written.select("line"), f"{self.out}/alert_lines", batch_id, "text")
+            state = pool.submit(self.alert_state.write, next_alert_state(readings, updates, carry), batch_id)
+            text.result()
+            state.result()
 
     def _windows(self, readings: DataFrame, ranges: SeqRanges, batch_max: int | None, batch_id: int) -> None:
         p = self.params
