@@ -144,3 +144,36 @@ def test_timeout_counts(spark, steps, width):
     ranges = _ranges(spark, [r[0] for r in rows], width)
     got = counts.timeout_counts(assign_watermark(df, ranges, p), ranges, p)
     assert sorted((x.sensor_id, x["count"], x.fire_ms) for x in got.collect()) == timeout_model(rows, p.watermark_delay_ms, p.timeout_ms)
+
+
+def sink_model(rows, threshold):
+    n = max(1, threshold)
+    seen, per_shard = {}, {}
+    for seq, shard, key, value in rows:
+        seen.setdefault(seq, (shard, key, value))
+    for seq in sorted(seen):
+        per_shard.setdefault(seen[seq][0], []).append(seq)
+    out = []
+    for shard, seqs in per_shard.items():
+        complete = len(seqs) // n
+        for i, seq in enumerate(seqs):
+            _, key, value = seen[seq]
+            out.append((shard, seq, key, value, i // n, i // n < complete))
+    return sorted(out, key=repr)
+
+
+@SETTINGS
+@given(
+    shards=st.lists(st.sampled_from([0, 0, 0, 1, 2]), min_size=1, max_size=30),
+    threshold=st.sampled_from([-1, 0, 1, 3, 7]),
+    width=st.integers(1, 9),
+    replay=st.lists(st.integers(0, 29), max_size=4),
+)
+def test_buffered_sink_chunks(spark, shards, threshold, width, replay):
+    from thermoscope.sinks.buffered import chunk_records
+
+    rows = [(i * 3, shard, None if i % 5 == 0 else f"w{i}", None if i % 7 == 0 else i) for i, shard in enumerate(shards)]
+    rows += [rows[i] for i in replay if i < len(rows)]
+    df = spark.createDataFrame(rows, schemas.SINK_RECORDS)
+    got = chunk_records(df, _ranges(spark, [r[0] for r in rows], width), threshold)
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sink_model(rows, threshold)
