@@ -5,6 +5,7 @@ All readings, rules and names below are made up for the tests.
 
 from __future__ import annotations
 
+import math
 
 from thermoscope.config import Params
 from thermoscope.operators import alerts, counts, tables, windows
@@ -13,7 +14,7 @@ from thermoscope.operators.scan import SeqRanges
 from thermoscope.sinks.buffered import chunk_records
 from thermoscope.sources import rule_table, schemas
 
-from helpers import readings_df, updates_df
+from helpers import norm, readings_df, updates_df
 
 
 def ranges(df, width=None):
@@ -129,6 +130,19 @@ def test_only_closed_windows_make_late(spark):
     assert avg == [101.0, 112.0, 135.5, 300.0]
 
 
+def test_pairwise_mean_folds_every_reading(spark):
+    """Far more readings than a double can tell apart by weight, in several runs of arrival places."""
+    temps = [20.0 + i % 7 for i in range(3000)]
+    cases = {"plain": temps, "nan": [math.nan, *temps], "inf": [*temps[:5], math.inf, *temps], "huge": [1e300, *temps[:900]]}
+    rows = [(i * 50, name, 1_000, t) for name, ts in cases.items() for i, t in enumerate(ts)]
+    got = {r.sensor_id: r.pairwise_mean for r in windows.window_pairwise_mean(readings_df(spark, rows)).collect()}
+    for name, ts in cases.items():
+        value = ts[0]
+        for t in ts[1:]:
+            value = (value + t) / 2
+        assert norm(got[name]) == norm(value)
+
+
 def test_pairwise_mean_of_dense_window(spark):
     # One made-up sensor with 400 readings in one window, a third of them replayed.
     temps = [float((i * 37) % 101) / 7.0 for i in range(400)]

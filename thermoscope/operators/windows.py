@@ -5,12 +5,12 @@ event time, aligned to epoch 0 or to an offset.  The averages, counts and
 minima are mergeable (``sum``/``count``/``min``), so Spark computes a partial
 result per input split before the shuffle on ``(sensor, window)``; a hot
 sensor spreads over its many windows.  The order-dependent halving average
-keeps a bounded top-k per window instead (see ``FOLD_TAIL``).
+is folded in runs that are then joined (see ``fold_runs``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT, Params
@@ -61,66 +61,69 @@ def window_min_reading(readings: DataFrame, params: Params = DEFAULT) -> DataFra
     )
 
 
-# Halving average: a reading k places before the end of its window enters the
-# result with weight 2^-k, so readings more than FOLD_TAIL places before the
-# end change it by less than 2^-128 of its value, far below double precision.
-# Only the last FOLD_TAIL + 1 readings of a window are folded; windows no
-# longer than that are folded whole, bit for bit.
-FOLD_TAIL = 128
+# Readings of a window are folded in runs of at most this many arrival places,
+# so a dense window never has to be gathered whole.
+FOLD_SPAN = 65_536
 
-def fold_tails(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Per sensor and window: ``n`` rows, the first reading's ``first_ts`` and the last ``FOLD_TAIL + 1`` readings in order.
 
-    The tail is a top-k per window: ``dense_rank`` by descending ``seq``,
-    which Spark evaluates partially in every map task before the shuffle,
-    so at most ``FOLD_TAIL + 1`` readings per window and task move, however
-    dense the window.  Replayed copies share a rank and are removed from the
-    sorted tail.  ``n`` counts input rows, so it is the reading count when
-    the input holds one row per ``seq``.
+def fold_runs(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Per sensor and window: ``first_ts`` and ``last_seq`` of its readings, and ``runs`` for ``halve_fold``.
+
+    A run covers the window's readings in one span of ``seq``.  Folding
+    ``n`` readings turns a carried value ``v`` into ``v / 2^n + b``, where
+    ``b`` depends on the run alone, so each run is reduced to ``n`` and ``b``
+    by itself; ``seeded`` is its fold with its own first reading as the seed.
+    Replayed copies are removed from the sorted run.
     """
     keys = ["sensor_id", "window_start_ms"]
-    windowed = with_window(readings, params)
-    latest_first = Window.partitionBy(*keys).orderBy(F.col("seq").desc())
-    tail_rows = windowed.withColumn("_rank", F.dense_rank().over(latest_first)).where(F.col("_rank") <= FOLD_TAIL + 1)
+    run = F.expr(f"seq div {FOLD_SPAN}L - if(seq % {FOLD_SPAN}L < 0, 1L, 0L)").alias("run")
     ordered = F.array_sort(F.collect_list(F.struct("seq", "ts_ms", "temperature")))
-    tails = tail_rows.groupBy(*keys).agg(ordered.alias("_sorted")).select(
+    rows = with_window(readings, params).groupBy(*keys, run).agg(ordered.alias("_sorted"))
+    rows = rows.select(
+        *keys,
+        "run",
+        F.filter("_sorted", lambda x, i: (i == 0) | (x["seq"] != F.col("_sorted")[i - 1]["seq"])).alias("rows"),
+    )
+    step = lambda acc, r: (acc + r["temperature"]) / F.lit(2.0)
+    seeded = F.aggregate(F.slice("rows", 2, F.size("rows")), F.col("rows")[0]["temperature"], step)
+    folded = rows.select(
         *keys,
-        F.filter(
-            "_sorted",
-            lambda x, i: (i == 0) | (x.getField("seq") != F.col("_sorted")[i - 1].getField("seq")),
-        ).alias("tail"),
+        F.col("rows")[0]["ts_ms"].alias("ts_ms"),
+        F.element_at("rows", -1)["seq"].alias("last_seq"),
+        F.struct("run", F.size("rows").alias("n"), F.aggregate("rows", F.lit(0.0), step).alias("b"), seeded.alias("seeded")).alias("part"),
+    )
+    return folded.groupBy(*keys).agg(
+        F.min_by("ts_ms", "part.run").alias("first_ts"),
+        F.max("last_seq").alias("last_seq"),
+        F.array_sort(F.collect_list("part")).alias("runs"),
     )
-    firsts = windowed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min_by("ts_ms", "seq").alias("first_ts"))
-    return tails.join(firsts, on=keys)
 
 
-def halve_fold(rows: Column, start: Column | None = None) -> Column:
-    """Folds ``value = (value + temperature) / 2`` over ``rows`` in order.
+def halve_fold(runs: Column, start: Column | None = None) -> Column:
+    """Folds ``value = (value + temperature) / 2`` over all readings of ``runs`` in order.
 
-    Without ``start`` the first row seeds the value.
+    Without ``start`` the first reading seeds the value.  An infinite value
+    stays infinite however many readings follow.
     """
 
-    def step(acc: Column, r: Column) -> Column:
-        return (acc + r.getField("temperature")) / F.lit(2.0)
+    def step(acc: Column, run: Column) -> Column:
+        faded = F.when(F.abs(acc) == F.lit(float("inf")), acc).otherwise(acc * F.pow(F.lit(2.0), -run["n"]))
+        return faded + run["b"]
 
     if start is not None:
-        return F.aggregate(rows, start, step)
-    head = F.try_element_at(rows, F.lit(1)).getField("temperature")
-    return F.aggregate(F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0))), head, step)
+        return F.aggregate(runs, start, step)
+    return F.aggregate(F.slice(runs, 2, F.size(runs)), F.try_element_at(runs, F.lit(1))["seeded"], step)
 
 
 def window_pairwise_mean(readings: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Folds ``value = (value + temperature) / 2`` in arrival order per sensor and window.
 
-    The first reading seeds the value and gives the timestamp; the fold is
-    order dependent and not associative, so it runs over each window's
-    readings sorted by ``seq`` (see ``FOLD_TAIL`` for dense windows).
-    Replayed copies may be present; they count once.
+    The first reading seeds the value and gives the timestamp.  Every reading
+    counts, so one NaN makes the result NaN.  Replayed copies may be present;
+    they count once.
     """
-    tails = fold_tails(readings, params)
-    return tails.select(
-        "sensor_id", "window_start_ms", F.col("first_ts").alias("ts_ms"), halve_fold(F.col("tail")).alias("pairwise_mean")
-    )
+    folded = fold_runs(readings, params)
+    return folded.select("sensor_id", "window_start_ms", F.col("first_ts").alias("ts_ms"), halve_fold(F.col("runs")).alias("pairwise_mean"))
 
 
 def window_count(readings: DataFrame, params: Params = DEFAULT, offset_ms: int = 0, per_sensor: bool = True) -> DataFrame:

@@ -109,7 +109,7 @@ class WindowStreamJob(MicroBatchJob):
         if self.kind == "join":
             return rows.where(F.col("sensor_id") == F.lit(self.sensor)).select(*keys, "seq", "temperature")
         # pairwise: this batch's readings per window, in arrival order
-        return windows.fold_tails(rows, self.params).withColumnRenamed("first_ts", "new_first_ts")
+        return windows.fold_runs(rows, self.params).withColumnsRenamed({"first_ts": "new_first_ts", "last_seq": "new_last_seq"})
 
     def _merge(self, partial: DataFrame, opened: DataFrame | None) -> DataFrame:
         keys = ["sensor_id", "window_start_ms"]
@@ -125,22 +125,18 @@ class WindowStreamJob(MicroBatchJob):
         if opened is None:
             opened = self.spark.createDataFrame([], _OPEN["pairwise"])
         joined = partial.join(opened, on=keys, how="full")
-        tail = F.col("tail")
-        started = windows.halve_fold(tail)
-        continued = windows.halve_fold(tail, F.col("value"))
+        runs = F.col("runs")
         fresh = F.col("value").isNull() & F.col("first_ts").isNull()
-        # Past FOLD_TAIL new readings the carried value no longer shows in the result.
-        long_batch = F.col("n") > F.lit(windows.FOLD_TAIL + 1)
         value = (
-            F.when(tail.isNull(), F.col("value"))
-            .when(fresh | long_batch, started)
-            .otherwise(continued)
+            F.when(runs.isNull(), F.col("value"))
+            .when(fresh, windows.halve_fold(runs))
+            .otherwise(windows.halve_fold(runs, F.col("value")))
         )
         return joined.select(
             *keys,
             F.when(fresh, F.col("new_first_ts")).otherwise(F.col("first_ts")).alias("first_ts"),
             value.alias("value"),
-            F.coalesce(F.try_element_at(tail, F.lit(-1)).getField("seq"), F.col("last_seq")).alias("last_seq"),
+            F.coalesce("new_last_seq", "last_seq").alias("last_seq"),
         )
 
     def _finalize(self, closed: DataFrame) -> DataFrame:
