@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import types
+
+import pytest
+
 import datetime
 
 from pyspark.sql import functions as F
 
+from thermoscope.config import shared_dir
 from thermoscope.functions.arithmetic import truncating_div, wrapping_add
 from thermoscope.functions.formats import alert_line, java_double, late_line, reading_line, tuple_line, window_report_line
 from thermoscope.functions.time import event_time, window_start
@@ -75,3 +80,9 @@ def test_window_start_with_offsets_and_negative_times(spark):
     shifted = [r.s for r in df.select(window_start("ts_ms", 10000, 5000).alias("s")).collect()]
     assert plain == [0, 0, -10000, 0, 0, -10000]
     assert shifted == [-5000, 5000, -5000, -5000, 5000, -15000]
+
+
+def test_a_cluster_needs_a_shared_folder():
+    session = lambda master: types.SimpleNamespace(sparkContext=types.SimpleNamespace(master=master, getCheckpointDir=lambda: None, getConf=dict))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(session("spark://host:7077"))

@@ -58,14 +58,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints, state and job outputs.
 
     It is the session's checkpoint folder, which the cluster names in
-    ``spark.checkpoint.dir``.  When the session has none (a local test
-    session), a fresh folder is created and registered as the checkpoint
-    folder, so later calls agree.
+    ``spark.checkpoint.dir``.  When a local session has none, a fresh folder
+    is created and registered as the checkpoint folder, so later calls agree.
+    On a cluster each machine would have its own, so that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="thermoscope-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
