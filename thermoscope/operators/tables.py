@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoscope.config import shared_dir
+
 
 def _ci(c: str) -> Column:
-    return F.lower(F.col(c))
+    """Each character in lower case; ``lower`` alone maps these two by their place or to two characters."""
+    return F.lower(F.translate(F.col(c), "\u03a3\u0130", "\u03c3i"))
 
 
 def sort_ignore_case(people: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -27,8 +30,8 @@ def sort_ignore_case(people: DataFrame, partitions: int | None = None) -> DataFr
     (from ``monotonically_increasing_id``, which numbers rows in partition
     order) plus the row count of all earlier partitions.  The counts form a
     table with one row per partition, so nothing funnels through one task.
-    The partition count is fixed so that adaptive execution cannot merge
-    partitions differently for the counts and for the rows.
+    The sorted rows are written once to the shared checkpoint folder, so the
+    counts and the rows come from the same partitions.
     """
     spark = people.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,6 +47,8 @@ def sort_ignore_case(people: DataFrame, partitions: int | None = None) -> DataFr
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
+    shared_dir(spark)
+    ordered = ordered.checkpoint()
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # At most ``n`` rows: one per partition of the sort.
