@@ -68,6 +68,12 @@ def test_global_scan_and_ranges_cover_extremes(spark):
     assert got == {-big - 1: None, 0: 5, big: 9}
 
 
+def test_ranges_are_even_to_the_ends(spark):
+    df = spark.range(1_000_000).withColumnRenamed("id", "seq")
+    r = SeqRanges.of(df, rows_per_range=500)
+    assert df.groupBy(r.column("seq")).count().agg({"count": "max"}).first()[0] <= 1_000
+
+
 def test_outlying_seq_values_do_not_crowd_one_range(spark):
     # 10,000 made-up arrivals 1..10000 plus two far-off outliers.
     rows = [(i,) for i in range(1, 10_001)] + [(-(1 << 62),), (1 << 62,)]

@@ -59,15 +59,17 @@ class Scan:
 class SeqRanges:
     """Contiguous ranges of equal width over an integer order column.
 
-    ``range = (clamp(seq) - lo) div width``: monotone in ``seq``, so the ranges
-    keep the order, and exact for any 64-bit values.  Values below ``lo`` or
-    above ``hi`` belong to the first or last range.
+    A range is ``seq`` divided by ``width`` and rounded down: monotone in
+    ``seq``, so the ranges keep the order, and exact for any 64-bit values.
+    ``lo`` to ``hi`` holds the bulk of the rows, in ``count`` ranges; ranges
+    go on outside it at the same width, for at most ``outside`` rows.
     """
 
     lo: int
     hi: int
     width: int
     count: int
+    outside: int = 0
 
     @staticmethod
     def of(
@@ -75,18 +77,17 @@ class SeqRanges:
         order: str = "seq",
         rows_per_range: int = 2_000_000,
         min_ranges: int | None = None,
-        max_ranges: int = 1_000_000,
     ) -> "SeqRanges":
         """Measures ``df[order]`` (one small aggregate) and chooses the ranges.
 
         The number of ranges grows with the row count (``rows_per_range``),
-        at least four per core of the cluster and at most ``max_ranges``.
+        with at least four per core of the cluster.
         Pass the raw scan of the order column: min, max and count need no
         shuffle.
         """
         lo, hi, n = _spread(df, order)
         parallelism = df.sparkSession.sparkContext.defaultParallelism
-        return SeqRanges.from_stats(lo, hi, n, parallelism, rows_per_range, min_ranges, max_ranges)
+        return SeqRanges.from_stats(lo, hi, n, parallelism, rows_per_range, min_ranges)
 
     @staticmethod
     def from_stats(
@@ -96,33 +97,28 @@ class SeqRanges:
         parallelism: int,
         rows_per_range: int = 2_000_000,
         min_ranges: int | None = None,
-        max_ranges: int = 1_000_000,
     ) -> "SeqRanges":
-        """Ranges for an order column with the given minimum, maximum and row count."""
+        """Ranges for ``n`` rows, of which all but the share outside the quantiles lie between ``lo`` and ``hi``."""
         if not n or lo is None:
             return SeqRanges(0, 0, 1, 1)
         if min_ranges is None:
             # Several ranges per core, so that hashing chunks onto shuffle
             # partitions leaves no core idle.
             min_ranges = 4 * parallelism
-        wanted = max(min_ranges, math.ceil(n / rows_per_range))
-        wanted = max(1, min(max_ranges, wanted))
+        wanted = max(1, min_ranges, math.ceil(n / rows_per_range))
         span = hi - lo + 1
-        width = max(1, -(-span // wanted))
-        return SeqRanges(lo, hi, width, -(-span // width))
+        width = min(-(-span // wanted), _LONG_MAX)
+        return SeqRanges(lo, hi, width, -(-span // width) + 1, math.ceil(n * _OUTSIDE_SHARE))
 
     def column(self, order: str = "seq") -> Column:
-        clamped = f"least(greatest(`{order}`, {self.lo}L), {self.hi}L)"
-        if self.hi - self.lo <= _LONG_MAX:
-            return F.expr(f"({clamped} - {self.lo}L) div {self.width}L")
-        wide = f"cast({clamped} as decimal(20,0)) - cast({self.lo}L as decimal(20,0))"
-        return F.expr(f"cast(({wide}) div {self.width} as bigint)")
+        return F.expr(f"`{order}` div {self.width}L - if(`{order}` % {self.width}L < 0, 1L, 0L)")
 
 
-# Ranges are laid out between these quantiles of the order column, so a few
-# extreme values cannot squeeze the bulk of the rows into one range; rows
-# outside fall into the first or last range (clamping keeps the order).
+# The width of a range follows from these quantiles of the order column, so a
+# few extreme values cannot squeeze the bulk of the rows into one range.
 SPREAD_QUANTILES = [0.001, 0.999]
+# What lies outside them, with the error of the approximate quantiles.
+_OUTSIDE_SHARE = 0.0022
 
 
 def _spread(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
@@ -228,8 +224,8 @@ def prefix_scan(
         elif s.kind == TOTAL:
             carry_cols.append(F.sum(src).over(Window.partitionBy(*keys)).alias(out))
     carry = summary.select(*carry_cols)
-    if not keys and ranges.count <= _BROADCAST_SUMMARY_ROWS:
-        # A global scan has one summary row per range, a bound fixed above.
+    if not keys and ranges.count + ranges.outside <= _BROADCAST_SUMMARY_ROWS:
+        # A global scan has one summary row per range.
         carry = F.broadcast(carry)
     joined = local.join(carry, on=part, how="left")
 
