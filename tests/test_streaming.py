@@ -68,7 +68,44 @@ def test_single_batch_jobs_match_batch_queries(spark, data_dir):
     con = duck(root)
     assert_same_as_sql(streams.window_average_job(spark, root), con, streams.WINDOW_AVERAGE_JOB_SQL)
     combined = streams.sensor_stream_job(spark, root)
-    assert set(r.output for r in combined.select("output").distinct().collect()) <= {"alerts", "windows", "LATE", "MACHINE"}
+    late = tagged_readings(spark, root).where("late").select("seq").collect()
+    expected = {("LATE", None, r.seq) for r in late}
+    expected |= {("alerts", None, r[0]) for r in con.sql(f"SELECT seq FROM ({streams.TEMPERATURE_ALERT_ROWS_SQL})").fetchall()}
+    expected |= {("MACHINE", None, r[0]) for r in con.sql(f"SELECT seq FROM ({streams.MACHINE_SIDE_OUTPUT_JOB_SQL})").fetchall()}
+    expected |= {("windows", *r) for r in con.sql(f"SELECT sensor_id, window_start_ms FROM ({streams.WINDOW_AVERAGE_JOB_SQL})").fetchall()}
+    rows = combined.collect()
+    got = {(r.output, r.sensor_id if r.output == "windows" else None, r.window_start_ms if r.output == "windows" else r.seq) for r in rows}
+    assert got == expected and len(rows) == len(expected)
+
+
+def test_inputs_that_advance_unevenly_and_a_resumed_job(spark, data_dir, scratch):
+    """One input comes whole at first and the other in two runs, each of which ends its input."""
+    root = os.path.join(data_dir, "sf0.001")
+    con = duck(root)
+    for split in ("readings", "threshold_updates"):
+        out, folders = os.path.join(scratch, split), {}
+        for run in range(2):
+            for name in ("readings", "threshold_updates"):
+                table = pq.read_table(os.path.join(root, f"{name}.parquet"))
+                seqs = sorted(set(table.column("seq").to_pylist()))
+                parts = _split(table, [seqs[0], seqs[len(seqs) // 2], seqs[-1] + 1]) if name == split else [table]
+                folders[name] = os.path.join(scratch, f"{split}_{name}")
+                if run < len(parts):
+                    _write(folders[name], f"{run}.parquet", parts[run], 3_000_000 + run)
+            job = run_sensor_stream_job(spark, folders["readings"], folders["threshold_updates"], out, branches=("alerts", "windows"))
+        assert_same_as_sql(job.alerts().select("seq", "sensor_id", "temperature", "diff"), con, streams.TEMPERATURE_ALERT_ROWS_SQL)
+        assert_same_as_sql(job.windows(), con, streams.WINDOW_AVERAGE_JOB_SQL)
+
+
+def test_a_timed_stop_leaves_windows_open(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    source, out = os.path.join(scratch, "src"), os.path.join(scratch, "job")
+    _write(source, "0.parquet", pq.read_table(os.path.join(root, "readings.parquet")), 4_000_000)
+    job = run_sensor_stream_job(spark, source, None, out, branches=("windows",), trigger_interval="1 second", timeout_s=20)
+    stopped = job.windows().count()
+    resumed = run_sensor_stream_job(spark, source, None, out, branches=("windows",))
+    assert 0 < stopped < resumed.windows().count()
+    assert_same_as_sql(resumed.windows(), duck(root), streams.WINDOW_AVERAGE_JOB_SQL)
 
 
 def _split_write(table, folder, parts=4, replay_of=0):
@@ -114,6 +151,7 @@ def test_timeout_stream_restart(spark, data_dir, scratch):
     table = pq.read_table(os.path.join(root, "readings.parquet"))
     job = _run_in_two_steps(spark, scratch, table, lambda s, o, **kw: run_timeout_count_job(spark, s, o, **kw))
     assert_same_as_sql(job.timeouts(), duck(root), jobs.TIMEOUT_COUNT_JOB_SQL)
+    assert sorted(r.value for r in job.lines().collect()) == sorted(f"({r.sensor_id},{r['count']})" for r in job.timeouts().collect())
 
 
 def test_buffered_sink_stream_restart(spark, data_dir, scratch):

@@ -23,8 +23,8 @@ from thermoscope.sinks.buffered import SINK_COUNTS_SCHEMA, SINK_PENDING_SCHEMA,
 from thermoscope.sinks.merge import latest_rules, live_rules, merge_rules
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
-from thermoscope.streaming.micro_batch import MicroBatchJob, exists, measure_batch, stream_table
-from thermoscope.streaming.state import committed_versions, read_output, write_batch_output
+from thermoscope.streaming.micro_batch import MicroBatchJob, measure_batch, stream_table
+from thermoscope.streaming.state import committed_versions, read_output, write_batch_output, write_end_output
 
 COUNT_AVG_SCHEMA = "key bigint, seq bigint, avg bigint"
 TIMEOUT_SCHEMA = "sensor_id string, count bigint, fire_ms bigint"
@@ -99,14 +99,15 @@ class TimeoutCountStreamJob(MicroBatchJob):
         pending = self.pending.latest()
         if pending is not None:
             fired = timeout_flush(pending, self.params)
-            fired.write.mode("overwrite").parquet(f"{self.out}/timeouts_at_end")
+            write_end_output(fired, f"{self.out}/timeouts")
+            write_end_output(fired.select(tuple_line("sensor_id", "count")), f"{self.out}/lines", "text")
 
     def timeouts(self) -> DataFrame:
-        done = read_output(self.spark, f"{self.out}/timeouts", TIMEOUT_SCHEMA)
-        end = f"{self.out}/timeouts_at_end"
-        if exists(self.spark, end + "/_SUCCESS"):
-            done = done.unionByName(self.spark.read.schema(TIMEOUT_SCHEMA).parquet(end))
-        return done
+        return read_output(self.spark, f"{self.out}/timeouts", TIMEOUT_SCHEMA)
+
+    def lines(self) -> DataFrame:
+        """The text line of every timeout."""
+        return read_output(self.spark, f"{self.out}/lines", "value string", "text")
 
 
 class BufferedSinkStreamJob(MicroBatchJob):

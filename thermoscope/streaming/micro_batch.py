@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.operators.scan import SPREAD_QUANTILES, SeqRanges
 from thermoscope.sources.tables import drop_copies
-from thermoscope.streaming.state import VersionedState, write_batch_output
+from thermoscope.streaming.state import VersionedState, is_file, write_batch_output
 
 
 CLOCK_SCHEMA = "max_ts bigint"
@@ -34,18 +34,12 @@ def stream_table(spark: SparkSession, path: str, schema, max_files_per_trigger:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and os.path.isfile(path):
+    if path.endswith(".parquet") and is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def measure_batch(readings: DataFrame, extra_seqs: DataFrame | None = None) -> tuple[SeqRanges, int | None]:
     """The ``seq`` ranges of a micro-batch and its greatest event time, in one aggregate."""
     rows = readings.select("seq", "ts_ms")
@@ -119,6 +113,11 @@ class MicroBatchJob:
         index.write(entry if known is None else known.unionByName(entry), batch_id)
         return self.spark.read.schema(schema).parquet(f"{table}/batch={batch_id}")
 
+    def reached(self, name: str, batch_id: int) -> int | None:
+        """The greatest ``seq`` that ``name`` has landed up to and including this batch."""
+        index = self.state(f"landed_{name}_index", _INDEX_SCHEMA).read_before(batch_id + 1)
+        return None if index is None else index.agg(F.max("hi")).first()[0]
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
@@ -138,7 +137,9 @@ class MicroBatchJob:
         and stops (``availableNow``); otherwise it triggers periodically until
         ``timeout_s``.  Re-running with the same ``out`` resumes from the
         checkpoint and the saved state.  ``end_of_input`` calls
-        :meth:`finish` once the query has stopped.
+        :meth:`finish` once everything available is processed.  A stop by
+        ``timeout_s`` is no end of input: windows and timers stay open for
+        the next run.
         """
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.out}/checkpoint")
         writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
@@ -146,10 +147,11 @@ class MicroBatchJob:
         try:
             query.awaitTermination(timeout_s)
         finally:
-            if query.isActive:
+            stopped = query.isActive
+            if stopped:
                 query.stop()
         if query.exception() is not None:
             raise RuntimeError(f"streaming job failed: {query.exception()}")
-        if end_of_input:
+        if end_of_input and not stopped:
             self.finish()
         return self

@@ -22,8 +22,12 @@ folder (:mod:`thermoscope.streaming.state`):
 * per sensor, the last temperature and the latest rule update;
 * the greatest event time so far and the partial sums of open windows.
 
-Micro-batches must arrive in arrival (``seq``) order, as a source replaying
-its log does; rows inside a batch may be in any order.
+Each input must arrive in arrival (``seq``) order across micro-batches, as a
+source replaying its log does; rows inside a batch may be in any order.
+Readings and updates may advance unevenly: alerts are decided up to the
+``seq`` that both have reached, and later rows are held as state.  While no
+updates come, alerts therefore wait; an update with a null threshold changes
+no rule but shows how far its source has come.  End of input decides the rest.
 """
 
 from __future__ import annotations
@@ -41,8 +45,8 @@ from thermoscope.operators.routing import MAIN, route, side_output
 from thermoscope.operators.scan import SeqRanges
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
-from thermoscope.streaming.micro_batch import MicroBatchJob, exists, measure_batch, stream_table
-from thermoscope.streaming.state import read_output, write_batch_output
+from thermoscope.streaming.micro_batch import MicroBatchJob, measure_batch, stream_table
+from thermoscope.streaming.state import read_output, write_batch_output, write_end_output
 
 BRANCHES = ("alerts", "windows", "machine")
 
@@ -51,6 +55,7 @@ WINDOWS_SCHEMA = "sensor_id string, window_start_ms bigint, window_end_ms bigint
 LATE_SCHEMA = "seq bigint, sensor_id string, ts_ms bigint, temperature double, line string"
 MACHINE_SCHEMA = "seq bigint, sensor_id string, ts_ms bigint, temperature double, output string"
 _OPEN_WINDOWS_SCHEMA = "sensor_id string, window_start_ms bigint, total double, n bigint"
+_HELD_SCHEMA = "seq bigint, sensor_id string, ts_ms bigint, temperature double, threshold double"
 _EVENTS_COLUMNS = ["kind", "seq", "sensor_id", "ts_ms", "temperature", "threshold"]
 
 
@@ -93,6 +98,7 @@ class SensorStreamJob(MicroBatchJob):
         self.branches = tuple(branches)
         self.params = params
         self.alert_state = self.state("alerts", ALERT_STATE_SCHEMA)
+        self.held = self.state("held_for_alerts", _HELD_SCHEMA)
         self.open_windows = self.state("open_windows", _OPEN_WINDOWS_SCHEMA)
         self.event_clock = self.clock()
 
@@ -100,6 +106,8 @@ class SensorStreamJob(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.select(*_EVENTS_COLUMNS)
+        if self.branches == ("machine",):
+            events = events.where(F.col("sensor_id") == F.lit(self.params.machine_sensor))
         with ThreadPoolExecutor(max_workers=2) as pool:
             landing_readings = pool.submit(
                 self.land,
@@ -135,7 +143,25 @@ class SensorStreamJob(MicroBatchJob):
             for done in [pool.submit(branch) for branch in work]:
                 done.result()
 
+    def _due(self, readings: DataFrame, updates: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Readings and updates up to the ``seq`` that both inputs have reached; later ones are held for the next batch."""
+        rows = readings.unionByName(updates, allowMissingColumns=True)
+        held = self.held.read_before(batch_id)
+        if held is not None:
+            rows = rows.unionByName(held)
+        reached = [self.reached(name, batch_id) for name in ("readings", "updates")]
+        due = F.lit(False) if None in reached else F.col("seq") <= F.lit(min(reached))
+        self.held.write(rows.where(~due), batch_id)
+        return self._told_apart(rows.where(due))
+
+    @staticmethod
+    def _told_apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Readings, which have no threshold, and updates."""
+        return rows.where("threshold is null").drop("threshold"), rows.where("threshold is not null").select("seq", "sensor_id", "threshold")
+
     def _alerts(self, readings: DataFrame, updates: DataFrame, ranges: SeqRanges, batch_id: int) -> None:
+        if self.rules is None:
+            readings, updates = self._due(readings, updates, batch_id)
         carry = self.alert_state.read_before(batch_id)
         if carry is None and self.rules is not None:
             carry = self.rules.select(
@@ -197,22 +223,23 @@ class SensorStreamJob(MicroBatchJob):
     # -- end of input and results ------------------------------------------
 
     def finish(self) -> None:
-        """End of input: every open window closes and is emitted."""
-        if "windows" not in self.branches:
-            return
-        opened = self.open_windows.latest()
+        """End of input: held readings are judged, and every open window closes and is emitted."""
+        opened = self.open_windows.latest() if "windows" in self.branches else None
         if opened is not None:
-            self._averages(opened).write.mode("overwrite").parquet(f"{self.out}/windows_at_end")
+            write_end_output(self._averages(opened), f"{self.out}/windows")
+        held = self.held.latest() if "alerts" in self.branches else None
+        if held is not None:
+            readings, updates = self._told_apart(held)
+            alerts = dynamic_threshold_alerts(readings, updates, SeqRanges.of(held), dedup=False, carry=self.alert_state.latest())
+            lines = alerts.select("seq", "sensor_id", "temperature", "diff", alert_line().alias("line"))
+            write_end_output(lines, f"{self.out}/alerts")
+            write_end_output(lines.select("line"), f"{self.out}/alert_lines", "text")
 
     def alerts(self) -> DataFrame:
         return read_output(self.spark, f"{self.out}/alerts", ALERTS_SCHEMA)
 
     def windows(self) -> DataFrame:
-        done = read_output(self.spark, f"{self.out}/windows", WINDOWS_SCHEMA)
-        end = f"{self.out}/windows_at_end"
-        if exists(self.spark, end + "/_SUCCESS"):
-            done = done.unionByName(self.spark.read.schema(WINDOWS_SCHEMA).parquet(end))
-        return done
+        return read_output(self.spark, f"{self.out}/windows", WINDOWS_SCHEMA)
 
     def late(self) -> DataFrame:
         return read_output(self.spark, f"{self.out}/outputs/LATE", LATE_SCHEMA)

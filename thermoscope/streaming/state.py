@@ -20,11 +20,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     hpath, fs = _fs(spark, path)
     return fs.exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def committed_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Ids of the folders ``<root>/<prefix>=<id>`` whose write finished (a ``_SUCCESS`` marker)."""
     hroot, fs = _fs(spark, root)
@@ -54,7 +59,7 @@ class VersionedState:
         looked up directly; the folder is listed only when it is missing.
         """
         previous = f"{self.root}/v={batch_id - 1}"
-        if batch_id > 0 and _exists(self.spark, previous + "/_SUCCESS"):
+        if batch_id > 0 and exists(self.spark, previous + "/_SUCCESS"):
             return self.spark.read.schema(self.schema).parquet(previous)
         older = [v for v in committed_versions(self.spark, self.root, "v") if v < batch_id]
         if not older:
@@ -76,9 +81,22 @@ def write_batch_output(df: DataFrame, table: str, batch_id: int, fmt: str = "par
     df.write.mode("overwrite").format(fmt).save(f"{table}/batch={batch_id}")
 
 
-def read_output(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All committed micro-batch parts of an output table."""
+def write_end_output(df: DataFrame, table: str, fmt: str = "parquet") -> None:
+    """Writes the rows that the end of input adds to an output table.
+
+    They belong to the newest batch and count until a later one is written,
+    so a job that is resumed with more input does not emit them twice.
+    """
+    newest = committed_versions(df.sparkSession, table, "batch")[-1]
+    df.write.mode("overwrite").format(fmt).save(f"{table}/batch={newest}_end")
+
+
+def read_output(spark: SparkSession, table: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """All committed micro-batch parts of an output table, and what the end of input added after the newest."""
     parts = committed_versions(spark, table, "batch")
     if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table}/batch={b}" for b in parts])
+    paths = [f"{table}/batch={b}" for b in parts]
+    if exists(spark, f"{paths[-1]}_end/_SUCCESS"):
+        paths.append(f"{paths[-1]}_end")
+    return spark.read.schema(schema).format(fmt).load(paths)

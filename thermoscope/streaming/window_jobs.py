@@ -27,8 +27,8 @@ from thermoscope.operators import windows
 from thermoscope.operators.event_time import assign_watermark, late_only, on_time, tag_late
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
-from thermoscope.streaming.micro_batch import MicroBatchJob, exists, measure_batch, stream_table
-from thermoscope.streaming.state import read_output, write_batch_output
+from thermoscope.streaming.micro_batch import MicroBatchJob, measure_batch, stream_table
+from thermoscope.streaming.state import read_output, write_batch_output, write_end_output
 
 KINDS = ("count", "min", "pairwise", "join")
 
@@ -160,13 +160,10 @@ class WindowStreamJob(MicroBatchJob):
         """End of input: every open window closes and is emitted."""
         opened = self.open.latest()
         if opened is not None:
-            self._finalize(opened).write.mode("overwrite").parquet(f"{self.out}/windows_at_end")
+            write_end_output(self._finalize(opened), f"{self.out}/windows")
 
     def results(self) -> DataFrame:
         done = read_output(self.spark, f"{self.out}/windows", _RESULT[self.kind])
-        end = f"{self.out}/windows_at_end"
-        if exists(self.spark, end + "/_SUCCESS"):
-            done = done.unionByName(self.spark.read.schema(_RESULT[self.kind]).parquet(end))
         if self.kind == "count" and not self.per_sensor:
             done = done.drop("sensor_id")
         return done
