@@ -6,6 +6,7 @@ empty one.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -45,22 +46,23 @@ def pair_hashes(hashes: Column, distance: int) -> Column:
     return let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + distance))))
 
 
-# Hash bits counted four to a long: 16 bits of it can count to 32767 of them.
-_BIT_PER_FIELD, _COUNTED = 0x0001000100010001, 32767
+# Hash bits are counted four to a long, in fields of 16 bits, of which two are left to add without a carry.
+_BIT_PER_FIELD, _COUNTED = 0x0001000100010001, 16383
 
 
 def _votes(hashes: Column, at: int) -> Column:
     return F.shiftrightunsigned(hashes, at).bitwiseAND(F.lit(_BIT_PER_FIELD))
 
 
-def _majority(sums: Callable[[int], Column], count: Column) -> Column:
-    """``sums(at)`` counts bit ``at + 16 * i`` in its field ``i``."""
-    bits = F.lit(0).cast("bigint")
-    for at in range(16):
-        for i in range(4):
-            votes = F.shiftrightunsigned(sums(at), 16 * i).bitwiseAND(F.lit(_COUNTED))
-            bits = bits.bitwiseOR(F.when(votes * 2 > count, F.lit(signed(1 << (16 * i + at)))).otherwise(F.lit(0)))
-    return bits
+def _majority(votes: list[Column], count: Column) -> Column:
+    """The bits whose votes are more than half of ``count``.
+
+    Field ``i`` of ``votes[at]`` counts bit ``at + 16 * i``.  Adding what half
+    the count lacks to 16383 sets bit 14 of a field just where its votes are more.
+    """
+    lacking = (F.lit(_COUNTED) - F.floor(count / 2)) * F.lit(_BIT_PER_FIELD)
+    carried = lambda v: F.shiftrightunsigned(v + lacking, 14).bitwiseAND(F.lit(_BIT_PER_FIELD))
+    return functools.reduce(Column.bitwiseOR, [F.shiftleft(carried(v), at) for at, v in enumerate(votes)])
 
 
 def majority_bits(rows: DataFrame, hashes: str, keys: list[str]) -> DataFrame:
@@ -75,4 +77,4 @@ def majority_bits(rows: DataFrame, hashes: str, keys: list[str]) -> DataFrame:
     held = F.when(F.size(hashes) <= _COUNTED, F.col(hashes)).otherwise(F.array(let(F.col(hashes), one)))
     each = rows.select(*keys, F.explode(held).alias("h"))
     counted = each.groupBy(*keys).agg(F.count("*").alias("n"), *[F.sum(_votes(F.col("h"), at)).alias(f"v{at}") for at in range(16)])
-    return counted.select(*keys, _majority(lambda at: F.col(f"v{at}"), F.col("n")).alias("bits"))
+    return counted.select(*keys, _majority([F.col(f"v{at}") for at in range(16)], F.col("n")).alias("bits"))
