@@ -11,13 +11,16 @@ itself, are spelled in byte pieces, so ``decode`` returns the text as it was.
 
 from __future__ import annotations
 
+import array
 import functools
+import itertools
 import math
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -65,59 +68,54 @@ class PieceCodec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         v = self._v = vocabulary
         outside = set(v.byte_ids) | v.special
+        own = {p: (len(p), v.scores[i], i) for i, p in enumerate(v.pieces) if i not in outside and p}
+        # Worse than any piece, so bytes are used only where no piece fits.
+        spelled = min(score for _, score, _ in own.values()) - 10
+        letters = set().union(*own)
         self._automaton = ahocorasick.Automaton()
-        own = [(i, p) for i, p in enumerate(v.pieces) if i not in outside and p]
-        for i, piece in own:
-            self._automaton.add_word(piece, (len(piece), v.scores[i], i))
+        for piece, found in ({c: (1, spelled, -1) for c in letters} | own).items():
+            self._automaton.add_word(piece, found)
         self._automaton.make_automaton()
-        self._single = {p for _, p in own if len(p) == 1}
-        # Worse than any piece, so bytes are used only where no piece fits.
-        self._spelled = min(v.scores[i] for i, _ in own) - 10
+        self._covered = (letters - {SPACE_MARK} | {" "} if SPACE_MARK in letters else letters - {" "}).__contains__
         self._bytes = [b"" if i in v.special else p.replace(SPACE_MARK, " ").encode() for i, p in enumerate(v.pieces)]
         for b, i in enumerate(v.byte_ids):
             self._bytes[i] = bytes([b])
         # No piece goes on from a letter to a space, or holds a line feed: there the text can be cut first.
-        cut = not any(SPACE_MARK in p.lstrip(SPACE_MARK) or "\n" in p for _, p in own)
+        cut = not any(SPACE_MARK in p.lstrip(SPACE_MARK) or "\n" in p for p in own)
         self._segments = re.compile(r" *[^ \n]+| +|\n" if cut else r"(?s).+").findall
-        self._segment_ids = functools.lru_cache(_CACHED_SEGMENTS)(self._best)
-
-    def _best(self, segment: str) -> tuple[int, ...]:
-        """Ids of the segmentation of ``segment`` with the best score; of equal ones, that of the longest last piece."""
-        marked = segment.replace(SPACE_MARK, "￿").replace(" ", SPACE_MARK)
-        best = [0.0] + [-math.inf] * len(marked)
-        last: list[tuple[int, int]] = [(0, -1)] * len(best)
-        unknown = iter([i for i, c in enumerate(marked) if c not in self._single])
-        gap = next(unknown, len(marked))
-        for end, (length, score, piece) in self._automaton.iter(marked):
-            while gap < end:  # every piece that ends before this one has been seen
-                if best[gap] + self._spelled > best[gap + 1]:
-                    best[gap + 1], last[gap + 1] = best[gap] + self._spelled, (1, -1)
-                gap = next(unknown, len(marked))
-            start = end + 1 - length
-            if best[start] + score > best[end + 1]:
-                best[end + 1], last[end + 1] = best[start] + score, (length, piece)
-            if gap == end and best[gap] + self._spelled > best[gap + 1]:
-                best[gap + 1], last[gap + 1] = best[gap] + self._spelled, (1, -1)
-        while gap < len(marked):
-            if best[gap] + self._spelled > best[gap + 1]:
-                best[gap + 1], last[gap + 1] = best[gap] + self._spelled, (1, -1)
-            gap = next(unknown, len(marked))
+        self._segment_ids = functools.lru_cache(_CACHED_SEGMENTS)(self._encode_segment)
+
+    def _encode_segment(self, segment: str) -> bytes:
+        """Ids of ``segment`` as 32-bit integers; runs of characters that no piece holds are spelled in bytes."""
         ids: list[int] = []
-        at = len(marked)
-        while at:
-            length, piece = last[at]
-            ids += [piece] if piece >= 0 else [self._v.byte_ids[b] for b in reversed(segment[at - 1].encode())]
+        for covered, run in itertools.groupby(segment, self._covered):
+            text = "".join(run)
+            ids += self._best(text) if covered else map(self._v.byte_ids.__getitem__, text.encode())
+        return array.array("i", ids).tobytes()
+
+    def _best(self, text: str) -> list[int]:
+        """Ids of the segmentation of ``text`` with the best score; of equal ones, that of the longest last piece."""
+        # best[i] belongs to the pieces that end with character i, and best[-1] to the start.
+        best = [-math.inf] * len(text) + [0.0]
+        last: list[tuple[int, float, int]] = [(0, 0.0, -1)] * len(text)
+        for end, found in self._automaton.iter(text.replace(" ", SPACE_MARK)):
+            score = best[end - found[0]] + found[1]
+            if score > best[end]:
+                best[end], last[end] = score, found
+        ids: list[int] = []
+        at = len(text) - 1
+        while at >= 0:
+            length, _, piece = last[at]
+            ids += [piece] if piece >= 0 else [self._v.byte_ids[b] for b in reversed(text[at].encode())]
             at -= length
-        return tuple(reversed(ids))
+        return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Piece ids of ``text``, to which a space is put in front; an empty text has none."""
-        ids: list[int] = []
-        for segment in self._segments(" " + text) if text else ():
-            ids += self._segment_ids(segment)
-        return ids
+        segments = self._segments(" " + text) if text else ()
+        return np.frombuffer(b"".join(map(self._segment_ids, segments)), np.int32)
 
-    def decode(self, ids: Sequence[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
@@ -133,18 +131,21 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text
     A null text has null ids, an empty one no ids.  Every row is handled by
     itself, so repeated rows and other columns do not matter.
     """
-    return _added(docs, text_col, "piece_ids", pa.list_(pa.int32()), "array<int>", lambda: _codec(vocabulary).encode)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = _codec(vocabulary).encode
+        for batch in batches:
+            yield pa.array([encode(t.as_py()) if t.is_valid else None for t in batch], pa.list_(pa.int32()))
+
+    return docs.withColumn("piece_ids", F.arrow_udf(run, "array<int>")(F.col(text_col)))
 
 
 def decode_pieces(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "piece_ids") -> DataFrame:
     """``docs`` with ``decoded``, the text of ``ids_col``, added or replaced; null ids have a null text."""
-    return _added(docs, ids_col, "decoded", pa.string(), "string", lambda: _codec(vocabulary).decode)
-
 
-def _added(docs: DataFrame, source: str, name: str, arrow_type: pa.DataType, type_name: str, converter: Callable[[], Callable]) -> DataFrame:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        convert = converter()
+        decode = _codec(vocabulary).decode
         for batch in batches:
-            yield pa.array([None if v is None else convert(v) for v in batch.to_pylist()], arrow_type)
+            yield pa.array([decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch], pa.string())
 
-    return docs.withColumn(name, F.arrow_udf(run, type_name)(F.col(source)))
+    return docs.withColumn("decoded", F.arrow_udf(run, "string")(F.col(ids_col)))
