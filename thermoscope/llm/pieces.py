@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE_MARK = "▁"
-_CACHED_SEGMENTS = 1 << 18
+_CACHED_SEGMENTS = 1 << 16
 
 
 @dataclass(frozen=True)
