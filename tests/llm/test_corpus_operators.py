@@ -102,11 +102,44 @@ def test_repeated_lines_go(spark):
     edited = line.replace("term60", "changed")
     rows = [(1, f"{line}\n\nown words here"), (2, f"{line.upper()}\nother words\nother words"), (3, edited), (4, None), (5, ""), (None, line), (6, "words other")]
     docs = spark.createDataFrame([(i, t, 9) for i, t in rows], "doc_id bigint, text string, dropped_lines int")
-    found = {r.doc_id: (r.text, r.dropped_lines) for r in line_dedup.drop_repeated_lines(docs, max_bits=12).collect()}
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert found == {1: (rows[0][1], 0), 2: ("other words", 2), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: (line, 0), 6: ("words other", 0)}
     assert line_dedup.drop_repeated_lines(docs.limit(0)).isEmpty()
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_are_those_of_a_brute_force_comparison(spark):
+    """Lines of 4 to 40 words, up to a quarter of them edited, and a family that shares most of its words."""
+    rng = random.Random(6)
+    word = lambda: f"w{int(rng.paretovariate(0.6)) % 3000}"
+    lines = []
+    for n in [*range(4, 41), 30]:
+        base = [word() for _ in range(n)]
+        lines.append(base)
+        for _ in range(40 if len(lines) > 145 else 3):
+            line = list(base)
+            for _ in range(rng.randint(1, max(n // 4, 1))):
+                at = rng.randrange(len(line))
+                line[at : at + rng.randint(0, 1)] = [word()] * rng.randint(0, 1)
+                line = line or [word()]
+            lines.append(line)
+    lines = sorted({" ".join(line) for line in lines})
+    similar = lambda a, b: word_edits(lines[a].split(), lines[b].split()) <= max(len(lines[a].split()), len(lines[b].split())) // 5
+    first = set(groups_of(range(len(lines)), similar).values())
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    kept = {r.doc_id for r in line_dedup.drop_repeated_lines(docs).filter("dropped_lines = 0").collect()}
+    assert len(first) < len(lines) * 0.7
+    assert kept == first
+
+
 def test_mix_follows_the_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), F.when(F.col("id") < 4000, "a").when(F.col("id") < 5900, "b").alias("source"), F.lit(1).alias("copy"), F.lit(2).alias("weight"))
     weights = spark.createDataFrame([("a", 1.0), (None, 1.0), ("b", 0.0), ("c", 5.0)], "source string, weight double")
