@@ -151,6 +151,23 @@ def test_trees_tell_held_out_spans_apart(spark):
     assert len(right) > 20 and sum(right) / len(right) >= 0.95
 
 
+def test_proposals_are_redacted(spark):
+    """Numbers and addresses are made up for the test."""
+    train = [(i, f"phone +1 555 {200 + i} {1000 + i} or +49 30 {123456 + i}, card 4111 1111 1111 1111, mail user{i}@example.com, host 10.0.0.{i}, sum 12.{i}.7 of {i}55 {i}66 and {i}00 200 300") for i in range(80)]
+    right = ["555-123-4567", "3782 822463 10005", "030 1234567", "06 12 34 56 78", "2001:db8::8a2e:370:7334", "jo at mail dot host dot com"]
+    wrong = ["2024-01-31", "31.01.2024", "12:34:56", "1055 1066"]
+    rows = train + [(1000 + i, f"this is {t} indeed") for i, t in enumerate(right + wrong)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).filter("doc_id >= 1000").collect()
+    redacted = {r.text[8:-7]: [r.text[s.start : s.end] for s in r.spans] for r in found}
+    assert redacted == {t: [t] for t in right} | {t: [] for t in wrong}
+
+
+def test_each_kind_has_the_lowest_threshold_of_its_precision():
+    assert personal_data.lowest_margin([(2.0, 1), (1.0, 1), (0.0, 0), (-1.0, 0)], 0.9) == 0.5
+    assert personal_data.lowest_margin([(2.0, 1), (1.0, 0), (0.0, 1)], 0.6) == 0.0
+    assert personal_data.lowest_margin([(1.0, 0)], 0.9) == float("inf")
+
+
 def test_no_rows(docs, spark, model_file):
     empty = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
