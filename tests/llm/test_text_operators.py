@@ -115,6 +115,35 @@ def test_a_better_detection_suppresses_what_it_contains(spark):
     assert [d.label for d in found.detections] == ["cc-by-nc-sa"]
 
 
+def test_licenses_in_their_usual_spellings(spark):
+    """However the words are separated, and also where only a sentence of the license text stands."""
+    texts = {
+        "it is under the GPL v2": "gpl-2",
+        "GPLv3": "gpl-3",
+        "Apache License v2.0": "apache-2",
+        "released under the GPL": "gpl",
+        "under the Apache license": "apache",
+        "released\nunder the GNU GPL 3": "gpl-3",
+        "released  only under the GNU GPL 3": "gpl-3",
+        "covered under the GNU GPL 3": "gpl-3",
+        "LGPL-2.1": "lgpl-2.1",
+        "Permission is hereby granted, free of charge, to any person": "mit",
+        "Redistribution and use in source and binary forms, with or without": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "you may not use this file except in compliance with the License.": "apache-2",
+        "a text about nothing under the sun": "",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: ",".join(r.labels) for r in found} == texts
+
+
+def test_every_license_sentence_is_found(spark):
+    plain = [(label, words) for label, words in licenses.SENTENCES if not set(words) & set("(?[")]
+    found = licenses.scan_licenses(spark.createDataFrame(plain, "label string, text string")).collect()
+    assert [r.label for r in found if r.label not in r.labels] == []
+
+
 def luhn(digits):
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(x - 9 * (x > 9) for x in doubled) % 10 == 0

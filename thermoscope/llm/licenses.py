@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -57,15 +58,64 @@ LICENSES = [
     ("cc-by-nc-sa", ["cc by nc sa", "creative commons attribution non ?commercial share ?alike"], "(?:[1-4] [05])?"),
     ("cc-by-nc-nd", ["cc by nc nd", "creative commons attribution non ?commercial no ?deriv(?:ative)?s"], "(?:[1-4] [05])?"),
 ]
+#: Licenses often named without a version: label, names.
+UNVERSIONED = [
+    ("gpl", ["gnu general public", "gnu gpl", "gpl"]),
+    ("lgpl", ["gnu lesser general public", "gnu library general public", "gnu lgpl", "lgpl"]),
+    ("agpl", ["gnu affero general public", "gnu agpl", "agpl"]),
+    ("apache", ["apache", "apache software"]),
+    ("mpl", ["mozilla public", "mpl"]),
+    ("epl", ["eclipse public", "epl"]),
+    ("bsd", ["bsd", "bsd style"]),
+    ("artistic", ["artistic", "perl artistic"]),
+    ("eupl", ["european union public", "eupl"]),
+    ("cc-by", ["cc by", "creative commons attribution"]),
+]
+#: Sentences of license texts and headers that tell the license without naming it: label, words, as regular expressions.
+SENTENCES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", "permission is hereby granted free of charge"),
+    ("boost-1", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("isc", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution and use in source and binary forms"),
+    ("bsd-3-clause", "neither the name of (?:[^ ]+ ){1,12}?may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("zlib", "the origin of this software must not be misrepresented"),
+    ("apache-2", "you may not use this file except in compliance with the license"),
+    ("apache-2", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable"),
+    ("apache-1.1", "this product includes software developed by the apache software foundation"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public"),
+    ("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public"),
+    ("lgpl-2.1", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1"),
+    ("lgpl-3", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3"),
+    ("lgpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public"),
+    ("lgpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public"),
+    ("agpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3"),
+    ("gpl", "the licenses for most software are designed to take away your freedom to share and change it"),
+    ("agpl", "if your software can interact with users remotely through a computer network"),
+    ("gfdl", "permission is granted to copy distribute and or modify this document"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public"),
+    ("cddl-1", "the contents of this file are subject to the terms of the common development and distribution"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "you just do what the fuck you want to"),
+    ("ofl-1.1", "the font software may be sold as part of a larger software package"),
+    ("psf", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("cc0", "the person who associated a work with this deed has dedicated the work to the public domain"),
+]
 #: Ways to name a license, by falling priority, with the confidence each one gives.
 WORDINGS = [
     (1.0, "spdx licen[cs]e identifier {name}{version}(?: only| or later)?"),
     (0.95, "(?:licen[cs]ed|released|distributed|available|published|provided|covered|use) (?:only )?under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]es?)?{version}"),
     (0.9, "{name} licen[cs]e{version}"),
+    (0.7, "under (?:the )?(?:terms of (?:the )?)?{name}(?: licen[cs]es?)?{version}"),
     (0.6, "(?:licen[cs]e|licen[cs]ing) (?:is )?(?:the )?{name}{version}"),
 ]
-#: A document with none of these has no mention of a license.
-VOCABULARY = ["licen", "spdx", "released under", "cc", "distributed under", "available under", "published under", "provided under", "covered by", "use under"]
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -81,17 +131,36 @@ class Rule:
     confidence: float
 
 
+def _version(version: str) -> str:
+    """Words after a name: ``version 2``, ``v 2``, ``v2`` or ``2``, or the number written onto the name, as in ``gplv3``."""
+    optional = version.startswith("(?:")
+    number = f"(?: version | v ?| |v|)(?:{version[3:-2] if optional else version})"
+    return f"(?:{number})?" if optional else number if version else ""
+
+
 def signature_rules() -> list[Rule]:
-    """One rule for each name of each license in each wording."""
+    """Rules for each name of each license in each wording, and for the sentences of license texts."""
     rules = []
-    for rank, (confidence, wording) in enumerate(WORDINGS):
-        for label, names, version in LICENSES:
-            for name in names:
-                optional = version.startswith("(?:")
-                number = f"(?:(?: version| v)? {version[3:-2] if optional else version}){'?' if optional else ''}" if version else ""
-                pattern = " " + wording.format(name=name, version=number) + "(?= )"
-                rules.append(Rule(" " + name.split(" ?")[0].split("(")[0].strip(), pattern, rank, label, confidence))
-    return rules
+    # A name without its version gives way to the same words with it.
+    named = [(*known, 0) for known in LICENSES] + [(label, names, "", len(WORDINGS) + 1) for label, names in UNVERSIONED]
+    for label, names, version, later in named:
+        for name in names:
+            # Names of the GNU licenses mean nothing else, so they also count alone.
+            alone = [(0.5, "{name}{version}")] if name.startswith("gnu") or name.endswith("gpl") else []
+            for rank, (confidence, wording) in enumerate(WORDINGS + alone):
+                pattern = " " + wording.format(name=name, version=_version(version)) + "(?= )"
+                rules.append(Rule(" " + name.split(" ?")[0].split("(")[0].strip(), pattern, rank + later, label, confidence))
+    return rules + [Rule(" " + _opening(words), f" {words}(?= )", 0, label, 0.95) for label, words in SENTENCES]
+
+
+def _opening(words: str) -> str:
+    """The whole words with which a sentence's regular expression begins."""
+    return re.split(r"[(\[?]", words)[0].rpartition(" ")[0]
+
+
+def _vocabulary() -> list[str]:
+    """Parts of single words; a text that any rule matches has one of them, however its words are separated."""
+    return sorted({"licen", "spdx", "under", "gnu", "gpl"} | {max(_opening(words).split(" "), key=len) for _, words in SENTENCES})
 
 
 def _detections(words: Column, rule: Column) -> Column:
@@ -138,9 +207,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     rules = F.from_json(F.lit(json.dumps([asdict(r) for r in signature_rules()])), "array<struct<keyword:string,pattern:string,rank:int,label:string,confidence:double>>")
     lowered = F.lower(text)
-    concerned = F.lit(False)
-    for term in VOCABULARY:
-        concerned = concerned | (lowered.contains(term) if term != "cc" else lowered.contains("cc") & lowered.rlike(r"(?<![a-z0-9])cc(?:0|[^a-z0-9]+(?:by|zero))(?![a-z0-9])"))
+    concerned = lowered.rlike("|".join(_vocabulary())) | lowered.rlike(r"(?<![a-z0-9])cc[^a-z0-9]+by(?![a-z0-9])")
     words = F.filter(F.split(lower_ascii(text), _SEPARATORS), lambda w: w != "")
 
     def scanned(words: Column) -> Column:
