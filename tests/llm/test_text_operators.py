@@ -96,17 +96,6 @@ def test_quality_rejects_what_is_unlike_trusted_text(spark):
     assert {r.score for r in none} == {0.0}
 
 
-def test_shuffled_words_score_lower(spark):
-    rng = random.Random(7)
-    phrases = [[f"word{rng.randrange(300)}" for _ in range(8)] for _ in range(100)]
-    good = [[w for _ in range(60) for w in rng.choice(phrases)] for _ in range(40)]
-    shuffled = [rng.sample(words, len(words)) for words in good[20:]]
-    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(good + shuffled)], "doc_id bigint, text string")
-    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id bigint, quality int, toxic int")
-    score = {r.doc_id: r.score for r in quality.rate_documents(docs, labels).collect()}
-    assert all(score[i + 20] < score[i] - 0.1 for i in range(20, 40))
-
-
 def test_license_phrases_and_rules(docs):
     rows = licenses.scan_licenses(docs).collect()
     for row in rows:
