@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.config import table_path
-from thermoscope.llm import exact_dedup, licenses, line_dedup, mixing, personal_data, pieces, quality, simhash
+from thermoscope.llm import clustering, exact_dedup, licenses, line_dedup, mixing, personal_data, pieces, quality, resampling, secret_scan, simhash
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +74,25 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     listed = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("checked", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("checked").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, counts of secrets that patterns find, a digest of their places, and all secrets, decoded ones too."""
+    found = secret_scan.find_secrets(documents(spark, root).select("doc_id", "text"))
+    listed = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("matched", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secret_scan.PATTERN_KINDS), F.sha2(listed("matched").cast("binary"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's weight towards the benchmark's language, and the rank of the quarter drawn by it."""
+    target = spark.read.parquet(table_path(root, "benchmark"))
+    return resampling.resample(documents(spark, root), target, percent=25, seed=7)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored vector's cluster of 16, with distances and a digest of the centroid."""
+    vectors = spark.read.parquet(table_path(root, "embeddings"))
+    found = clustering.cluster_vectors(vectors, k=16, rounds=3, seed=1)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
