@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from thermoscope.operators.scan import LAG, LAST, LEAD, MAX, SUM, TOTAL, Scan, SeqRanges, prefix_scan
+from thermoscope.operators.scan import LAG, LAST, LEAD, MAX, SUM, TOTAL, KeySplits, Scan, SeqRanges, prefix_scan
 
 ROW = st.tuples(
     st.sampled_from(["a", "b", "hot"]),
@@ -48,7 +49,12 @@ def test_prefix_scan_matches_model(spark, rows, width, copies):
     lo = min(d[0] for d in data)
     hi = max(d[0] for d in data)
     ranges = SeqRanges(lo, hi, width, -(-(hi - lo + 1) // width))
-    scans = [
+    got = prefix_scan(df, ["key"], "seq", ranges, scans(), dedup=True)
+    assert by_seq(got) == model(data)
+
+
+def scans():
+    return [
         Scan("prev", LAG, F.col("v"), default=-999),
         Scan("next", LEAD, F.col("v"), default=-999),
         Scan("last", LAST, F.col("v")),
@@ -56,8 +62,43 @@ def test_prefix_scan_matches_model(spark, rows, width, copies):
         Scan("n", SUM, F.lit(1)),
         Scan("total", TOTAL, F.lit(1)),
     ]
-    got = {r.seq: (r.prev, r.next, r.last, r.best, r.n, r.total) for r in prefix_scan(df, ["key"], "seq", ranges, scans, dedup=True).collect()}
-    assert got == model(data)
+
+
+def by_seq(scanned):
+    return {r.seq: (r.prev, r.next, r.last, r.best, r.n, r.total) for r in scanned.collect()}
+
+
+def keyed_rows(rng, n):
+    """Half of the rows belong to one key; some occur twice."""
+    rows = [(i * 3 - 20, "hot" if rng.random() < 0.5 else f"k{rng.randrange(30)}", rng.choice([None, *range(9)])) for i in range(n)]
+    return rows + rows[: n // 20]
+
+
+def test_only_busy_keys_are_divided(spark):
+    data = keyed_rows(random.Random(1), 2_000)
+    df = spark.createDataFrame(data, "seq long, key string, v long")
+    splits = KeySplits.of(df, ["key"], ["seq"], min_ranges=20)
+    chunks = splits.place(df, ["seq"]).groupBy("key", "_seq_range").count().collect()
+    assert {c["key"] for c in chunks if c["_seq_range"] is not None} == {"hot"}
+    assert 8 <= sum(c["key"] == "hot" for c in chunks) <= 15 and max(c["count"] for c in chunks) < 250
+    assert by_seq(prefix_scan(df, ["key"], "seq", splits, scans(), dedup=True)) == model(data)
+    whole = KeySplits.of(df, ["key"], ["seq"], min_ranges=1)
+    assert whole.longest == 0
+    assert by_seq(prefix_scan(df, ["key"], "seq", whole, scans(), dedup=True)) == model(data)
+
+
+def test_order_of_two_columns(spark):
+    """Most rows share one first value, so only the second one can divide them."""
+    rng = random.Random(2)
+    data = keyed_rows(rng, 1_000)
+    time = {seq: rng.choice([-5, 7, 7, 7, 7, 12]) for seq, _, _ in data}
+    df = spark.createDataFrame([(time[s], s, k, v) for s, k, v in data], "ts long, seq long, key string, v long")
+    splits = KeySplits.of(df, ["key"], ["ts", "seq"], min_ranges=20)
+    assert splits.longest > 5
+    place = {s: i for i, s in enumerate(sorted(time, key=lambda s: (time[s], s)))}
+    expected = model([(place[s], k, v) for s, k, v in data])
+    got = by_seq(prefix_scan(df, ["key"], ["ts", "seq"], splits, scans(), dedup=True))
+    assert {place[s]: row for s, row in got.items()} == expected
 
 
 def test_global_scan_and_ranges_cover_extremes(spark):

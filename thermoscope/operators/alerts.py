@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermoscope.operators.scan import LAG, LAST, LEAD, Scan, SeqRanges, prefix_scan
+from thermoscope.operators.scan import LAG, LAST, LEAD, KeySplits, Scan, SeqRanges, prefix_scan
 
 
 def is_delete(threshold: Column) -> Column:
@@ -35,7 +35,7 @@ def exceeds(diff: Column, threshold: Column) -> Column:
     return ~F.isnan(diff) & ~F.isnan(threshold) & (diff > threshold)
 
 
-def temperature_delta(readings: DataFrame, ranges: SeqRanges, dedup: bool = True) -> DataFrame:
+def temperature_delta(readings: DataFrame, ranges: SeqRanges | KeySplits, dedup: bool = True) -> DataFrame:
     """Adds ``delta``: absolute change from the sensor's previous reading (0.0 before the first)."""
     prev = Scan("_prev_temperature", LAG, F.col("temperature"), default=0.0)
     scanned = prefix_scan(readings, ["sensor_id"], "seq", ranges, [prev], dedup=dedup)
@@ -56,7 +56,7 @@ def current_thresholds(updates: DataFrame) -> DataFrame:
     )
 
 
-def rule_versions(updates: DataFrame, ranges: SeqRanges, dedup: bool = True) -> DataFrame:
+def rule_versions(updates: DataFrame, ranges: SeqRanges | KeySplits, dedup: bool = True) -> DataFrame:
     """Every rule version: a setting update, in force from its ``seq`` until the sensor's next update.
 
     ``to_seq`` is the next update of the sensor (setting or deleting), null
@@ -69,7 +69,7 @@ def rule_versions(updates: DataFrame, ranges: SeqRanges, dedup: bool = True) ->
     )
 
 
-def static_threshold_alerts(readings: DataFrame, rules: DataFrame, ranges: SeqRanges, dedup: bool = True) -> DataFrame:
+def static_threshold_alerts(readings: DataFrame, rules: DataFrame, ranges: SeqRanges | KeySplits, dedup: bool = True) -> DataFrame:
     """Alerts against a fixed rule table ``(sensor_id, threshold)``.
 
     The previous temperature is taken over all readings before the rules
@@ -160,7 +160,7 @@ def next_alert_state(readings: DataFrame, updates: DataFrame, carry: DataFrame |
 
 
 def dynamic_alert_scan(
-    readings: DataFrame, updates: DataFrame, ranges: SeqRanges, dedup: bool = True, carry: DataFrame | None = None
+    readings: DataFrame, updates: DataFrame, ranges: SeqRanges | KeySplits, dedup: bool = True, carry: DataFrame | None = None
 ) -> DataFrame:
     """Every reading with the state the alert function sees when it arrives.
 
@@ -195,7 +195,7 @@ def dynamic_alert_scan(
 
 
 def dynamic_threshold_alerts(
-    readings: DataFrame, updates: DataFrame, ranges: SeqRanges, dedup: bool = True, carry: DataFrame | None = None
+    readings: DataFrame, updates: DataFrame, ranges: SeqRanges | KeySplits, dedup: bool = True, carry: DataFrame | None = None
 ) -> DataFrame:
     """Alerts with the rule in force when each reading arrived: ``seq, sensor_id, temperature, diff, rule_seq, ts_ms``.
 

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT, Params
 from thermoscope.functions.arithmetic import truncating_div, wrapping_add
-from thermoscope.operators.scan import LAG, LAST, LEAD, SUM, Scan, SeqRanges, prefix_scan
+from thermoscope.operators.scan import LAG, LAST, LEAD, SUM, KeySplits, Scan, SeqRanges, prefix_scan
 
 
-def _pairs(values: DataFrame, ranges: SeqRanges, ttl_ms: int | None, dedup: bool, waiting: DataFrame | None) -> DataFrame:
+def _pairs(values: DataFrame, ranges: SeqRanges | KeySplits, ttl_ms: int | None, dedup: bool, waiting: DataFrame | None) -> DataFrame:
     """Every row with ``_pos`` (its position in the key's current run), ``_prev_value`` and ``_has_next``.
 
     ``waiting`` holds values left waiting by earlier input (``seq, key,
@@ -60,7 +60,7 @@ def _averages(rows: DataFrame) -> DataFrame:
     return done.select("key", "seq", avg.alias("avg"))
 
 
-def count_window_avg(values: DataFrame, ranges: SeqRanges, size: int = 2, dedup: bool = True) -> DataFrame:
+def count_window_avg(values: DataFrame, ranges: SeqRanges | KeySplits, size: int = 2, dedup: bool = True) -> DataFrame:
     """Integer mean of each two successive values of a key: ``key, seq, avg``.
 
     ``seq`` is that of the pair's second row.  Only pairs (``size`` 2) are
@@ -71,7 +71,7 @@ def count_window_avg(values: DataFrame, ranges: SeqRanges, size: int = 2, dedup:
     return _averages(_pairs(values, ranges, None, dedup, None))
 
 
-def count_window_avg_expiring(values: DataFrame, ranges: SeqRanges, params: Params = DEFAULT, dedup: bool = True) -> DataFrame:
+def count_window_avg_expiring(values: DataFrame, ranges: SeqRanges | KeySplits, params: Params = DEFAULT, dedup: bool = True) -> DataFrame:
     """As :func:`count_window_avg`, but a waiting value expires ``ttl_ms`` of processing time after it was written.
 
     Rows are numbered per key; a row starts a new run when the gap to the
@@ -82,7 +82,7 @@ def count_window_avg_expiring(values: DataFrame, ranges: SeqRanges, params: Para
 
 
 def count_window_step(
-    values: DataFrame, ranges: SeqRanges, waiting: DataFrame | None, ttl_ms: int | None = DEFAULT.ttl_ms
+    values: DataFrame, ranges: SeqRanges | KeySplits, waiting: DataFrame | None, ttl_ms: int | None = DEFAULT.ttl_ms
 ) -> tuple[DataFrame, DataFrame]:
     """One increment of the count window: ``(averages, still waiting)``.
 
@@ -97,7 +97,7 @@ def count_window_step(
 TIMEOUT_PENDING_SCHEMA = "seq bigint, sensor_id string, ts_ms bigint, wm_before_ms bigint, count bigint, fired boolean"
 
 
-def _timeout_rows(readings_with_wm: DataFrame, ranges: SeqRanges, pending: DataFrame | None) -> DataFrame:
+def _timeout_rows(readings_with_wm: DataFrame, ranges: SeqRanges | KeySplits, pending: DataFrame | None) -> DataFrame:
     rows = readings_with_wm.select(
         "seq", "sensor_id", "ts_ms", "wm_before_ms", F.lit(1).cast("long").alias("_inc"),
         F.lit(False).alias("_seed"), F.lit(False).alias("fired"),
@@ -120,7 +120,7 @@ def _timer_moved(wm: Column, params: Params) -> Column:
     )
 
 
-def timeout_counts(readings_with_wm: DataFrame, ranges: SeqRanges, params: Params = DEFAULT) -> DataFrame:
+def timeout_counts(readings_with_wm: DataFrame, ranges: SeqRanges | KeySplits, params: Params = DEFAULT) -> DataFrame:
     """Inactivity counts ``sensor_id, count, fire_ms`` from readings carrying ``wm_before_ms``.
 
     A reading numbered ``c`` with time ``t`` emits ``(c, t + timeout)`` when it
@@ -137,7 +137,7 @@ def timeout_counts(readings_with_wm: DataFrame, ranges: SeqRanges, params: Param
 
 def timeout_step(
     readings_with_wm: DataFrame,
-    ranges: SeqRanges,
+    ranges: SeqRanges | KeySplits,
     pending: DataFrame | None,
     watermark_now: int | None,
     params: Params = DEFAULT,

@@ -16,9 +16,14 @@ single core.
    window over the summaries of each key gives what all earlier chunks carry
    into the chunk, and a join on ``(key, range)`` combines the two.
 
-The chunk size is bounded by the range width whatever the key skew, and the
-summary table has at most one row per chunk.  Optionally the same pass drops
-replayed copies of a row, so de-duplication costs no extra shuffle.
+The chunk size is bounded by the range width whatever the key skew.
+Optionally the same pass drops replayed copies of a row, so de-duplication
+costs no extra shuffle.
+
+A scan per key does better with :class:`KeySplits`: only keys with many rows
+are divided, between split points taken from a sample, so the summary has at
+most one row per range and not one per key and range.  It also takes an order
+of several columns, or of numbers that are no integers.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LAG = "lag"  # value of the previous row
 LEAD = "lead"  # value of the next row
@@ -110,10 +116,80 @@ class SeqRanges:
         width = min(-(-span // wanted), _LONG_MAX)
         return SeqRanges(lo, hi, width, -(-span // width) + 1, math.ceil(n * _OUTSIDE_SHARE))
 
+    def place(self, df: DataFrame, order: list[str]) -> DataFrame:
+        """``df`` with each row's range."""
+        return df.withColumn(_RANGE, self.column(order[0]))
+
+    @property
+    def carried_rows(self) -> int:
+        """A bound for the ranges of a scan without keys."""
+        return self.count + self.outside
+
     def column(self, order: str = "seq") -> Column:
         return F.expr(f"`{order}` div {self.width}L - if(`{order}` % {self.width}L < 0, 1L, 0L)")
 
 
+# Sampled rows per range: enough for ranges of nearly equal size.
+_SAMPLES = 16
+# A bound for the sampled rows that are collected, and for the table of split points that is broadcast.
+_MOST_RANGES = 20_000
+
+
+@dataclass(frozen=True)
+class KeySplits:
+    """Split points over keys and an order, which divide only the keys with many rows.
+
+    ``table`` has a row for each divided key: its columns, and ``_splits``, the
+    order values at which its second and later ranges begin.  ``longest`` is the
+    greatest number of them, 0 when no key is divided.
+    """
+
+    keys: tuple[str, ...]
+    table: DataFrame
+    longest: int
+
+    @staticmethod
+    def of(df: DataFrame, keys: list[str], order: list[str], rows_per_range: int = 2_000_000, min_ranges: int | None = None) -> "KeySplits":
+        """Chooses split points from a sample of ``df``, which may still hold copies and rows to be left out.
+
+        There are at least four ranges per core of the cluster, and
+        ``_MOST_RANGES`` at most; beyond that, ranges grow with the table.
+        """
+        n = df.count()
+        if min_ranges is None:
+            min_ranges = 4 * df.sparkSession.sparkContext.defaultParallelism
+        wanted = min(max(1, min_ranges, math.ceil(n / rows_per_range)), _MOST_RANGES)
+        rows = df.select(*keys, _value_of(order).alias("_at"))
+        if n > wanted * _SAMPLES:
+            one_in = n // (wanted * _SAMPLES)
+            rows = rows.where(F.pmod(F.xxhash64(*keys, "_at"), F.lit(one_in)) == 0)
+        found: dict[tuple, list] = {}
+        for *key, at in rows.orderBy(*keys, "_at").collect()[_SAMPLES::_SAMPLES]:
+            found.setdefault(tuple(key), []).append(at)
+        # A key with a single split point has fewer rows than two ranges and stays whole.
+        divided = [(*key, splits) for key, splits in found.items() if len(splits) > 1 and None not in key]
+        schema = T.StructType([rows.schema[k] for k in keys] + [T.StructField("_splits", T.ArrayType(rows.schema["_at"].dataType))])
+        return KeySplits(tuple(keys), df.sparkSession.createDataFrame(divided, schema), max((len(d[-1]) for d in divided), default=0))
+
+    def place(self, df: DataFrame, order: list[str], how: str = "left") -> DataFrame:
+        """``df`` with each row's range: the number of its key's split points up to it, and null for keys that stay whole.
+
+        An inner join leaves only the rows of divided keys.
+        """
+        if not self.longest:
+            return df.withColumn(_RANGE, F.lit(None).cast("int"))
+        at = _value_of(order)
+        steps = F.array(*[F.lit(1 << i) for i in reversed(range(self.longest.bit_length()))])
+        # A binary search: each step goes on if the split point there is not beyond the row.
+        found = F.aggregate(steps, F.lit(0), lambda i, step: F.when(F.get("_splits", i + step - 1) <= at, i + step).otherwise(i))
+        placed = df.join(F.broadcast(self.table), list(self.keys), how)
+        return placed.select(*df.columns, F.when(F.col("_splits").isNotNull(), found).alias(_RANGE))
+
+
+def _value_of(order: list[str]) -> Column:
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
 # The width of a range follows from these quantiles of the order column, so a
 # few extreme values cannot squeeze the bulk of the rows into one range.
 SPREAD_QUANTILES = [0.001, 0.999]
@@ -130,45 +206,54 @@ def _spread(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
     return int(lo), int(hi), row["n"]
 
 
-def _struct(order: str, value: Column) -> Column:
-    return F.struct(F.col(order).alias("o"), value.alias("v"))
+def _struct(order: list[str], value: Column) -> Column:
+    return F.struct(_value_of(order).alias("o"), value.alias("v"))
 
 
 def prefix_scan(
     df: DataFrame,
     keys: list[str],
-    order: str,
-    ranges: SeqRanges,
+    order: str | list[str],
+    ranges: SeqRanges | KeySplits,
     scans: list[Scan],
     dedup: bool = False,
     keep_range: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Adds the running values in ``scans``, per ``keys`` in ascending ``order``.
+    """Adds the running values in ``scans``, per ``keys`` in ascending ``order`` (one column or several).
 
     ``order`` must be unique within a key once copies are removed; set
     ``dedup`` when rows equal in ``order`` are replayed copies and only one
     should count.  With no ``keys`` the scan is global.  ``keep_range`` keeps
-    the internal range column for a following scan over the same keys.
+    the internal range column for a following scan over the same keys.  Where
+    ``df`` is costly to compute, ``source`` can name a table with the same rows,
+    perhaps with copies, from which what ranges hand on is read instead.
     """
+    order = [order] if isinstance(order, str) else order
+    by_key = isinstance(ranges, KeySplits)
     part = [*keys, _RANGE]
     # A frame that already carries the range column (the output of an earlier
     # scan with ``keep_range``) keeps its partitioning, so a second scan over
     # the same keys needs no new shuffle.
-    local = df if _RANGE in df.columns else df.withColumn(_RANGE, ranges.column(order))
+    local = df if _RANGE in df.columns else ranges.place(df, order)
     # Replayed copies cannot change a last value, a maximum or a neighbour,
     # so those summaries are aggregated before the shuffle (map-side partial
     # aggregation); only counts and sums need the de-duplicated rows.
     copy_sensitive = dedup and any(s.kind in (SUM, TOTAL) for s in scans)
-    summary_source = local
-    w = Window.partitionBy(*part).orderBy(order)
+    if by_key and _RANGE not in df.columns:
+        # A key that stays whole hands nothing on.
+        summary_source = ranges.place(df if source is None else source, order, "inner")
+    else:
+        summary_source = local if source is None else ranges.place(source, order)
+    w = Window.partitionBy(*part).orderBy(*order)
     if dedup:
         # Co-locate each chunk once.  Copies sort next to each other, so a
         # row whose predecessor has the same order value is a copy; the
         # filter and the running windows below share one partitioning and
         # one sort by (key, range, order).
         local = local.repartition(*[F.col(c) for c in part])
-        local = local.withColumn("_prev_order", F.lag(order).over(w))
-        local = local.where(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order))).drop("_prev_order")
+        local = local.withColumn("_prev_order", F.lag(_value_of(order)).over(w))
+        local = local.where(F.col("_prev_order").isNull() | (F.col("_prev_order") != _value_of(order))).drop("_prev_order")
 
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -197,6 +282,8 @@ def prefix_scan(
         elif s.kind in (SUM, TOTAL):
             if s.kind == SUM:
                 inner[tag] = F.sum(s.value).over(frame)
+            elif by_key:
+                inner[tag] = F.sum(s.value).over(Window.partitionBy(*part))
             summary_aggs.append(F.sum(s.value).alias(f"_s_{s.name}"))
         else:
             raise ValueError(f"unknown scan kind {s.kind!r}")
@@ -204,7 +291,8 @@ def prefix_scan(
 
     # One summary row per chunk, then what the earlier (or later) chunks of
     # the same key carry into it.
-    summary = (local if copy_sensitive else summary_source).groupBy(*part).agg(*summary_aggs)
+    chunks = local if copy_sensitive else summary_source
+    summary = (chunks.where(F.col(_RANGE).isNotNull()) if by_key else chunks).groupBy(*part).agg(*summary_aggs)
     cw = Window.partitionBy(*keys).orderBy(_RANGE)
     cbefore = cw.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols: list[Column] = [F.col(c) for c in part]
@@ -224,10 +312,13 @@ def prefix_scan(
         elif s.kind == TOTAL:
             carry_cols.append(F.sum(src).over(Window.partitionBy(*keys)).alias(out))
     carry = summary.select(*carry_cols)
-    if not keys and ranges.count + ranges.outside <= _BROADCAST_SUMMARY_ROWS:
-        # A global scan has one summary row per range.
-        carry = F.broadcast(carry)
-    joined = local.join(carry, on=part, how="left")
+    if by_key and not ranges.longest:
+        joined = local.withColumns({c: F.lit(False if c.endswith("_has") else None) for c in carry.columns if c not in part})
+    else:
+        if by_key or not keys and ranges.carried_rows <= _BROADCAST_SUMMARY_ROWS:
+            # One summary row per range, of all rows or of the divided keys.
+            carry = F.broadcast(carry)
+        joined = local.join(carry, on=part, how="left")
 
     results: dict[str, Column] = {}
     for s in scans:
@@ -246,7 +337,7 @@ def prefix_scan(
         elif s.kind == SUM:
             results[s.name] = F.coalesce(i, F.lit(0)) + F.coalesce(c, F.lit(0))
         elif s.kind == TOTAL:
-            results[s.name] = c
+            results[s.name] = F.coalesce(c, i) if by_key else c
     internal = ["_first", "_last"] + ([] if keep_range else [_RANGE])
     for s in scans:
         internal += [f"_in_{s.name}", f"_c_{s.name}", f"_c_{s.name}_has"]

@@ -9,7 +9,7 @@ from thermoscope.config import DEFAULT
 from thermoscope.functions.formats import alert_line
 from thermoscope.functions.time import window_start
 from thermoscope.operators import alerts
-from thermoscope.plans.common import CLEAN_READINGS_SQL, CLEAN_UPDATES_SQL, seq_ranges
+from thermoscope.plans.common import CLEAN_READINGS_SQL, CLEAN_UPDATES_SQL, key_splits, seq_ranges
 from thermoscope.sources import read_readings, read_threshold_updates, rule_table, valid_readings, valid_updates
 
 # The job's literal rule table: one rule, sensor_1 alerts on jumps above 1.5 degrees.
@@ -19,7 +19,7 @@ DEFAULT_RULES = [("sensor_1", 1.5)]
 def temperature_delta(spark: SparkSession, root: str) -> DataFrame:
     """Each reading's absolute change from the same sensor's previous reading (0.0 before the first)."""
     raw = read_readings(spark, root)
-    return alerts.temperature_delta(valid_readings(raw), seq_ranges(raw)).select("seq", "sensor_id", "temperature", "delta")
+    return alerts.temperature_delta(valid_readings(raw), key_splits(raw, "sensor_id")).select("seq", "sensor_id", "temperature", "delta")
 
 
 def current_thresholds(spark: SparkSession, root: str) -> DataFrame:

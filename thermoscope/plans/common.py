@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thermoscope.config import DEFAULT, Params
 from thermoscope.operators.event_time import assign_watermark, tag_late
-from thermoscope.operators.scan import SeqRanges
+from thermoscope.operators.scan import KeySplits, SeqRanges
 from thermoscope.sources import read_readings, valid_readings
 
 
@@ -15,6 +15,11 @@ def seq_ranges(raw: DataFrame) -> SeqRanges:
     return SeqRanges.of(raw.select("seq"))
 
 
+def key_splits(raw: DataFrame, key: str, *order: str) -> KeySplits:
+    """Split points of keys with many rows, sampled from the raw table; the order is arrival by default."""
+    return KeySplits.of(raw, [key], list(order) or ["seq"])
+
+
 def tagged_readings(spark: SparkSession, root: str, params: Params = DEFAULT, offset_ms: int = 0) -> DataFrame:
     """Clean readings with their watermark, window start and late flag.
 

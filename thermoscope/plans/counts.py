@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.operators import counts
-from thermoscope.plans.common import seq_ranges
+from thermoscope.plans.common import key_splits
 from thermoscope.sources import read_keyed_values
 
 
 def count_window_avg(spark: SparkSession, root: str) -> DataFrame:
     """Integer mean of each two successive values of a key, in arrival order, without expiry."""
     raw = read_keyed_values(spark, root)
-    return counts.count_window_avg(raw.where(F.col("value").isNotNull()), seq_ranges(raw))
+    return counts.count_window_avg(raw.where(F.col("value").isNotNull()), key_splits(raw, "key"))
 
 
 def count_window_avg_expiring(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`count_window_avg`, a waiting value expiring after one second of processing time."""
     raw = read_keyed_values(spark, root)
-    return counts.count_window_avg_expiring(raw.where(F.col("value").isNotNull()), seq_ranges(raw))
+    return counts.count_window_avg_expiring(raw.where(F.col("value").isNotNull()), key_splits(raw, "key"))
 
 
 _CLEAN_VALUES_SQL = "SELECT DISTINCT ON (seq) * FROM keyed_values WHERE value IS NOT NULL"

@@ -16,7 +16,7 @@ from thermoscope.config import DEFAULT, Params, run_dir
 from thermoscope.functions.formats import late_line, tuple_line, window_report_line
 from thermoscope.operators import counts, windows
 from thermoscope.operators.event_time import late_only, on_time
-from thermoscope.plans.common import CLEAN_READINGS_SQL, TAGGED_READINGS_SQL, seq_ranges, tagged_readings
+from thermoscope.plans.common import CLEAN_READINGS_SQL, TAGGED_READINGS_SQL, key_splits, seq_ranges, tagged_readings
 from thermoscope.sinks.buffered import chunk_records, write_flushed
 from thermoscope.sinks.text import write_lines
 from thermoscope.sources import read_keyed_values, read_readings, read_sink_records
@@ -41,7 +41,7 @@ def timeout_count_job(spark: SparkSession, root: str, out: str | None = None, pa
     """Per sensor, the running reading count each time the sensor has gone quiet for 600 ms of event time."""
     raw = read_readings(spark, root)
     tagged = tagged_readings(spark, root, params)
-    result = counts.timeout_counts(tagged, seq_ranges(raw), params)
+    result = counts.timeout_counts(tagged, key_splits(raw, "sensor_id"), params)
     return _publish(spark, result, "timeout_counts", tuple_line("sensor_id", "count"), out)
 
 
@@ -87,7 +87,7 @@ def window_min_reading_job(spark: SparkSession, root: str, out: str | None = Non
 def count_window_average_job(spark: SparkSession, root: str, out: str | None = None, params: Params = DEFAULT) -> DataFrame:
     """Integer mean of each two successive values of a key; a waiting value expires after one second."""
     raw = read_keyed_values(spark, root)
-    result = counts.count_window_avg_expiring(raw.where(F.col("value").isNotNull()), seq_ranges(raw), params)
+    result = counts.count_window_avg_expiring(raw.where(F.col("value").isNotNull()), key_splits(raw, "key"), params)
     return _publish(spark, result, "count_window_averages", tuple_line("key", "avg"), out)
 
 
