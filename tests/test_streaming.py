@@ -97,6 +97,54 @@ def test_inputs_that_advance_unevenly_and_a_resumed_job(spark, data_dir, scratch
         assert_same_as_sql(job.windows(), con, streams.WINDOW_AVERAGE_JOB_SQL)
 
 
+def test_output_folders_read_plainly_after_a_resumed_end(spark, data_dir, scratch):
+    """Each of two runs ends its input; whoever reads the folders sees every row once."""
+    from thermoscope.streaming.keyed_jobs import run_timeout_count_job
+
+    root = os.path.join(data_dir, "sf0.001")
+    folders = {}
+    for run in range(2):
+        for name in ("readings", "threshold_updates"):
+            table = pq.read_table(os.path.join(root, f"{name}.parquet"))
+            middle = sorted(pq.read_table(os.path.join(root, "readings.parquet")).column("seq").to_pylist())[9_000 // 4]
+            folders[name] = os.path.join(scratch, name)
+            _write(folders[name], f"{run}.parquet", _split(table, [-1, middle, 1 << 62])[run], 5_000_000 + run)
+        for _ in range(2):  # the second time there is nothing new
+            job = run_sensor_stream_job(spark, folders["readings"], folders["threshold_updates"], os.path.join(scratch, "job"), branches=("alerts", "windows"))
+            timeouts = run_timeout_count_job(spark, folders["readings"], os.path.join(scratch, "timeouts"))
+    plain = lambda folder, fmt="parquet": sorted_rows(spark.read.format(fmt).load(os.path.join(scratch, folder)).drop("batch").collect())
+    assert plain("job/alerts") == sorted_rows(job.alerts().collect()) and len(plain("job/alerts")) > 0
+    assert plain("job/alert_lines", "text") == sorted_rows(job.alerts().select("line").collect())
+    assert plain("job/windows") == sorted_rows(job.windows().collect())
+    assert_same_as_sql(job.alerts().select("seq", "sensor_id", "temperature", "diff"), duck(root), streams.TEMPERATURE_ALERT_ROWS_SQL)
+    assert_same_as_sql(job.windows(), duck(root), streams.WINDOW_AVERAGE_JOB_SQL)
+    assert plain("timeouts/timeouts") == sorted_rows(timeouts.timeouts().collect())
+    assert plain("timeouts/lines", "text") == sorted_rows(timeouts.lines().collect())
+
+
+def test_handover_from_history_to_stream(spark, data_dir, scratch):
+    """History ends at one place, and the stream delivers rows from before it again."""
+    from thermoscope.sources import read_readings, read_threshold_updates, valid_readings, valid_updates
+    from thermoscope.streaming.history import write_alert_history
+
+    root = os.path.join(data_dir, "sf0.001")
+    history = os.path.join(scratch, "history")
+    inputs = valid_readings(read_readings(spark, root)), valid_updates(read_threshold_updates(spark, root))
+    seqs = sorted(r.seq for r in inputs[0].select("seq").union(inputs[1].select("seq")).distinct().collect())
+    last, again = seqs[len(seqs) // 2], seqs[len(seqs) // 3]
+    write_alert_history(*inputs, history, last)
+    bounds = [again, seqs[3 * len(seqs) // 4], seqs[-1] + 1]
+    for name in ("readings", "threshold_updates"):
+        for i, part in enumerate(_split(pq.read_table(os.path.join(root, f"{name}.parquet")), bounds)):
+            _write(os.path.join(scratch, name), f"{i}.parquet", part, 6_000_000 + i)
+    job = run_sensor_stream_job(
+        spark, os.path.join(scratch, "readings"), os.path.join(scratch, "threshold_updates"), os.path.join(scratch, "job"),
+        branches=("alerts",), max_files_per_trigger=1, history=history,
+    )
+    later = f"SELECT * FROM ({streams.TEMPERATURE_ALERT_ROWS_SQL}) WHERE seq > {last}"
+    assert assert_same_as_sql(job.alerts().select("seq", "sensor_id", "temperature", "diff"), duck(root), later) > 0
+
+
 def test_a_timed_stop_leaves_windows_open(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     source, out = os.path.join(scratch, "src"), os.path.join(scratch, "job")

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.config import run_dir, table_path
-from thermoscope.plans.common import TAGGED_READINGS_SQL
+from thermoscope.plans.common import CLEAN_READINGS_SQL, CLEAN_UPDATES_SQL, TAGGED_READINGS_SQL
 from thermoscope.plans.alerts import DYNAMIC_ALERTS_SQL
+from thermoscope.sources import read_readings, read_threshold_updates, valid_readings, valid_updates
+from thermoscope.streaming.history import AlertHistory, write_alert_history
 from thermoscope.streaming.keyed_jobs import run_buffered_sink_job, run_count_window_job, run_timeout_count_job
 from thermoscope.streaming.sensor_job import run_sensor_stream_job
 
@@ -33,6 +35,13 @@ def temperature_alert_job(spark: SparkSession, root: str, out: str | None = None
     return _run(spark, root, "temperature_alerts", ("alerts",), out).alerts()
 
 
+def alert_state_bootstrap_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each sensor's last reading and rule in force after all stored history, written for the alert job to go on from."""
+    target = out or run_dir(spark, "alert_history")
+    write_alert_history(valid_readings(read_readings(spark, root)), valid_updates(read_threshold_updates(spark, root)), target)
+    return AlertHistory(spark, target).table
+
+
 def window_average_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Mean temperature per sensor and 10 s window over on-time readings; late readings go to LATE."""
     return _run(spark, root, "window_averages", ("windows",), out).windows()
@@ -76,6 +85,15 @@ SELECT DISTINCT ON (seq) seq, sensor_id, ts_ms, temperature, 'MACHINE' AS output
 FROM readings WHERE ts_ms IS NOT NULL AND temperature IS NOT NULL AND sensor_id = 'sensor_13'
 """
 
+ALERT_STATE_BOOTSTRAP_JOB_SQL = f"""
+SELECT * FROM (
+  SELECT sensor_id, last_seq, last_ts_ms, last_temperature, CASE WHEN threshold <> 0.0 THEN threshold END AS threshold
+  FROM (SELECT sensor_id, max(seq) AS last_seq, max_by(ts_ms, seq) AS last_ts_ms, max_by(temperature, seq) AS last_temperature
+        FROM ({CLEAN_READINGS_SQL}) GROUP BY sensor_id)
+  FULL JOIN (SELECT sensor_id, max_by(threshold, seq) AS threshold FROM ({CLEAN_UPDATES_SQL}) GROUP BY sensor_id) USING (sensor_id))
+WHERE last_seq IS NOT NULL OR threshold IS NOT NULL
+"""
+
 # The alert rows without their text line (the line repeats the numbers in the JVM's printed form).
 TEMPERATURE_ALERT_ROWS_SQL = f"""
 SELECT seq, sensor_id, temperature, diff FROM ({DYNAMIC_ALERTS_SQL})

@@ -24,7 +24,7 @@ from thermoscope.sinks.merge import latest_rules, live_rules, merge_rules
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
 from thermoscope.streaming.micro_batch import MicroBatchJob, measure_batch, stream_table
-from thermoscope.streaming.state import committed_versions, read_output, write_batch_output, write_end_output
+from thermoscope.streaming.state import committed_versions, read_output, write_batch_output
 
 COUNT_AVG_SCHEMA = "key bigint, seq bigint, avg bigint"
 TIMEOUT_SCHEMA = "sensor_id string, count bigint, fire_ms bigint"
@@ -89,7 +89,7 @@ class TimeoutCountStreamJob(MicroBatchJob):
         self.pending.write(still, batch_id)
         self.event_clock.save(batch_id, seen)
 
-    def _emit(self, fired: DataFrame, part: int | str) -> None:
+    def _emit(self, fired: DataFrame, part: int) -> None:
         write_batch_output(fired, f"{self.out}/timeouts", part)
         written = self.spark.read.schema(TIMEOUT_SCHEMA).parquet(f"{self.out}/timeouts/batch={part}")
         write_batch_output(written.select(tuple_line("sensor_id", "count")), f"{self.out}/lines", part, fmt="text")
@@ -98,9 +98,7 @@ class TimeoutCountStreamJob(MicroBatchJob):
         """End of input fires every timer still waiting."""
         pending = self.pending.latest()
         if pending is not None:
-            fired = timeout_flush(pending, self.params)
-            write_end_output(fired, f"{self.out}/timeouts")
-            write_end_output(fired.select(tuple_line("sensor_id", "count")), f"{self.out}/lines", "text")
+            self._emit(timeout_flush(pending, self.params), self.pending.next_batch())
 
     def timeouts(self) -> DataFrame:
         return read_output(self.spark, f"{self.out}/timeouts", TIMEOUT_SCHEMA)

@@ -45,8 +45,9 @@ from thermoscope.operators.routing import MAIN, route, side_output
 from thermoscope.operators.scan import SeqRanges
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
+from thermoscope.streaming.history import AlertHistory
 from thermoscope.streaming.micro_batch import MicroBatchJob, measure_batch, stream_table
-from thermoscope.streaming.state import read_output, write_batch_output, write_end_output
+from thermoscope.streaming.state import read_output, write_batch_output
 
 BRANCHES = ("alerts", "windows", "machine")
 
@@ -87,11 +88,16 @@ class SensorStreamJob(MicroBatchJob):
         branches=BRANCHES,
         params: Params = DEFAULT,
         rules: DataFrame | None = None,
+        history: str | None = None,
     ):
         super().__init__(spark, out)
         # A fixed rule table ``(sensor_id, threshold)`` is the rule state
         # before the first reading: in force from the start of the stream.
         self.rules = rules
+        # The state that stored history leaves, and the last ``seq`` in it.
+        if history is not None and tuple(branches) != ("alerts",):
+            raise ValueError("only the alerts branch can go on from stored history")
+        self.history = None if history is None else AlertHistory(spark, history)
         unknown = set(branches) - set(BRANCHES)
         if unknown:
             raise ValueError(f"unknown branches {sorted(unknown)}")
@@ -129,6 +135,9 @@ class SensorStreamJob(MicroBatchJob):
             updates = None
             if landing_updates is not None:
                 updates = landing_updates.result().where(F.col("threshold").isNotNull())
+        if self.history is not None:
+            # A source that restarts may deliver rows again that history holds.
+            readings, updates = (rows.where(F.col("seq") > self.history.last_seq) for rows in (readings, updates))
         ranges, batch_max = measure_batch(readings, updates)
         work = []
         if "alerts" in self.branches:
@@ -163,6 +172,8 @@ class SensorStreamJob(MicroBatchJob):
         if self.rules is None:
             readings, updates = self._due(readings, updates, batch_id)
         carry = self.alert_state.read_before(batch_id)
+        if carry is None and self.history is not None:
+            carry = self.history.alert_state()
         if carry is None and self.rules is not None:
             carry = self.rules.select(
                 "sensor_id",
@@ -172,15 +183,19 @@ class SensorStreamJob(MicroBatchJob):
                 F.col("threshold").cast("double").alias("threshold"),
             )
         alerts = dynamic_threshold_alerts(readings, updates, ranges, dedup=False, carry=carry)
-        lines = alerts.select("seq", "sensor_id", "temperature", "diff", alert_line().alias("line"))
-        write_batch_output(lines, f"{self.out}/alerts", batch_id)
-        written = self.spark.read.schema(ALERTS_SCHEMA).parquet(f"{self.out}/alerts/batch={batch_id}")
         with ThreadPoolExecutor(max_workers=2) as pool:
-            text = pool.submit(write_batch_output, written.select("line"), f"{self.out}/alert_lines", batch_id, "text")
+            published = pool.submit(self._publish_alerts, alerts, batch_id)
             state = pool.submit(self.alert_state.write, next_alert_state(readings, updates, carry), batch_id)
-            text.result()
+            published.result()
             state.result()
 
+    def _publish_alerts(self, alerts: DataFrame, batch_id: int) -> None:
+        """Writes alerts as a table, and their lines as text from what was written."""
+        lines = alerts.select("seq", "sensor_id", "temperature", "diff", alert_line().alias("line"))
+        write_batch_output(lines, f"{self.out}/alerts", batch_id)
+        written = self.spark.read.schema(ALERTS_SCHEMA).parquet(f"{self.out}/alerts/batch={batch_id}")
+        write_batch_output(written.select("line"), f"{self.out}/alert_lines", batch_id, "text")
+
     def _windows(self, readings: DataFrame, ranges: SeqRanges, batch_max: int | None, batch_id: int) -> None:
         p = self.params
         prior = self.event_clock.before(batch_id)
@@ -226,14 +241,12 @@ class SensorStreamJob(MicroBatchJob):
         """End of input: held readings are judged, and every open window closes and is emitted."""
         opened = self.open_windows.latest() if "windows" in self.branches else None
         if opened is not None:
-            write_end_output(self._averages(opened), f"{self.out}/windows")
+            write_batch_output(self._averages(opened), f"{self.out}/windows", self.open_windows.next_batch())
         held = self.held.latest() if "alerts" in self.branches else None
         if held is not None:
             readings, updates = self._told_apart(held)
             alerts = dynamic_threshold_alerts(readings, updates, SeqRanges.of(held), dedup=False, carry=self.alert_state.latest())
-            lines = alerts.select("seq", "sensor_id", "temperature", "diff", alert_line().alias("line"))
-            write_end_output(lines, f"{self.out}/alerts")
-            write_end_output(lines.select("line"), f"{self.out}/alert_lines", "text")
+            self._publish_alerts(alerts, self.held.next_batch())
 
     def alerts(self) -> DataFrame:
         return read_output(self.spark, f"{self.out}/alerts", ALERTS_SCHEMA)
@@ -263,6 +276,7 @@ def run_sensor_stream_job(
     timeout_s: float | None = None,
     end_of_input: bool = True,
     rules: DataFrame | None = None,
+    history: str | None = None,
 ) -> SensorStreamJob:
     """Runs the sensor job with its checkpoint in ``out/checkpoint``.
 
@@ -271,9 +285,11 @@ def run_sensor_stream_job(
     ``timeout_s``.  Re-running with the same ``out`` resumes from the
     checkpoint and the saved state.  ``end_of_input`` closes the remaining
     windows once the query has stopped.  With ``updates_path=None`` the alert
-    branch judges readings against the fixed rule table ``rules``.
+    branch judges readings against the fixed rule table ``rules``.  ``history`` is
+    a folder that :func:`~thermoscope.streaming.history.write_alert_history` wrote:
+    the alerts branch then goes on from there.
     """
-    job = SensorStreamJob(spark, out, branches, params, rules)
+    job = SensorStreamJob(spark, out, branches, params, rules, history)
     with_updates = "alerts" in branches and updates_path is not None
     events = event_stream(spark, readings_path, updates_path if with_updates else None, max_files_per_trigger)
     job.run(events, trigger_interval, timeout_s, end_of_input)

@@ -4,7 +4,8 @@ Structured Streaming re-runs a micro-batch with the same id after a failure.
 Everything a batch writes therefore goes to a folder named after its id and
 is overwritten on a re-run: outputs under ``<table>/batch=<id>``, state
 under ``<state>/v=<id>``.  A batch reads the newest state version older than
-itself, so a re-run sees exactly the state its first attempt saw.
+itself, so a re-run sees exactly the state its first attempt saw.  All parts
+of an output are valid together, so any reader can take the whole folder.
 """
 
 from __future__ import annotations
@@ -75,28 +76,25 @@ class VersionedState:
             return None
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
 
+    def next_batch(self) -> int:
+        """The id that the next micro-batch will have.
+
+        What the end of input adds to an output is written under this id.  If
+        the job is resumed with more input, that batch replaces it, as a re-run
+        batch does: windows and timers that were still open then go on.  So
+        whoever reads the folder sees each row once.
+        """
+        return committed_versions(self.spark, self.root, "v")[-1] + 1
+
 
 def write_batch_output(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
     """Writes one micro-batch's rows of an output table, replacing an earlier attempt of the same batch."""
     df.write.mode("overwrite").format(fmt).save(f"{table}/batch={batch_id}")
 
 
-def write_end_output(df: DataFrame, table: str, fmt: str = "parquet") -> None:
-    """Writes the rows that the end of input adds to an output table.
-
-    They belong to the newest batch and count until a later one is written,
-    so a job that is resumed with more input does not emit them twice.
-    """
-    newest = committed_versions(df.sparkSession, table, "batch")[-1]
-    df.write.mode("overwrite").format(fmt).save(f"{table}/batch={newest}_end")
-
-
 def read_output(spark: SparkSession, table: str, schema: str, fmt: str = "parquet") -> DataFrame:
-    """All committed micro-batch parts of an output table, and what the end of input added after the newest."""
+    """All committed parts of an output table."""
     parts = committed_versions(spark, table, "batch")
     if not parts:
         return spark.createDataFrame([], schema)
-    paths = [f"{table}/batch={b}" for b in parts]
-    if exists(spark, f"{paths[-1]}_end/_SUCCESS"):
-        paths.append(f"{paths[-1]}_end")
-    return spark.read.schema(schema).format(fmt).load(paths)
+    return spark.read.schema(schema).format(fmt).load([f"{table}/batch={b}" for b in parts])

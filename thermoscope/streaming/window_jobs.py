@@ -28,7 +28,7 @@ from thermoscope.operators.event_time import assign_watermark, late_only, on_tim
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
 from thermoscope.streaming.micro_batch import MicroBatchJob, measure_batch, stream_table
-from thermoscope.streaming.state import read_output, write_batch_output, write_end_output
+from thermoscope.streaming.state import read_output, write_batch_output
 
 KINDS = ("count", "min", "pairwise", "join")
 
@@ -160,7 +160,7 @@ class WindowStreamJob(MicroBatchJob):
         """End of input: every open window closes and is emitted."""
         opened = self.open.latest()
         if opened is not None:
-            write_end_output(self._finalize(opened), f"{self.out}/windows")
+            write_batch_output(self._finalize(opened), f"{self.out}/windows", self.open.next_batch())
 
     def results(self) -> DataFrame:
         done = read_output(self.spark, f"{self.out}/windows", _RESULT[self.kind])
