@@ -11,7 +11,7 @@ import duckdb
 
 from thermoscope.sources import schemas
 
-PROJECT_TABLES = ["readings", "threshold_updates", "keyed_values", "sink_records", "people", "entries", "word_lists"]
+PROJECT_TABLES = ["readings", "threshold_updates", "keyed_values", "sink_records", "people", "entries", "word_lists", "clock_marks"]
 
 
 def readings_df(spark, rows):

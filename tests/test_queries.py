@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from thermoscope.plans import alerts, counts, ingest, jobs, lateness, quality, streams, tables, windows
+from thermoscope.plans import alerts, counts, ingest, jobs, lateness, quality, reviews, streams, tables, upkeep, windows
 
 from helpers import assert_same_as_sql, duck
 
@@ -46,8 +46,17 @@ CASES = [
     (jobs.buffered_sink_job, jobs.BUFFERED_SINK_JOB_SQL),
     (streams.window_average_job, streams.WINDOW_AVERAGE_JOB_SQL),
     (streams.machine_side_output_job, streams.MACHINE_SIDE_OUTPUT_JOB_SQL),
+    (streams.alert_state_bootstrap_job, streams.ALERT_STATE_BOOTSTRAP_JOB_SQL),
     (quality.sensor_data_quality, quality.SENSOR_DATA_QUALITY_SQL),
     (quality.sensor_silences, quality.SENSOR_SILENCES_SQL),
+    (reviews.rule_backtest, reviews.RULE_BACKTEST_SQL),
+    (reviews.alert_disorder_audit, reviews.ALERT_DISORDER_AUDIT_SQL),
+    (reviews.watermark_delay_profile, reviews.WATERMARK_DELAY_PROFILE_SQL),
+    (reviews.alert_rule_lag, reviews.ALERT_RULE_LAG_SQL),
+    (reviews.rule_coverage, reviews.RULE_COVERAGE_SQL),
+    (reviews.delivery_delay_report, reviews.DELIVERY_DELAY_REPORT_SQL),
+    (upkeep.rule_proposal_job, upkeep.RULE_PROPOSAL_JOB_SQL),
+    (upkeep.sensor_id_repair_job, upkeep.SENSOR_ID_REPAIR_JOB_SQL),
     (counts.count_window_avg_expiring, counts.COUNT_WINDOW_AVG_EXPIRING_SQL),
     (streams.count_window_average_stream_job, counts.COUNT_WINDOW_AVG_EXPIRING_SQL),
     (streams.timeout_count_stream_job, jobs.TIMEOUT_COUNT_JOB_SQL),
@@ -70,6 +79,16 @@ def test_alert_job_rows_and_lines(spark, data_dir):
         assert r.line == f"({r.sensor_id},{java_repr(r.temperature)},{java_repr(r.diff)})"
 
 
+def test_repaired_tables(spark, data_dir, scratch):
+    """Readings and rules meet under one id, and repairing again changes nothing."""
+    out = os.path.join(scratch, "repaired")
+    repairs = upkeep.sensor_id_repair_job(spark, os.path.join(data_dir, "odd"), out)
+    assert repairs.where("sensor_id <> repaired_id").count() > 0
+    again = upkeep.sensor_id_repair_job(spark, out)
+    assert again.where("sensor_id <> repaired_id").isEmpty()
+    assert again.agg({"readings": "sum"}).first() == repairs.agg({"readings": "sum"}).first()
+
+
 def test_text_sink_lines(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     lines = {r.seq: r.line for r in ingest.text_sink(spark, root).collect()}

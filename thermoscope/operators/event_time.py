@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT, Params
 from thermoscope.functions.time import window_start
-from thermoscope.operators.scan import MAX, Scan, SeqRanges, prefix_scan
+from thermoscope.operators.scan import MAX, SUM, TOTAL, Scan, SeqRanges, prefix_scan
 
 
 def assign_watermark(
@@ -61,3 +61,24 @@ def on_time(df: DataFrame) -> DataFrame:
 def late_only(df: DataFrame) -> DataFrame:
     """Readings diverted to the late output."""
     return df.where(F.col("late"))
+
+
+# Whole-second delays are summed in ranges of a day; the number of days is unknown, so no broadcast is asked for.
+_DELAY_DAYS = SeqRanges(0, 0, 86_400, 1 << 40)
+
+
+def delay_profile(readings: DataFrame, ranges: SeqRanges, params: Params = DEFAULT) -> DataFrame:
+    """``delay_s, readings, late``: how many readings need exactly a watermark delay, and how many need more.
+
+    A reading needs the smallest whole number of seconds under which its window
+    is still open when it arrives.  One pass over the readings serves all
+    delays: each reading's own need is counted, and the counts are summed.
+    """
+    seen = Scan("_seen", MAX, F.col("ts_ms"))
+    arrived = prefix_scan(readings.select("seq", "ts_ms"), [], "seq", ranges, [seen], dedup=True)
+    behind = F.col("_seen") - window_start("ts_ms", params.window_ms) - F.lit(params.window_ms)
+    needed = F.when(behind >= 0, F.call_function("div", behind, F.lit(1000)) + 1).otherwise(F.lit(0).cast("bigint"))
+    counts = arrived.groupBy(needed.alias("delay_s")).agg(F.count("*").alias("readings"))
+    sums = [Scan("_upto", SUM, F.col("readings"), inclusive=True), Scan("_total", TOTAL, F.col("readings"))]
+    summed = prefix_scan(counts, [], "delay_s", _DELAY_DAYS, sums)
+    return summed.select("delay_s", "readings", (F.col("_total") - F.col("_upto")).alias("late"))

@@ -3,6 +3,7 @@
 from thermoscope.sources.tables import (
     clean_readings,
     drop_copies,
+    read_clock_marks,
     read_entries,
     read_keyed_values,
     read_people,
@@ -18,6 +19,7 @@ from thermoscope.sources.tables import (
 __all__ = [
     "clean_readings",
     "drop_copies",
+    "read_clock_marks",
     "read_entries",
     "read_keyed_values",
     "read_people",

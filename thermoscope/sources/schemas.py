@@ -41,6 +41,13 @@ SINK_RECORDS = T.StructType(
     ]
 )
 
+CLOCK_MARKS = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("clock_ms", T.LongType()),
+    ]
+)
+
 PEOPLE = T.StructType(
     [
         T.StructField("person_id", T.LongType()),

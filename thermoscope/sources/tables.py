@@ -40,6 +40,11 @@ def read_sink_records(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "sink_records", schemas.SINK_RECORDS)
 
 
+def read_clock_marks(spark: SparkSession, root: str) -> DataFrame:
+    """The receiver's clock at places of the arrival order ``(seq, clock_ms)``."""
+    return _read(spark, root, "clock_marks", schemas.CLOCK_MARKS)
+
+
 def read_people(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "people", schemas.PEOPLE)
 
