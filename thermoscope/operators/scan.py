@@ -152,12 +152,13 @@ class KeySplits:
     def of(df: DataFrame, keys: list[str], order: list[str], rows_per_range: int = 2_000_000, min_ranges: int | None = None) -> "KeySplits":
         """Chooses split points from a sample of ``df``, which may still hold copies and rows to be left out.
 
-        There are at least four ranges per core of the cluster, and
-        ``_MOST_RANGES`` at most; beyond that, ranges grow with the table.
+        There are at least four ranges per core of the cluster and one per shuffle
+        partition, and ``_MOST_RANGES`` at most; beyond that, ranges grow with the table.
         """
         n = df.count()
         if min_ranges is None:
-            min_ranges = 4 * df.sparkSession.sparkContext.defaultParallelism
+            spark = df.sparkSession
+            min_ranges = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         wanted = min(max(1, min_ranges, math.ceil(n / rows_per_range)), _MOST_RANGES)
         rows = df.select(*keys, _value_of(order).alias("_at"))
         if n > wanted * _SAMPLES:
