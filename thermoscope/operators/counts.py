@@ -25,21 +25,13 @@ from thermoscope.functions.arithmetic import truncating_div, wrapping_add
 from thermoscope.operators.scan import LAG, LAST, LEAD, SUM, KeySplits, Scan, SeqRanges, prefix_scan
 
 
-def _pairs(values: DataFrame, ranges: SeqRanges | KeySplits, ttl_ms: int | None, dedup: bool, waiting: DataFrame | None) -> DataFrame:
-    """Every row with ``_pos`` (its position in the key's current run), ``_prev_value`` and ``_has_next``.
-
-    ``waiting`` holds values left waiting by earlier input (``seq, key,
-    value, clock_ms``); they enter ahead of the new rows and are flagged
-    ``_seed``.
-    """
-    rows = values.select("seq", "key", "value", "clock_ms", F.lit(False).alias("_seed"))
-    if waiting is not None:
-        rows = rows.unionByName(waiting.select("seq", "key", "value", "clock_ms", F.lit(True).alias("_seed")))
+def _pairs(values: DataFrame, ranges: SeqRanges | KeySplits, ttl_ms: int | None, dedup: bool) -> DataFrame:
+    """Every row with ``_pos`` (its position in the key's current run) and ``_prev_value``."""
+    rows = values.select("seq", "key", "value", "clock_ms")
     first = [
         Scan("_n", SUM, F.lit(1), inclusive=True),
         Scan("_prev_value", LAG, F.col("value")),
         Scan("_prev_clock", LAG, F.col("clock_ms")),
-        Scan("_has_next", LEAD, F.lit(True), default=False),
     ]
     numbered = prefix_scan(rows, ["key"], "seq", ranges, first, dedup=dedup, keep_range=ttl_ms is not None)
     if ttl_ms is None:
@@ -55,7 +47,7 @@ def _pairs(values: DataFrame, ranges: SeqRanges | KeySplits, ttl_ms: int | None,
 
 
 def _averages(rows: DataFrame) -> DataFrame:
-    done = rows.where((F.col("_pos") % 2 == 0) & ~F.col("_seed"))
+    done = rows.where(F.col("_pos") % 2 == 0)
     avg = truncating_div(wrapping_add(F.col("_prev_value"), F.col("value")), 2)
     return done.select("key", "seq", avg.alias("avg"))
 
@@ -68,7 +60,7 @@ def count_window_avg(values: DataFrame, ranges: SeqRanges | KeySplits, size: int
     """
     if size != 2:
         raise ValueError("count windows are pairs")
-    return _averages(_pairs(values, ranges, None, dedup, None))
+    return _averages(_pairs(values, ranges, None, dedup))
 
 
 def count_window_avg_expiring(values: DataFrame, ranges: SeqRanges | KeySplits, params: Params = DEFAULT, dedup: bool = True) -> DataFrame:
@@ -78,20 +70,7 @@ def count_window_avg_expiring(values: DataFrame, ranges: SeqRanges | KeySplits,
     key's previous row on ``clock_ms`` is ``>= ttl``; within a run, rows at
     even positions complete a pair.
     """
-    return _averages(_pairs(values, ranges, params.ttl_ms, dedup, None))
-
-
-def count_window_step(
-    values: DataFrame, ranges: SeqRanges | KeySplits, waiting: DataFrame | None, ttl_ms: int | None = DEFAULT.ttl_ms
-) -> tuple[DataFrame, DataFrame]:
-    """One increment of the count window: ``(averages, still waiting)``.
-
-    ``waiting`` is what the previous increment returned; the second result
-    is the key's last value when it has no partner yet.
-    """
-    rows = _pairs(values, ranges, ttl_ms, False, waiting)
-    still = rows.where((F.col("_pos") % 2 == 1) & ~F.col("_has_next")).select("seq", "key", "value", "clock_ms")
-    return _averages(rows), still
+    return _averages(_pairs(values, ranges, params.ttl_ms, dedup))
 
 
 TIMEOUT_PENDING_SCHEMA = "seq bigint, sensor_id string, ts_ms bigint, wm_before_ms bigint, count bigint, fired boolean"

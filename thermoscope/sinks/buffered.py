@@ -39,56 +39,3 @@ def chunk_records(records: DataFrame, ranges: SeqRanges, threshold: int = 0, ded
 def write_flushed(chunks: DataFrame, path: str, mode: str = "append") -> None:
     """Writes the flushed chunks to Parquet under ``path``, one folder per shard."""
     chunks.where("flushed").write.mode(mode).partitionBy("shard").parquet(path)
-
-
-# State of the streaming sink between micro-batches: per shard, how many
-# records it has numbered, and the records of its unfinished chunk.
-SINK_COUNTS_SCHEMA = "shard int, next_index bigint"
-SINK_PENDING_SCHEMA = "shard int, seq bigint, key string, value int, idx bigint"
-
-_SEED_SEQ = -(1 << 63)
-
-
-def buffered_step(
-    records: DataFrame,
-    ranges: SeqRanges,
-    threshold: int,
-    counts: DataFrame | None,
-    pending: DataFrame | None,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One increment of the sink: ``(flushed rows, new counts, new pending)``.
-
-    New records are numbered after the shard's earlier ones; every chunk
-    that becomes complete is flushed, earlier pending rows included.
-    """
-    n = effective_threshold(threshold)
-    rows = records.select("shard", "seq", "key", "value", F.lit(1).cast("long").alias("_inc"), F.lit(False).alias("_seed"))
-    if counts is not None:
-        rows = rows.unionByName(
-            counts.select(
-                "shard",
-                F.lit(_SEED_SEQ).alias("seq"),
-                F.lit(None).cast("string").alias("key"),
-                F.lit(None).cast("int").alias("value"),
-                F.col("next_index").alias("_inc"),
-                F.lit(True).alias("_seed"),
-            )
-        )
-    scans = [Scan("idx", SUM, F.col("_inc")), Scan("_total", TOTAL, F.col("_inc"))]
-    numbered = prefix_scan(rows, ["shard"], "seq", ranges, scans).where(~F.col("_seed"))
-    numbered = numbered.select("shard", "seq", "key", "value", F.col("idx").cast("long").alias("idx"), "_total")
-
-    totals = numbered.groupBy("shard").agg(F.max("_total").alias("_total"))
-    new_counts = totals.select("shard", F.col("_total").cast("long").alias("next_index"))
-    if counts is not None:
-        new_counts = counts.join(new_counts, on="shard", how="left_anti").unionByName(new_counts)
-
-    waiting = numbered.drop("_total")
-    if pending is not None:
-        waiting = waiting.unionByName(pending.select("shard", "seq", "key", "value", "idx"))
-    # A shard with no new records keeps its pending rows: no total, no flush.
-    staged = waiting.join(totals, on="shard", how="left").withColumn("chunk", F.expr(f"idx div {n}"))
-    complete = F.coalesce(F.col("chunk") < F.expr(f"_total div {n}"), F.lit(False))
-    flushed = staged.where(complete).select("shard", "seq", "key", "value", "chunk", F.lit(True).alias("flushed"))
-    still = staged.where(~complete).select("shard", "seq", "key", "value", "idx")
-    return flushed, new_counts, still

@@ -1,12 +1,11 @@
 """Stateful streaming jobs keyed by key, sensor or shard: count windows, inactivity counts, the buffered sink.
 
-Each is a :class:`~thermoscope.streaming.micro_batch.MicroBatchJob`: a
-micro-batch lands its rows, runs one increment of the batch operator seeded
-with the state the previous batch left (a waiting value per key, a pending
-timer per sensor, the unfinished chunk per shard), writes its output under
-its batch id and saves the new state.  A restart resumes from the
-checkpoint and the newest committed state, so no row is lost or counted
-twice.
+Count windows and the buffered sink keep a little state per key, in order of
+arrival, and leave it to Spark (:mod:`thermoscope.streaming.keyed_state`).
+Inactivity counts need the watermark in force at each reading, which Spark does
+not give; they run increments of the batch operator, as the rule table does, and
+save their state per micro-batch.  Outputs are written under the id of their
+micro-batch, so a restart loses no row and counts none twice.
 """
 
 from __future__ import annotations
@@ -16,46 +15,43 @@ from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT, Params
 from thermoscope.functions.formats import tuple_line
-from thermoscope.operators.counts import TIMEOUT_PENDING_SCHEMA, count_window_step, timeout_flush, timeout_step
+from thermoscope.operators.counts import TIMEOUT_PENDING_SCHEMA, timeout_flush, timeout_step
 from thermoscope.operators.event_time import assign_watermark
-from thermoscope.operators.scan import SeqRanges
-from thermoscope.sinks.buffered import SINK_COUNTS_SCHEMA, SINK_PENDING_SCHEMA, buffered_step
+from thermoscope.sinks.buffered import effective_threshold
 from thermoscope.sinks.merge import latest_rules, live_rules, merge_rules
 from thermoscope.sources import schemas
 from thermoscope.sources.tables import reading_is_valid
+from thermoscope.streaming.keyed_state import ChunkedRecords, PairAverages, keyed_state_store, saved_list
 from thermoscope.streaming.micro_batch import MicroBatchJob, measure_batch, stream_table
-from thermoscope.streaming.state import committed_versions, read_output, write_batch_output
+from thermoscope.streaming.state import read_output, write_batch_output
 
 COUNT_AVG_SCHEMA = "key bigint, seq bigint, avg bigint"
 TIMEOUT_SCHEMA = "sensor_id string, count bigint, fire_ms bigint"
-SINK_SCHEMA = "shard int, seq bigint, key string, value int, chunk bigint, flushed boolean"
-_WAITING_SCHEMA = "seq bigint, key bigint, value bigint, clock_ms bigint"
 # Flushed chunks are stored per batch and shard folder; both come back as columns.
-_FLUSHED_FILES_SCHEMA = "seq bigint, key string, value int, chunk bigint, flushed boolean, batch int, shard int"
+_FLUSHED_FILES_SCHEMA = "seq bigint, key string, value int, chunk bigint, batch int, shard int"
 
 
 class CountWindowStreamJob(MicroBatchJob):
     """Integer mean of each two successive values of a key; a waiting value expires after ``ttl_ms``.
 
-    The waiting value of each key is the job's state; ``(key, avg)`` lines
+    The waiting value of each key is Spark's keyed state; ``(key, avg)`` lines
     are written per micro-batch.  ``ttl_ms=None`` never expires.
     """
 
     def __init__(self, spark: SparkSession, out: str, ttl_ms: int | None = DEFAULT.ttl_ms):
         super().__init__(spark, out)
         self.ttl_ms = ttl_ms
-        self.waiting = self.state("waiting", _WAITING_SCHEMA)
+
+    def run(self, stream: DataFrame, *args, **options) -> "CountWindowStreamJob":
+        values = stream.where(F.col("value").isNotNull()).groupBy("key")
+        averages = values.transformWithStateInPandas(PairAverages(self.ttl_ms), PairAverages.OUTPUT, "Append", "None")
+        with keyed_state_store(self.spark):
+            return super().run(averages, *args, **options)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        values = self.land(batch.select("seq", "key", "value", "clock_ms"), "keyed_values", schemas.KEYED_VALUES, batch_id)
-        values = values.where(F.col("value").isNotNull())
-        waiting = self.waiting.read_before(batch_id)
-        seqs = values.select("seq") if waiting is None else values.select("seq").unionByName(waiting.select("seq"))
-        averages, still = count_window_step(values, SeqRanges.of(seqs), waiting, self.ttl_ms)
-        write_batch_output(averages, f"{self.out}/averages", batch_id)
+        write_batch_output(batch, f"{self.out}/averages", batch_id)
         written = self.spark.read.schema(COUNT_AVG_SCHEMA).parquet(f"{self.out}/averages/batch={batch_id}")
         write_batch_output(written.select(tuple_line("key", "avg")), f"{self.out}/lines", batch_id, fmt="text")
-        self.waiting.write(still, batch_id)
 
     def averages(self) -> DataFrame:
         return read_output(self.spark, f"{self.out}/averages", COUNT_AVG_SCHEMA)
@@ -109,7 +105,7 @@ class TimeoutCountStreamJob(MicroBatchJob):
 
 
 class BufferedSinkStreamJob(MicroBatchJob):
-    """Per shard, records leave in chunks of ``threshold``; the unfinished chunk is saved state.
+    """Per shard, records leave in chunks of ``threshold``; the unfinished chunk is Spark's keyed state.
 
     Flushed chunks are written to ``out/flushed`` (one folder per batch,
     partitioned by shard).  The pending rows are never flushed at end of
@@ -120,37 +116,22 @@ class BufferedSinkStreamJob(MicroBatchJob):
     def __init__(self, spark: SparkSession, out: str, threshold: int = 0):
         super().__init__(spark, out)
         self.threshold = threshold
-        self.counts = self.state("counts", SINK_COUNTS_SCHEMA)
-        self.pending = self.state("pending", SINK_PENDING_SCHEMA)
+
+    def run(self, stream: DataFrame, *args, **options) -> "BufferedSinkStreamJob":
+        chunker = ChunkedRecords(effective_threshold(self.threshold))
+        chunks = stream.groupBy("shard").transformWithStateInPandas(chunker, ChunkedRecords.OUTPUT, "Append", "None")
+        with keyed_state_store(self.spark):
+            return super().run(chunks, *args, **options)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = self.land(batch.select("seq", "shard", "key", "value"), "records", schemas.SINK_RECORDS, batch_id)
-        counts = self.counts.read_before(batch_id)
-        pending = self.pending.read_before(batch_id)
-        flushed, new_counts, still = buffered_step(records, SeqRanges.of(records.select("seq")), self.threshold, counts, pending)
-        flushed.write.mode("overwrite").partitionBy("shard").parquet(f"{self.out}/flushed/batch={batch_id}")
-        self.counts.write(new_counts, batch_id)
-        self.pending.write(still, batch_id)
+        batch.write.mode("overwrite").partitionBy("shard").parquet(f"{self.out}/flushed/batch={batch_id}")
 
     def records(self) -> DataFrame:
         """Every record with its chunk: the flushed ones, then the pending ones (``flushed = false``)."""
-        table = f"{self.out}/flushed"
-        parts = committed_versions(self.spark, table, "batch")
-        flushed = self.spark.createDataFrame([], SINK_SCHEMA)
-        if parts:
-            written = self.spark.read.option("basePath", table).schema(_FLUSHED_FILES_SCHEMA)
-            written = written.parquet(*[f"{table}/batch={b}" for b in parts])
-            flushed = written.select(
-                F.col("shard").cast("int").alias("shard"), "seq", "key", "value", "chunk", "flushed"
-            )
-        pending = self.pending.latest()
-        if pending is None:
-            return flushed
-        n = max(1, int(self.threshold))
-        waiting = pending.select(
-            "shard", "seq", "key", "value", F.expr(f"idx div {n}").alias("chunk"), F.lit(False).alias("flushed")
-        )
-        return flushed.unionByName(waiting)
+        columns = ["shard", "seq", "key", "value", "chunk"]
+        flushed = self.spark.read.schema(_FLUSHED_FILES_SCHEMA).parquet(f"{self.out}/flushed").select(*columns)
+        pending = saved_list(self.spark, f"{self.out}/checkpoint", "pending").select("shard", "list_element.*").select(*columns)
+        return flushed.withColumn("flushed", F.lit(True)).unionByName(pending.withColumn("flushed", F.lit(False)))
 
 
 class RuleTableStreamJob(MicroBatchJob):
