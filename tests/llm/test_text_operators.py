@@ -81,6 +81,7 @@ def test_quality_counts(spark, docs):
         counts = collections.Counter(runs)
         covered = {i + k for i, run in enumerate(runs) if counts[run] > 1 for k in range(8)}
         assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words) == (len(words), sum(map(len, words)), repeated, len(covered))
+        assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", row.text or ""))
         assert row.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words))
 
 
@@ -94,6 +95,38 @@ def test_quality_rejects_what_is_unlike_trusted_text(spark):
     assert kept == {i for i, _ in good}
     none = quality.rate_documents(docs, labels.limit(0)).collect()
     assert {r.score for r in none} == {0.0}
+    assert all(r.kept != r.base_failed for r in none)
+
+
+def test_quality_scores_follow_their_definition(spark):
+    """Scores against counts in plain Python, of texts made of fixed phrases and of the same texts in random order."""
+    rng = random.Random(6)
+    phrases = [" ".join(f"w{rng.randrange(300)}" for _ in range(6)) for _ in range(40)]
+    good = {i: " ".join(rng.choices(phrases, k=20)) for i in range(60)}
+    mixed = {i + 100: " ".join(rng.sample(t.split(), len(t.split()))) for i, t in good.items()}
+    docs = spark.createDataFrame(list({**good, **mixed}.items()), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(50)], "doc_id bigint, quality int, toxic int")
+    rated = {r.doc_id: r for r in quality.rate_documents(docs, labels).collect()}
+    trusted, held_out = ({r.doc_id for r in quality.good_ids(labels, part, 100).collect()} for part in (False, True))
+    assert trusted | held_out == set(range(50)) and not trusted & held_out and held_out
+
+    # Word order alone tells shuffled texts from good ones that nobody labelled.
+    assert min(rated[i].score for i in range(50, 60)) > max(rated[i].score for i in mixed) + 0.1
+
+    pairs = {i: list(zip(t.split(), [*t.split()[1:], None])) for i, t in {**good, **mixed}.items()}
+    words = {i: [f for w in t.split() for f in (w, (w[-3:],))] for i, t in {**good, **mixed}.items()}
+    count = lambda grams, ids: collections.Counter(g for i in ids for g in grams[i])
+    scores = dict.fromkeys(rated, 0.0)
+    for grams, weight in ((words, lambda t, a, share: math.log((t + quality.BUCKETS * a) / (share + quality.BUCKETS) / a)), (pairs, None)):
+        seen, every = count(grams, trusted), count(grams, rated)
+        n, total = seen.total(), every.total()
+        for i in rated:
+            value = lambda g: weight(seen[g], every[g] / total, n) if weight else math.log((seen[g] + 4) / (every[g] * n / total + 4))
+            scores[i] += sum(map(value, grams[i])) / len(grams[i])
+    # Pairs that share a bucket shift a score a little.
+    assert max(abs(scores[i] - rated[i].score) for i in rated) < 0.03
+    lowest = min(rated[i].score for i in held_out)
+    assert all(r.kept for r in rated.values() if r.score >= lowest and not r.base_failed)
 
 
 def test_license_phrases_and_rules(docs):
