@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import collections
 import hashlib
+import math
 import random
 
 import pytest
@@ -153,6 +155,36 @@ def test_mix_follows_the_weights(spark):
     assert sorted(order) == sorted(r.doc_id for r in mixing.mix_sources(docs, weights).collect())
 
 
+def test_each_document_comes_as_often_as_its_hash_says(spark):
+    """Counts against an inverted Poisson distribution in plain Python, with null ids and texts and repeated rows."""
+    texts = {"a": "x" * 900, "b": "y" * 30, None: "z" * 5}
+    rows = [(i, texts[s], s) for i, s in enumerate(["a"] * 40 + ["b"] * 60 + [None] * 80)] + [(3, texts["a"], "a"), (500, None, "b"), (None, texts["b"], "b")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    weights = {"a": 1.0, "b": 2.0, None: 3.0}
+    found = collections.Counter(r.doc_id for r in mixing.mix_sources(docs, spark.createDataFrame(list(weights.items()), "source string, weight double"), seed=3).collect())
+
+    size = {s: sum(len(t or "") for _, t, of in rows if of == s) for s in weights}
+    rate = {s: w / sum(weights.values()) * sum(size.values()) / size[s] for s, w in weights.items()}
+    most = max(math.ceil(r / 8) for r in rate.values())
+    key = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    hashes = docs.select("doc_id", "source", *[F.xxhash64(key, F.lit(i), F.lit(3)).alias(f"h{i}") for i in range(1, most + 1)]).collect()
+
+    def count(mean, uniform):
+        n, chance = 0, math.exp(-mean)
+        below = chance
+        while below <= uniform:
+            n += 1
+            chance *= mean / n
+            below += chance
+        return n
+
+    expected = collections.Counter()
+    for doc_id, source, *drawn in hashes:
+        parts = max(math.ceil(rate[source] / 8), 1)
+        expected[doc_id] += sum(count(rate[source] / parts, ((h % (1 << 64)) >> 11) / 2**53) for h in drawn[:parts])
+    assert most > 1 and found == +expected
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     rng = random.Random(4)
     changes = [("bad.com", "spam", 10, True), ("bad.com", "spam", 20, False), ("bad.com", "spam", 20, True), ("BAD.com", "spam", 30, True), ("a.bad.com", "ads", 5, True), (None, "ads", 5, True)]
@@ -185,3 +217,23 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert {i: (r.source_id, r.outcome) for i, r in found.items()} == {3: (1, "resolved"), 4: (2, "resolved"), 5: (None, "changed"), 6: (None, "no_response"), 7: (2, "resolved")}
     assert found[3].headers == {"etag": 'W/"a"', "content-type": "text", "date": "2"}
     assert revisits.resolve_revisits(records.limit(0)).isEmpty()
+
+
+def test_revisits_are_those_of_a_search_through_all_records(spark):
+    """Random records of few URLs, with many at one moment, against a search record by record."""
+    rng = random.Random(8)
+    tags = lambda: {k: rng.choice("ab") for k in ("etag", "last-modified") if rng.random() < 0.6}
+    records = [(i, f"http://x.org/{rng.choice('aaaab')}", rng.randrange(60), rng.choice([200, 304, 304, 404]), tags()) for i in range(400)]
+    found = revisits.resolve_revisits(spark.createDataFrame(records + records[:50], "record_id bigint, url string, fetched_ms bigint, status int, headers map<string,string>")).collect()
+
+    def resolved(url, at, own):
+        earlier = [(t, i, stored) for i, u, t, status, stored in records if status == 200 and u == url and t < at]
+        if not earlier:
+            return None, "no_response"
+        _, source, stored = max(earlier, key=lambda r: r[:2])
+        name = next((n for n in ("etag", "last-modified") if n in own and n in stored), None)
+        return (None, "changed") if name and own[name] != stored[name] else (source, "resolved")
+
+    expected = {i: resolved(url, at, own) for i, url, at, status, own in records if status == 304}
+    assert len(found) == len(expected) and {r.record_id: (r.source_id, r.outcome) for r in found} == expected
+    assert {outcome for _, outcome in expected.values()} == {"resolved", "changed", "no_response"}
