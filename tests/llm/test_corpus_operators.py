@@ -142,6 +142,22 @@ def test_similar_lines_are_those_of_a_brute_force_comparison(spark):
     assert kept == first
 
 
+def test_lines_with_a_frequent_passage_are_compared_by_the_rest(spark):
+    """A passage in very many unlike lines hides no similar ones; long lines are found too, with a fifth of their words changed."""
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(100_000)}" for _ in range(n)]
+    passage, lines = words(6), []
+    for n in (20, 60, 120) * 30:
+        line = passage + words(n - 6)
+        edited = list(line)
+        for at in rng.sample(range(6, n), n // 5):
+            edited[at] = "changed"
+        lines += [line, edited]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id bigint, text string")
+    kept = {r.doc_id for r in line_dedup.drop_repeated_lines(docs).filter("dropped_lines = 0").collect()}
+    assert kept == set(range(0, len(lines), 2))
+
+
 def test_mix_follows_the_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), F.when(F.col("id") < 4000, "a").when(F.col("id") < 5900, "b").alias("source"), F.lit(1).alias("copy"), F.lit(2).alias("weight"))
     weights = spark.createDataFrame([("a", 1.0), (None, 1.0), ("b", 0.0), ("c", 5.0)], "source string, weight double")

@@ -5,30 +5,35 @@ the same order are equal.  Others belong together if their edit similarity,
 counted in words, is high enough.  Of each connected group of lines one
 occurrence stays, the first by document and place.
 
-An edit changes a few runs of two or three words at most, so similar lines keep
-many of their runs.  If each line is listed under its rarest runs, a few more
-than edits can change, any two similar lines meet under as many of them.  Lines
-that meet less often are not compared.
+A few edits cannot touch every part of a line, so two similar lines have a run
+of successive words in common: of four words, or fewer in short lines.  Each
+line is listed under all its runs of that width, and lines that meet there are
+compared.  Unlike lines seldom meet, as few of them share four words in a row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import functools
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermoscope.llm.components import BROADCAST_BYTES, ScratchTables, connected_components, join_small, scratch_tables, stored
-from thermoscope.llm.text import let
+from thermoscope.llm.components import BROADCAST_BYTES, ScratchTables, connected_components, scratch_tables, stored
 
 MIN_SIMILARITY = 0.8
-#: Counters for how often word pairs occur, and the most lines to count.
-_COUNTERS, _COUNTED_LINES = 1 << 16, 50_000
-#: How many rare runs of words similar lines have to share, where their length allows.
-_SHARED = 4
-#: Numbers of words up to which lines are compared by pairs, and by all their runs of three.
-_SHORT, _WHOLE = 9, 40
-_HASH_BITS = 44
-#: A line's id has its number of words, up to 4095, above these bits.
-_ID_BITS = 51
+#: The widest runs of words that lines are listed under.
+_WIDEST = 4
+#: Runs are listed in so many parts, one after the other, which divides the disk space that they take.
+_PARTS = 4
+#: Numbers of words at which lines with frequent runs are divided, for the same reason.
+_SIZES = (40, 70, 110)
+#: Lines under one run that are all compared with each other; more are listed again under rarer runs.
+_CROWD = 50
+#: The characters that stand for words.
+_FIRST_LETTER, _LETTERS = 0x4E00, 20_000
+#: A line's id has its number of words, up to 4095, in its lowest bits.
+_SIZE_BITS = 12
 
 
 def plain_lines(text: Column) -> Column:
@@ -37,9 +42,9 @@ def plain_lines(text: Column) -> Column:
 
 
 def _lettered(words: Column) -> Column:
-    """One character for each word, out of 20,000, so that an edit distance counts words."""
-    letters = F.split(F.lit("".join(map(chr, range(0x4E00, 0x4E00 + 20_000)))), "")
-    return F.array_join(F.transform(words, lambda w: F.get(letters, F.pmod(F.xxhash64(w), F.lit(20_000)).cast("int"))), "")
+    """One character for each word, out of ``_LETTERS``, so that an edit distance counts words."""
+    letters = F.split(F.lit("".join(map(chr, range(_FIRST_LETTER, _FIRST_LETTER + _LETTERS)))), "")
+    return F.array_join(F.transform(words, lambda w: F.get(letters, F.pmod(F.xxhash64(w), F.lit(_LETTERS)).cast("int"))), "")
 
 
 def lettered_lines(docs: DataFrame) -> DataFrame:
@@ -52,61 +57,67 @@ def lettered_lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "line_no", F.struct(F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")).alias("line"), _lettered(F.split("text", " ")).alias("letters"))
 
 
-def _runs(chars: Column, width: int) -> Column:
-    """Hashes of all runs of so many words."""
-    run = lambda c, i: F.xxhash64(F.lit(width), c, *(F.get(chars, i + k) for k in range(1, width)))
-    return F.slice(F.transform(chars, run), 1, F.greatest(F.size(chars) - width + 1, F.lit(0)))
+def shared_widths(min_similarity: float) -> list[tuple[int, int, int]]:
+    """``(width, low, high)``: similar lines, the longer one of ``low`` to ``high`` words, share a run of ``width`` words.
 
+    ``k`` edits leave ``n - k`` words of the longer line in at most ``k + 1``
+    pieces, and the longest piece is no shorter than their mean.
+    """
+    safe, least = {}, _WIDEST
+    for n in range(2000, 0, -1):
+        edits = math.floor(n * (1 - min_similarity) + 1e-9)
+        least = min(least, max(math.ceil((n - edits) / (edits + 1)), 1)) if edits else least
+        safe[n] = least
+    sizes = {width: [n for n in safe if safe[n] == width] for width in set(safe.values())}
+    return [(width, min(of), max(of) if max(of) < 2000 else (1 << 31) - 1) for width, of in sorted(sizes.items())]
+
+
+def _runs(min_similarity: float, widest: int = _WIDEST, part: int | None = None) -> dict[int, Column]:
+    """By width, the different runs of words that a line has to be listed under, or those whose first letter is in one part."""
+    n, step = F.length("letters"), _LETTERS // _PARTS
+    start = _FIRST_LETTER + (part or 0) * step
+    first = "." if part is None else f"[{chr(start)}-{chr(start + step - 1)}]"
+    run = lambda width: F.regexp_extract_all("letters", F.lit(f"(?=({first}.{{{width - 1}}}))"), F.lit(1))
+    longest = F.floor(n / min_similarity + 1e-9)
+    needed: dict[int, Column] = {}
+    for width, low, high in shared_widths(min_similarity):
+        width = min(width, widest)
+        needed[width] = needed.get(width, F.lit(False)) | ((n <= high) & (longest >= low))
+    return {width: F.when(c, F.array_distinct(run(width))).otherwise(F.array().cast("array<string>")) for width, c in needed.items()}
+
+
+def _meetings(lines: DataFrame, min_similarity: float, scratch: ScratchTables) -> list[DataFrame]:
+    """``(key, id, hub, n)`` for lines that share a run: its key, the smallest id there, and how many lines have it."""
+    # Shorter lines have no similar ones but their equals.
+    lines = lines.filter(F.floor(F.length("letters") / min_similarity + 1e-9) > F.length("letters"))
+    same = Window.partitionBy("key")
 
-def _keyed(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """``(id, keys)``: for each line its rarest runs of words, with how many of them similar lines share at least.
+    def met(part: int) -> DataFrame:
+        keyed = lines.select("id", F.explode(F.concat(*_runs(min_similarity, part=part).values())).alias("run")).select("id", F.xxhash64("run").alias("key"))
+        return keyed.select("key", "id", F.min("id").over(same).alias("hub"), F.count("*").over(same).alias("n")).filter("n > 1")
 
-    At most ``width * (1 - min_similarity) * n`` runs of a line of ``n`` words are
-    missing in a similar one.  With a few more, under any common order of all
-    runs, the first ones of both lines have those few in common, or the smaller
-    number if they differ.
+    return [scratch.keep(met(part)) for part in range(_PARTS)]
 
-    Runs of three words meet by chance much less than pairs, but lines up to
-    ``_SHORT`` words may keep none, so they are listed under pairs (under single
-    words if the similarity may be below 0.75).  Lines that can be similar to
-    both shorter and longer ones are listed under both.
 
-    Beyond ``_WHOLE`` words, only runs with certain hashes count, half as many for
-    each doubling of the length, and the most frequent three tenths of them are
-    left out.  Lines that are just similar enough share five to eleven of the rest
-    on average and need two, so a few in a hundred of them can be missed at worst;
-    lines with fewer edits share more.
-    """
-    n, chars = F.length("letters"), F.split("letters", "")
-    short, long = 2 if min_similarity >= 0.75 else 1, 3 if min_similarity >= 0.8 else None
-    halvings = F.greatest(F.ceil(F.log2(n / _WHOLE)), F.lit(0)).cast("int")
-    chosen = lambda h: h.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), halvings) - 1) == 0
-    # Shorter lines have no similar ones but their equals.
-    lines = lines.filter(F.floor(n / min_similarity + 1e-9) > n)
-    step = lines.count() // _COUNTED_LINES + 1
-    sample = lines.filter(F.pmod(F.xxhash64("id"), F.lit(step)) == 0).select(F.explode(let(chars, lambda c: _runs(c, long or short))).alias("h"))
-    counts = dict(sample.groupBy(F.pmod(F.shiftright("h", 20), F.lit(_COUNTERS)).alias("counter")).count().collect())  # at most _COUNTERS rows
-    counted = F.from_json(F.lit(str([min(counts.get(i, 0), (1 << 18) - 1) for i in range(_COUNTERS)])), "array<bigint>")
-    rarity = lambda h: F.get(counted, F.pmod(F.shiftright(h, 20), F.lit(_COUNTERS)).cast("int"))
-    rarest_first = lambda h: F.shiftleft(rarity(h), _HASH_BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << _HASH_BITS) - 1)))
-
-    def rarest(width: int) -> Column:
-        runs = let(chars, lambda c: _runs(c, width))
-        runs = F.when(halvings == 0, runs).otherwise(F.filter(runs, chosen)) if width == 3 else runs
-        missing = F.floor(n * width * (1 - min_similarity) + 1e-9).cast("int")
+def _under_rare_runs(crowded: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``(key, id, group)``: lines that share frequent runs, listed under their rarest runs of up to three words.
 
-        def first(ordered: Column) -> Column:
-            shared = F.greatest(F.least(F.size(ordered) - missing, F.lit(_SHARED)), F.lit(1))
-            sampled = F.when(halvings > 0, F.struct(F.lit(2).alias("shared"), F.slice(ordered, 1, F.ceil(F.size(ordered) * 0.7).cast("int")).alias("keys")))
-            return F.coalesce(sampled if width == 3 else F.lit(None), F.struct(shared.alias("shared"), F.slice(ordered, 1, missing + shared).alias("keys")))
+    An edit changes at most as many runs as a run has words.  If each line is
+    listed under one run more than edits can change, in a common order of all
+    runs, similar lines still meet.  Frequent runs come last and are left out.
+    """
+    by_width = F.array(*[F.struct(F.lit(width).alias("width"), runs.alias("runs")) for width, runs in _runs(min_similarity, widest=3).items()])
+    listed = crowded.join(lines, "id").select("id", "group", F.length("letters").alias("size"), F.explode(by_width).alias("r")).select("id", "group", "size", "r.*")
+    left_out = F.size("runs") - F.floor(F.col("size") * F.col("width") * (1 - min_similarity) + 1e-9) - 1
+    listed = listed.select("id", "group", "width", left_out.cast("int").alias("left_out"), F.explode("runs").alias("run")).withColumn("key", F.xxhash64("run")).drop("run")
+    shared = listed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
+    placed = shared.withColumn("place", F.row_number().over(Window.partitionBy("id", "width").orderBy(F.desc("n"), "key")))
+    return placed.filter("place > left_out").select("key", "id", "group")
 
-        return let(F.sort_array(F.array_distinct(F.transform(runs, rarest_first))), first)
 
-    if long is None:
-        return lines.select("id", F.array(rarest(short)).alias("keys"))
-    few = F.when(n <= _SHORT, F.array(rarest(short))).otherwise(F.array())
-    many = F.when(n > _SHORT * min_similarity, F.array(rarest(long))).otherwise(F.array())
-    return lines.select("id", F.concat(few, many).alias("keys"))
+def _by_size(lines: DataFrame, size: Column, min_similarity: float) -> list[DataFrame]:
+    """``lines`` in parts by their number of words, so that any two similar lines are together in one."""
+    return [lines.filter((size >= low) & (size * min_similarity <= high + 1e-9)) for low, high in zip((0, *(end + 1 for end in _SIZES)), (*_SIZES, math.inf))]
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
@@ -124,38 +135,36 @@ def similar_lines(lines: DataFrame, min_similarity: float, scratch: ScratchTable
 
     ``lines`` has one row ``(id, letters)`` per distinct line, with the number
     of words in the id, so that lines of unlike length are not paired.  Under each key
-    all lines are first compared with one of them, a different one for each
-    key, which connects large families without pairing their members.  Lines
-    that share a key and are not connected then are compared with each other.
+    all lines are first compared with the one of the smallest id, which connects
+    large families without pairing their members.  Lines that share a key and
+    are not connected then are compared with each other.
     """
-    listed = scratch.keep(_keyed(lines, min_similarity))
-    keyed = listed.select("id", F.explode("keys").alias("k")).select("id", F.col("k.shared").cast("tinyint").alias("shared"), F.explode("k.keys").alias("key"))
-    # A line's id is mixed with the key, so that the smallest value picks another line under each key.
-    mixed_id = F.col("id").bitwiseXOR(F.col("key"))
-    hubs = keyed.groupBy("key").agg(F.min(mixed_id).alias("hub"), F.max(mixed_id).alias("last")).filter("hub < last")
-    hubs = scratch.keep(hubs.select("key", F.col("hub").bitwiseXOR(F.col("key")).alias("hub")))
-    keyed = scratch.keep(join_small(keyed, hubs, "key", "inner"))
-    scratch.drop(listed, hubs)
-    size = lambda x: F.shiftright(x, _ID_BITS)
+    parts = _meetings(lines, min_similarity, scratch)
+    met = functools.reduce(DataFrame.union, parts)
+    size = lambda x: x.bitwiseAND(F.lit((1 << _SIZE_BITS) - 1))
     fits = lambda a, b: F.least(size(a), size(b)) >= F.greatest(size(a), size(b)) * min_similarity - 1e-9
-    ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-    links = scratch.keep(_similar(keyed.filter((F.col("id") != F.col("hub")) & fits(F.col("id"), F.col("hub"))).select(*ordered("id", "hub")).distinct(), lines, min_similarity))
-    groups = connected_components(links, scratch.keep)
-    placed = scratch.keep(keyed.join(groups, keyed["id"] == groups["node"], "left").select("key", "id", "shared", F.coalesce("component", "id").alias("group")))
-    scratch.drop(keyed)
-    mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("key")
-    placed = join_small(placed, scratch.keep(mixed), "key", "left_semi")
-    a, b = placed.alias("a"), placed.alias("b")
+    with_hub = met.filter((F.col("id") != F.col("hub")) & fits(F.col("id"), F.col("hub"))).select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    links = scratch.keep(_similar(with_hub.distinct(), lines, min_similarity))
+    groups = scratch.keep(connected_components(links, scratch.keep).select(F.col("node").alias("id"), "component"))
+    same = Window.partitionBy("key")
+    rest = met.filter("id <> hub and n > 2").join(groups, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("group"))
+    rest = rest.withColumns({"low": F.min("group").over(same), "high": F.max("group").over(same)}).filter("low < high")
+    rest = scratch.keep(rest.select("key", "id", "group", "n"))
+    scratch.drop(links, *parts)
+    few = rest.filter(F.col("n") <= _CROWD).select("key", "id", "group")
+    crowded = rest.filter(F.col("n") > _CROWD).select("id", "group").distinct()
+    rest = functools.reduce(DataFrame.union, [scratch.keep(_under_rare_runs(some, lines, min_similarity)) for some in _by_size(scratch.keep(crowded), size(F.col("id")), min_similarity)], few)
+    a, b = rest.alias("a"), rest.alias("b")
     apart = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & fits(F.col("a.id"), F.col("b.id")))
-    met = apart.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b")).agg(F.count("*").alias("n"), F.min(F.least("a.shared", "b.shared")).alias("shared"))
-    return links.union(_similar(met.filter("n >= shared").select("a", "b"), lines, min_similarity))
+    pairs = apart.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    return groups.toDF("a", "b").union(_similar(pairs, lines, min_similarity))
 
 
 def repeated_lines(docs: DataFrame, min_similarity: float, scratch: ScratchTables) -> DataFrame:
     """``(doc_id, line_no)``, from 0, of every line that an earlier one of its group makes superfluous."""
     distinct = lettered_lines(docs).groupBy("line", "letters").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    size = F.shiftleft(F.least(F.length("letters"), F.lit(4095)).cast("bigint"), _ID_BITS)
-    distinct = scratch.keep(distinct.select(size.bitwiseOR(F.monotonically_increasing_id()).alias("id"), "letters", "first"))
+    size = F.least(F.length("letters"), F.lit((1 << _SIZE_BITS) - 1)).cast("bigint")
+    distinct = scratch.keep(distinct.select(F.shiftleft(F.monotonically_increasing_id(), _SIZE_BITS).bitwiseOR(size).alias("id"), "letters", "first"))
     groups = connected_components(similar_lines(distinct.select("id", "letters"), min_similarity, scratch), scratch.keep)
     grouped = distinct.join(groups, distinct["id"] == groups["node"], "left")
     first = grouped.groupBy(F.coalesce("component", "id")).agg(F.min("first").alias("first")).select("first.*")
