@@ -10,6 +10,7 @@ import re
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from thermoscope.llm import licenses, personal_data, pieces, quality, queries
@@ -98,6 +99,16 @@ def test_quality_rejects_what_is_unlike_trusted_text(spark):
     assert all(r.kept != r.base_failed for r in none)
 
 
+def test_every_good_label_counts(spark):
+    labels = spark.range(60_000).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    assert quality.good_ids(labels, False).count() + quality.good_ids(labels, True).count() == 60_000
+    docs = labels.selectExpr("doc_id", "'good words' as text")
+    # Each word, its ending and its pair come once in each document: all are equally frequent in trusted text.
+    assert quality.bucket_weights(docs, quality.good_ids(labels, False)) == quality.bucket_weights(docs, labels.select("doc_id"))
+    rated = quality.rate_documents(docs.withColumn("text", F.when(F.col("doc_id") % 2 == 0, "good words").otherwise("other terms")), labels)
+    assert {round(r.score, 2) for r in rated.select("score").distinct().collect()} == {0.0}
+
+
 def test_quality_scores_follow_their_definition(spark):
     """Scores against counts in plain Python, of texts made of fixed phrases and of the same texts in random order."""
     rng = random.Random(6)
@@ -224,10 +235,20 @@ def test_proposals_are_redacted(spark):
     assert redacted == {t: [t] for t in right} | {t: [] for t in wrong}
 
 
+def test_all_spans_are_learned_from(spark):
+    """The addresses are made up for the test."""
+    docs = spark.range(7_000).selectExpr("concat('mail user', id, '@example.com') as text")
+    spans = personal_data.training_spans(docs)
+    assert spans.count() == 14_000
+    counted = personal_data._counted(spans)
+    assert counted.count() < 20 and counted.agg({"n": "sum"}).first()[0] == 14_000
+
+
 def test_each_kind_has_the_lowest_threshold_of_its_precision():
     assert personal_data.lowest_margin([(2.0, 1), (1.0, 1), (0.0, 0), (-1.0, 0)], 0.9) == 0.5
     assert personal_data.lowest_margin([(2.0, 1), (1.0, 0), (0.0, 1)], 0.6) == 0.0
     assert personal_data.lowest_margin([(1.0, 0)], 0.9) == float("inf")
+    assert personal_data.lowest_margin([(2.0, 1, 1), (1.0, 0, 1), (0.0, 1, 8)], 0.9) == 0.0
 
 
 def test_no_rows(docs, spark, model_file):

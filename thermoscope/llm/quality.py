@@ -16,12 +16,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermoscope.llm.components import join_small
 from thermoscope.llm.text import let, pair_hashes, split_words
 
 BUCKETS = 1 << 14
 #: Buckets of word pairs, which follow the others.
 PAIR_BUCKETS = 1 << 15
-TRUSTED_SAMPLE, HELD_OUT_SAMPLE = 20_000, 5_000
 #: The threshold is the score that this share of the held-out documents stays below, less the margin.
 LOWEST_SHARE, MARGIN = 0.005, 0.2
 MIN_WORDS = 20
@@ -45,19 +45,20 @@ def _ngrams(word: Column) -> list[Column]:
     return [F.pmod(h, F.lit(BUCKETS)).cast("int") for h in (F.xxhash64(word), F.xxhash64(F.lit(3), F.right(word, F.lit(3))))]
 
 
-def good_ids(labels: DataFrame, held_out: bool, sample: int) -> DataFrame:
-    """Ids of up to ``sample`` documents labelled as good and not toxic, chosen by hash.
+def good_ids(labels: DataFrame, held_out: bool, sample: int | None = None) -> DataFrame:
+    """Ids of all documents labelled as good and not toxic, or of up to ``sample`` of them, chosen by hash.
 
     A fifth of them is held out: no document is in both parts.
     """
     good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
     fifth = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(5)) == 0
-    return good.filter(fifth if held_out else ~fifth).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    good = good.filter(fifth if held_out else ~fifth)
+    return good if sample is None else good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """The weight of each bucket, from the n-grams of all ``docs`` and of those whose ids are in ``trusted``."""
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    marked = join_small(docs.select("doc_id", "text"), trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
     with_next = lambda words: F.transform(words, lambda w, i: F.struct(w.alias("word"), F.get(words, i + 1).alias("next")))
     words = marked.select("trusted", F.explode(let(split_words(F.col("text")), with_next)).alias("w")).select("trusted", "w.*")
     pair = F.xxhash64(F.xxhash64("word"), F.when(F.col("next").isNotNull(), F.xxhash64("next")))
@@ -99,9 +100,11 @@ def _score(words: Column, pairs: Column, weights: Column) -> Column:
 
 def score_threshold(docs: DataFrame, held_out: DataFrame, weights: Column) -> float:
     """The least score of a document to keep, from those ``docs`` whose ids are in ``held_out``; without any, no limit."""
-    held = docs.select("doc_id", "text").join(F.broadcast(held_out), "doc_id")
+    held = join_small(docs.select("doc_id", "text"), held_out, "doc_id", "inner")
     score = let(split_words(F.col("text")), lambda words: let(_word_pairs(words), lambda pairs: _score(words, pairs, weights)))
-    lowest = held.select(score.alias("score")).agg(F.percentile("score", LOWEST_SHARE)).first()[0]
+    # Rounded scores are few, however many documents there are.
+    counts = held.select(F.round(score, 4).alias("score")).groupBy("score").count()
+    lowest = counts.agg(F.percentile("score", LOWEST_SHARE, F.col("count"))).first()[0]
     return -math.inf if lowest is None else lowest - MARGIN
 
 
@@ -125,7 +128,7 @@ def _covered(runs: Column) -> Column:
     return F.aggregate(let(starts, new), F.lit(0), lambda n, x: n + x)
 
 
-def rate_documents(docs: DataFrame, labels: DataFrame, min_score: float | None = None, sample: int = TRUSTED_SAMPLE) -> DataFrame:
+def rate_documents(docs: DataFrame, labels: DataFrame, min_score: float | None = None, sample: int | None = None) -> DataFrame:
     """``docs`` with counts, ``score``, ``base_failed`` and ``kept`` added or replaced.
 
     Counts (long): ``n_words``; ``word_chars``, code points in words;
@@ -137,12 +140,13 @@ def rate_documents(docs: DataFrame, labels: DataFrame, min_score: float | None =
 
     A null text has no words.  Every row is rated by itself, so null or
     repeated ids change nothing but which documents count as trusted or held
-    out.  Without trusted documents every score is 0; without held-out ones the
+    out.  All documents labelled as good count, unless ``sample`` limits the
+    trusted ones.  Without trusted documents every score is 0; without held-out ones the
     score rejects nothing.
     """
     weights = F.from_json(F.lit(str(bucket_weights(docs, good_ids(labels, False, sample)))), "array<double>")
     if min_score is None:
-        min_score = score_threshold(docs, good_ids(labels, True, HELD_OUT_SAMPLE), weights)
+        min_score = score_threshold(docs, good_ids(labels, True), weights)
     text = F.coalesce(F.col("text"), F.lit(""))
     with_word = lambda lines: F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
