@@ -109,6 +109,21 @@ def test_every_good_label_counts(spark):
     assert {round(r.score, 2) for r in rated.select("score").distinct().collect()} == {0.0}
 
 
+def test_every_good_document_counts_for_the_threshold(spark):
+    """The worst good document sets the threshold, whichever part it is in."""
+    docs = spark.createDataFrame([(i, "plain words here " * 10) for i in range(20)] + [(i, "odd terms there " * 10) for i in range(20, 40)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id bigint, quality int, toxic int")
+    folds = quality.good_folds(labels)
+    even = F.array(*[F.array_repeat(F.lit(float(k)), quality.BUCKETS + quality.PAIR_BUCKETS) for k in range(quality.FOLDS)])
+    for fold in {r.fold for r in folds.collect()}:
+        # Each word and each pair weighs as much as the number of the fold.
+        found = quality.score_threshold(docs, folds.filter(F.col("fold") >= fold), even)
+        assert 2 * fold - quality.MARGIN <= found + 1e-9 < 2 * fold + 1
+    learned, by_fold = quality.fold_weights(docs, folds)
+    assert learned == quality.bucket_weights(docs, labels.select("doc_id"))
+    assert by_fold[0] == quality.bucket_weights(docs, quality.good_ids(labels, False))
+
+
 def test_quality_scores_follow_their_definition(spark):
     """Scores against counts in plain Python, of texts made of fixed phrases and of the same texts in random order."""
     rng = random.Random(6)
@@ -129,7 +144,7 @@ def test_quality_scores_follow_their_definition(spark):
     count = lambda grams, ids: collections.Counter(g for i in ids for g in grams[i])
     scores = dict.fromkeys(rated, 0.0)
     for grams, weight in ((words, lambda t, a, share: math.log((t + quality.BUCKETS * a) / (share + quality.BUCKETS) / a)), (pairs, None)):
-        seen, every = count(grams, trusted), count(grams, rated)
+        seen, every = count(grams, trusted | held_out), count(grams, rated)
         n, total = seen.total(), every.total()
         for i in rated:
             value = lambda g: weight(seen[g], every[g] / total, n) if weight else math.log((seen[g] + 4) / (every[g] * n / total + 4))

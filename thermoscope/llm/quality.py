@@ -5,8 +5,9 @@ than in the corpus as a whole.  N-grams are words, word endings and pairs of
 successive words, hashed to a fixed number of buckets; a bucket's weight is the
 log of the ratio between its share among the trusted documents' n-grams and its
 share among all n-grams.  The score is the mean weight, so a document's length
-does not matter.  The threshold lies below what good documents score that were
-not among the trusted ones.
+does not matter.  The threshold lies below what trusted documents score.  For
+that, each is scored by weights learned without its own fifth of them, so every
+trusted document counts for the weights and for the threshold.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from thermoscope.llm.text import let, pair_hashes, split_words
 BUCKETS = 1 << 14
 #: Buckets of word pairs, which follow the others.
 PAIR_BUCKETS = 1 << 15
-#: The threshold is the score that this share of the held-out documents stays below, less the margin.
+#: Parts of the trusted documents, each of which is scored by what the others teach.
+FOLDS = 5
+#: The threshold is the score that this share of the trusted documents stays below, less the margin.
 LOWEST_SHARE, MARGIN = 0.005, 0.2
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -45,30 +48,41 @@ def _ngrams(word: Column) -> list[Column]:
     return [F.pmod(h, F.lit(BUCKETS)).cast("int") for h in (F.xxhash64(word), F.xxhash64(F.lit(3), F.right(word, F.lit(3))))]
 
 
-def good_ids(labels: DataFrame, held_out: bool, sample: int | None = None) -> DataFrame:
-    """Ids of all documents labelled as good and not toxic, or of up to ``sample`` of them, chosen by hash.
-
-    A fifth of them is held out: no document is in both parts.
-    """
+def good_folds(labels: DataFrame) -> DataFrame:
+    """``(doc_id, fold)``: all documents labelled as good and not toxic, dealt by hash into ``FOLDS`` parts."""
     good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
-    fifth = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(5)) == 0
-    good = good.filter(fifth if held_out else ~fifth)
+    return good.withColumn("fold", F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(FOLDS)).cast("int"))
+
+
+def good_ids(labels: DataFrame, held_out: bool, sample: int | None = None) -> DataFrame:
+    """Ids of the first part of ``good_folds``, or of all others, or of up to ``sample`` of them, chosen by hash."""
+    good = good_folds(labels).filter(F.col("fold") == 0 if held_out else F.col("fold") != 0).select("doc_id")
     return good if sample is None else good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """The weight of each bucket, from the n-grams of all ``docs`` and of those whose ids are in ``trusted``."""
-    marked = join_small(docs.select("doc_id", "text"), trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
+    return fold_weights(docs, trusted.select("doc_id", F.lit(0).alias("fold")))[0]
+
+
+def fold_weights(docs: DataFrame, trusted: DataFrame) -> tuple[list[float], list[list[float]]]:
+    """The weight of each bucket from all ``trusted`` documents, ``(doc_id, fold)``, and for each fold from the others."""
+    marked = join_small(docs.select("doc_id", "text"), trusted, "doc_id", "left")
     with_next = lambda words: F.transform(words, lambda w, i: F.struct(w.alias("word"), F.get(words, i + 1).alias("next")))
-    words = marked.select("trusted", F.explode(let(split_words(F.col("text")), with_next)).alias("w")).select("trusted", "w.*")
+    words = marked.select("fold", F.explode(let(split_words(F.col("text")), with_next)).alias("w")).select("fold", "w.*")
     pair = F.xxhash64(F.xxhash64("word"), F.when(F.col("next").isNotNull(), F.xxhash64("next")))
-    ngrams = words.select("trusted", F.explode(F.array(*_ngrams(F.col("word")), _pair_bucket(pair))).alias("bucket"))
-    counts = ngrams.groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("trusted"))
-    counted = {r["bucket"]: (r["trusted"], r["all"]) for r in counts.collect()}  # at most BUCKETS + PAIR_BUCKETS rows
-    every = [counted.get(b, (0, 0)) for b in range(BUCKETS + PAIR_BUCKETS)]
+    ngrams = words.select("fold", F.explode(F.array(*_ngrams(F.col("word")), _pair_bucket(pair))).alias("bucket"))
+    counts = ngrams.groupBy("bucket").agg(F.count("*").alias("all"), *[F.count_if(F.col("fold") == k).alias(f"fold{k}") for k in range(FOLDS)])
+    counted = {bucket: (every, folds) for bucket, every, *folds in counts.collect()}  # at most BUCKETS + PAIR_BUCKETS rows
+    every = [counted.get(b, (0, [0] * FOLDS)) for b in range(BUCKETS + PAIR_BUCKETS)]
     totals = lambda part: [sum(n) for n in zip(*part)]
-    single, pairs = every[:BUCKETS], every[BUCKETS:]
-    return _log_ratios(single, *totals(single)) + _pair_log_ratios(pairs, *totals(pairs))
+
+    def weights(without: int | None) -> list[float]:
+        known = [(sum(folds) - (0 if without is None else folds[without]), n) for n, folds in every]
+        single, pairs = known[:BUCKETS], known[BUCKETS:]
+        return _log_ratios(single, *totals(single)) + _pair_log_ratios(pairs, *totals(pairs))
+
+    return weights(None), [weights(k) for k in range(FOLDS)]
 
 
 def _log_ratios(counts: list[tuple[int, int]], good: int, everything: int) -> list[float]:
@@ -98,10 +112,13 @@ def _score(words: Column, pairs: Column, weights: Column) -> Column:
     return let(weights, lambda known: of_words(known) / 2 + of_pairs(known)) / F.greatest(F.size(words), F.lit(1))
 
 
-def score_threshold(docs: DataFrame, held_out: DataFrame, weights: Column) -> float:
-    """The least score of a document to keep, from those ``docs`` whose ids are in ``held_out``; without any, no limit."""
-    held = join_small(docs.select("doc_id", "text"), held_out, "doc_id", "inner")
-    score = let(split_words(F.col("text")), lambda words: let(_word_pairs(words), lambda pairs: _score(words, pairs, weights)))
+def score_threshold(docs: DataFrame, trusted: DataFrame, weights: Column) -> float:
+    """The least score of a document to keep, from all ``trusted`` ones, ``(doc_id, fold)``; without any, no limit.
+
+    ``weights`` has an array for each fold.
+    """
+    held = join_small(docs.select("doc_id", "text"), trusted, "doc_id", "inner")
+    score = let(split_words(F.col("text")), lambda words: let(_word_pairs(words), lambda pairs: _score(words, pairs, F.get(weights, F.col("fold")))))
     # Rounded scores are few, however many documents there are.
     counts = held.select(F.round(score, 4).alias("score")).groupBy("score").count()
     lowest = counts.agg(F.percentile("score", LOWEST_SHARE, F.col("count"))).first()[0]
@@ -128,7 +145,7 @@ def _covered(runs: Column) -> Column:
     return F.aggregate(let(starts, new), F.lit(0), lambda n, x: n + x)
 
 
-def rate_documents(docs: DataFrame, labels: DataFrame, min_score: float | None = None, sample: int | None = None) -> DataFrame:
+def rate_documents(docs: DataFrame, labels: DataFrame, min_score: float | None = None) -> DataFrame:
     """``docs`` with counts, ``score``, ``base_failed`` and ``kept`` added or replaced.
 
     Counts (long): ``n_words``; ``word_chars``, code points in words;
@@ -139,14 +156,15 @@ def rate_documents(docs: DataFrame, labels: DataFrame, min_score: float | None =
     ``min_score`` at least, by default ``score_threshold``.
 
     A null text has no words.  Every row is rated by itself, so null or
-    repeated ids change nothing but which documents count as trusted or held
-    out.  All documents labelled as good count, unless ``sample`` limits the
-    trusted ones.  Without trusted documents every score is 0; without held-out ones the
-    score rejects nothing.
+    repeated ids change nothing but which documents count as trusted.  These
+    are all that are labelled as good.  Without any, every score is 0 and
+    rejects nothing.
     """
-    weights = F.from_json(F.lit(str(bucket_weights(docs, good_ids(labels, False, sample)))), "array<double>")
+    trusted = good_folds(labels)
+    learned, by_fold = fold_weights(docs, trusted)
+    weights = F.from_json(F.lit(str(learned)), "array<double>")
     if min_score is None:
-        min_score = score_threshold(docs, good_ids(labels, True), weights)
+        min_score = score_threshold(docs, trusted, F.from_json(F.lit(str(by_fold)), "array<array<double>>"))
     text = F.coalesce(F.col("text"), F.lit(""))
     with_word = lambda lines: F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
