@@ -158,6 +158,15 @@ def test_lines_with_a_frequent_passage_are_compared_by_the_rest(spark):
     assert kept == set(range(0, len(lines), 2))
 
 
+def test_lines_that_share_many_runs_are_paired_once(spark):
+    """Lines of ten words: two with equal parities, one with others, and a group whose members are not paired."""
+    line = lambda i: i << 12 | 10
+    rows = [(key, line(i), p, 0, line(i)) for key in range(5) for i, p in ((1, 0), (2, 0), (3, 0xFFFFF))]
+    rows += [(9, line(i), 0, 0, line(4)) for i in range(4, 40)]
+    met = spark.createDataFrame(rows, "key bigint, id bigint, p bigint, q bigint, group bigint")
+    assert [tuple(r) for r in line_dedup._between_groups(met, 0.8).collect()] == [(line(1), line(2))]
+
+
 def test_mix_follows_the_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"), F.when(F.col("id") < 4000, "a").when(F.col("id") < 5900, "b").alias("source"), F.lit(1).alias("copy"), F.lit(2).alias("weight"))
     weights = spark.createDataFrame([("a", 1.0), (None, 1.0), ("b", 0.0), ("c", 5.0)], "source string, weight double")

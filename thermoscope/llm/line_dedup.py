@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,6 +121,39 @@ def _by_size(lines: DataFrame, size: Column, min_similarity: float) -> list[Data
     return [lines.filter((size >= low) & (size * min_similarity <= high + 1e-9)) for low, high in zip((0, *(end + 1 for end in _SIZES)), (*_SIZES, math.inf))]
 
 
+def _parities(lines: DataFrame) -> DataFrame:
+    """``(id, p, q)``: 128 bits, each of which tells whether the line has an odd number of the words that belong to it."""
+    letters = lines.select("id", F.explode(F.split("letters", "")).alias("letter")).filter("letter <> ''")
+    h = F.xxhash64("letter")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), h.bitwiseAND(F.lit(63)).cast("int"))
+    half = lambda chosen: F.bit_xor(F.when(chosen, bit).otherwise(F.lit(0).cast("bigint")))
+    return letters.groupBy("id").agg(half(h < 0).alias("p"), half(h >= 0).alias("q"))
+
+
+def _may_be_similar(a: Callable[[str], Column], b: Callable[[str], Column], min_similarity: float) -> Column:
+    """Whether the sizes and parities of two lines allow them to be similar: an edit changes two parities at most."""
+    size = lambda x: x("id").bitwiseAND(F.lit((1 << _SIZE_BITS) - 1))
+    longer, shorter = F.greatest(size(a), size(b)), F.least(size(a), size(b))
+    changed = sum(F.bit_count(a(c).bitwiseXOR(b(c))) for c in "pq")
+    return (shorter >= longer * min_similarity - 1e-9) & (changed <= 2 * F.floor(longer * (1 - min_similarity) + 1e-9) - (longer - shorter))
+
+
+def _between_groups(met: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of lines that share a key, are in different groups and may be similar.
+
+    Two such lines are not both in the largest group of their key, so its
+    members are not paired with each other.  Lines with many keys in common are
+    not paired again under a key that follows another common one in both.
+    """
+    sized = met.withColumns({"members": F.count("*").over(Window.partitionBy("key", "group")), "last": F.lag("key").over(Window.partitionBy("id").orderBy("key"))})
+    sized = sized.withColumn("main", F.max(F.struct("members", "group")).over(Window.partitionBy("key"))["group"] == F.col("group")).drop("members")
+    a, b = sized.filter("not main").alias("a"), sized.alias("b")
+    of = lambda side: lambda c: F.col(f"{side}.{c}")
+    once = (F.col("b.main") | (F.col("a.id") < F.col("b.id"))) & F.coalesce(F.col("a.last") != F.col("b.last"), F.lit(True))
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") != F.col("b.group")) & once & _may_be_similar(of("a"), of("b"), min_similarity))
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+
+
 def _similar(pairs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """Those of the pairs ``(a, b)`` of ids whose lines have similar words."""
     a, b = (lines.select(F.col("id").alias(x), F.col("letters").alias(f"of_{x}")) for x in "ab")
@@ -154,9 +188,7 @@ def similar_lines(lines: DataFrame, min_similarity: float, scratch: ScratchTable
     few = rest.filter(F.col("n") <= _CROWD).select("key", "id", "group")
     crowded = rest.filter(F.col("n") > _CROWD).select("id", "group").distinct()
     rest = functools.reduce(DataFrame.union, [scratch.keep(_under_rare_runs(some, lines, min_similarity)) for some in _by_size(scratch.keep(crowded), size(F.col("id")), min_similarity)], few)
-    a, b = rest.alias("a"), rest.alias("b")
-    apart = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & fits(F.col("a.id"), F.col("b.id")))
-    pairs = apart.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    pairs = scratch.keep(_between_groups(rest.join(_parities(lines), "id"), min_similarity).distinct())
     return groups.toDF("a", "b").union(_similar(pairs, lines, min_similarity))
 
 
