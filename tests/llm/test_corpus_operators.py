@@ -158,6 +158,19 @@ def test_lines_with_a_frequent_passage_are_compared_by_the_rest(spark):
     assert kept == set(range(0, len(lines), 2))
 
 
+def test_lines_are_listed_under_rare_pairs_of_words(spark):
+    """Unlike lines with a passage in common do not meet; a line with a fifth of its words changed meets the first one."""
+    lines = [[f"p{i}" for i in range(6)] + [f"w{n}-{i}" for i in range(24)] for n in range(300)]
+    edited = [f"changed{i}" if i % 5 == 4 else word for i, word in enumerate(lines[0])]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate([*lines, edited])], "doc_id bigint, text string")
+    listed = line_dedup.under_rare_pairs(line_dedup.lettered_lines(docs).withColumnRenamed("doc_id", "id"), 0.8)
+    keys = {}
+    for r in listed.collect():
+        keys.setdefault(r.key, set()).add(r.id)
+    assert sum(map(len, keys.values())) <= 301 * 14
+    assert {frozenset(ids) for ids in keys.values() if len(ids) > 1} == {frozenset((0, 300))}
+
+
 def test_lines_that_share_many_runs_are_paired_once(spark):
     """Lines of ten words: two with equal parities, one with others, and a group whose members are not paired."""
     line = lambda i: i << 12 | 10
