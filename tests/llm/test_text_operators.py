@@ -124,6 +124,14 @@ def test_every_good_document_counts_for_the_threshold(spark):
     assert by_fold[0] == quality.bucket_weights(docs, quality.good_ids(labels, False))
 
 
+def test_quality_plans_do_not_spell_out_the_weights(spark, capsys):
+    """Spark keeps the text of each plan in the driver's memory."""
+    docs = spark.createDataFrame([(i, f"some words {i} " * 10) for i in range(20)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(10)], "doc_id bigint, quality int, toxic int")
+    quality.rate_documents(docs, labels).explain(True)
+    assert len(capsys.readouterr().out) < 100_000
+
+
 def test_quality_scores_follow_their_definition(spark):
     """Scores against counts in plain Python, of texts made of fixed phrases and of the same texts in random order."""
     rng = random.Random(6)

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.llm.components import join_small
@@ -104,11 +105,16 @@ def _pair_log_ratios(counts: list[tuple[int, int]], good: int, everything: int)
     return [round(math.log((t + _PAIR_SMOOTHING) / (expected(a) + _PAIR_SMOOTHING)), 5) for t, a in counts]
 
 
+def _as_column(spark: SparkSession, weights: list) -> Column:
+    """``weights`` as the value of a one-row table, which keeps these many numbers out of the text of every plan."""
+    return spark.createDataFrame(pa.table({"weights": [weights]})).scalar()
+
+
 def _score(words: Column, pairs: Column, weights: Column) -> Column:
     """The mean weight of the words and their endings, plus that of the word pairs; 0 without words."""
     of_words = lambda known: F.aggregate(words, F.lit(0.0), lambda s, w: s + sum((F.get(known, b) for b in _ngrams(w)), F.lit(0.0)))
     of_pairs = lambda known: F.aggregate(pairs, F.lit(0.0), lambda s, p: s + F.get(known, _pair_bucket(p)))
-    # The weights are a large constant, which the plan should hold once.
+    # The weights are a large value, which the plan should name once.
     return let(weights, lambda known: of_words(known) / 2 + of_pairs(known)) / F.greatest(F.size(words), F.lit(1))
 
 
@@ -118,7 +124,8 @@ def score_threshold(docs: DataFrame, trusted: DataFrame, weights: Column) -> flo
     ``weights`` has an array for each fold.
     """
     held = join_small(docs.select("doc_id", "text"), trusted, "doc_id", "inner")
-    score = let(split_words(F.col("text")), lambda words: let(_word_pairs(words), lambda pairs: _score(words, pairs, F.get(weights, F.col("fold")))))
+    held = held.select("text", F.get(weights, F.col("fold")).alias("weights"))
+    score = let(split_words(F.col("text")), lambda words: let(_word_pairs(words), lambda pairs: _score(words, pairs, F.col("weights"))))
     # Rounded scores are few, however many documents there are.
     counts = held.select(F.round(score, 4).alias("score")).groupBy("score").count()
     lowest = counts.agg(F.percentile("score", LOWEST_SHARE, F.col("count"))).first()[0]
@@ -162,9 +169,8 @@ def rate_documents(docs: DataFrame, labels: DataFrame, min_score: float | None =
     """
     trusted = good_folds(labels)
     learned, by_fold = fold_weights(docs, trusted)
-    weights = F.from_json(F.lit(str(learned)), "array<double>")
     if min_score is None:
-        min_score = score_threshold(docs, trusted, F.from_json(F.lit(str(by_fold)), "array<array<double>>"))
+        min_score = score_threshold(docs, trusted, _as_column(docs.sparkSession, by_fold))
     text = F.coalesce(F.col("text"), F.lit(""))
     with_word = lambda lines: F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
@@ -173,7 +179,7 @@ def rate_documents(docs: DataFrame, labels: DataFrame, min_score: float | None =
             F.size(words).cast("bigint").alias("n_words"),
             F.aggregate(words, F.lit(0).cast("bigint"), lambda n, w: n + F.length(w)).alias("word_chars"),
             repeated_words(pairs).cast("bigint").alias("n_repeat_words"),
-            _score(words, pairs, weights).alias("score"),
+            _score(words, pairs, F.col("weights")).alias("score"),
         )
 
     added = {
@@ -185,7 +191,8 @@ def rate_documents(docs: DataFrame, labels: DataFrame, min_score: float | None =
         "score": F.col("m.score"),
         "base_failed": (F.col("m.n_words") < MIN_WORDS) | (100 * F.col("m.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("m.n_words")),
     }
-    rated = docs.select(F.struct("*").alias("doc"), "text", let(split_words(text), lambda words: let(_word_pairs(words), lambda pairs: measured(words, pairs))).alias("m"))
+    weighed = docs.select(F.struct("*").alias("doc"), "text", _as_column(docs.sparkSession, learned).alias("weights"))
+    rated = weighed.select("doc", "text", let(split_words(text), lambda words: let(_word_pairs(words), lambda pairs: measured(words, pairs))).alias("m"))
     own = [F.col("doc")[c].alias(c) for c in docs.columns if c not in added and c != "kept"]
     rated = rated.select(*own, *[value.alias(name) for name, value in added.items()])
     return rated.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
