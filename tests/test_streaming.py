@@ -6,6 +6,7 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from thermoscope.plans import alerts, streams
 from thermoscope.plans.common import tagged_readings
@@ -202,6 +203,29 @@ def test_timeout_stream_restart(spark, data_dir, scratch):
     assert sorted(r.value for r in job.lines().collect()) == sorted(f"({r.sensor_id},{r['count']})" for r in job.timeouts().collect())
 
 
+def test_timeout_stream_decides_each_increment_once(spark, data_dir, scratch, monkeypatch):
+    """What fires and what waits are both read from one kept result; neither goes through the readings again."""
+    from thermoscope.plans import jobs
+    from thermoscope.streaming import keyed_jobs, state
+
+    plans = {}
+
+    def noted(name, write):
+        def wrapped(*args):
+            df = next(a for a in args if isinstance(a, DataFrame))
+            plans.setdefault(name(*args), df._jdf.queryExecution().optimizedPlan().toString())
+            return write(*args)
+
+        return wrapped
+
+    monkeypatch.setattr(keyed_jobs.TimeoutCountStreamJob, "_emit", noted(lambda *a: "fired", keyed_jobs.TimeoutCountStreamJob._emit))
+    monkeypatch.setattr(state.VersionedState, "write", noted(lambda s, *a: os.path.basename(s.root), state.VersionedState.write))
+    root = os.path.join(data_dir, "sf0.001")
+    job = keyed_jobs.run_timeout_count_job(spark, os.path.join(root, "readings.parquet"), scratch)
+    assert all(plans[name].count("InMemoryRelation") == 1 for name in ("fired", "pending"))
+    assert_same_as_sql(job.timeouts(), duck(root), jobs.TIMEOUT_COUNT_JOB_SQL)
+
+
 def test_buffered_sink_stream_restart(spark, data_dir, scratch):
     from thermoscope.operators.scan import SeqRanges
     from thermoscope.sinks.buffered import chunk_records

Inactivity counts: decide each micro-batch once

Symptom: timeout_count_job went through the readings twice per micro-batch, once for the timers that fire and once for those that wait.
Evidence: Over 4.7 million stored readings, both writes ran the watermark scan and the scan per sensor: 32.8 million rows read, 431 MB shuffled, 102 CPU seconds.
Fix: One pass decides which readings fire and which are a sensor's last. Only these rows are kept on disk, and both writes read them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 893 -> 632 s, shuffle 4.38 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.36 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 4702 -> 2779 s, shuffle 28.36 -> 17.66 GB, spill 1.67 -> 0.23 GB, read 35.46 -> 22.36 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1107 -> 780 MB; with hot keys, at 1 GB of input CPU 805 -> 663 s, shuffle 4.33 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.36 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -120,12 +120,14 @@ def timeout_step(
     pending: DataFrame | None,
     watermark_now: int | None,
     params: Params = DEFAULT,
-) -> tuple[DataFrame, DataFrame]:
-    """One increment of the inactivity counts: ``(fired, pending)``.
-
-    ``pending`` holds each sensor's last reading with its count, watermark
-    and whether its timer already fired (``TIMEOUT_PENDING_SCHEMA``).  A
-    timer fires when the sensor's next reading sees the watermark past it,
+) -> DataFrame:
+    """One increment of the inactivity counts: the readings whose timer fires now, and each sensor's last reading.
+
+    ``fires`` and ``last`` tell them apart, and a reading can be both; the other
+    columns are those of ``TIMEOUT_PENDING_SCHEMA``.  :func:`timeout_fired` and
+    :func:`timeout_pending` give the two parts.  ``pending`` holds each sensor's
+    last reading with its count, watermark and whether its timer already fired.
+    A timer fires when the sensor's next reading sees the watermark past it,
     or as soon as the watermark after this increment, ``watermark_now``,
     has passed it.  End of input fires the rest (:func:`timeout_flush`).
     """
@@ -134,17 +136,28 @@ def timeout_step(
     by_next = F.col("_has_next") & _timer_moved(F.col("_next_wm"), params)
     by_now = ~F.col("_has_next") & _timer_moved(wm_now, params)
     fire_now = ~F.col("fired") & F.coalesce(by_next | by_now, F.lit(False))
-    fired = rows.where(fire_now).select(
-        "sensor_id", F.col("count").cast("long").alias("count"), (F.col("ts_ms") + F.lit(params.timeout_ms)).alias("fire_ms")
-    )
-    still = rows.where(~F.col("_has_next")).select(
-        "seq", "sensor_id", "ts_ms", "wm_before_ms", F.col("count").cast("long").alias("count"), (F.col("fired") | fire_now).alias("fired")
+    step = rows.select(
+        "seq", "sensor_id", "ts_ms", "wm_before_ms", F.col("count").cast("long").alias("count"), "fired",
+        fire_now.alias("fires"), (~F.col("_has_next")).alias("last"),
     )
-    return fired, still
+    return step.where(F.col("fires") | F.col("last"))
+
+
+def timeout_fired(step: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """The inactivity counts that an increment emits."""
+    return _timeouts(step.where("fires"), params)
+
+
+def timeout_pending(step: DataFrame) -> DataFrame:
+    """What an increment leaves for the next one."""
+    fired = (F.col("fired") | F.col("fires")).alias("fired")
+    return step.where("last").select("seq", "sensor_id", "ts_ms", "wm_before_ms", "count", fired)
+
+
+def _timeouts(readings: DataFrame, params: Params) -> DataFrame:
+    return readings.select("sensor_id", "count", (F.col("ts_ms") + F.lit(params.timeout_ms)).alias("fire_ms"))
 
 
 def timeout_flush(pending: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """End of input: every timer not fired yet fires."""
-    return pending.where(~F.col("fired")).select(
-        "sensor_id", "count", (F.col("ts_ms") + F.lit(params.timeout_ms)).alias("fire_ms")
-    )
+    return _timeouts(pending.where(~F.col("fired")), params)

@@ -10,12 +10,13 @@ micro-batch, so a restart loses no row and counts none twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.config import DEFAULT, Params
 from thermoscope.functions.formats import tuple_line
-from thermoscope.operators.counts import TIMEOUT_PENDING_SCHEMA, timeout_flush, timeout_step
+from thermoscope.operators.counts import TIMEOUT_PENDING_SCHEMA, timeout_fired, timeout_flush, timeout_pending, timeout_step
 from thermoscope.operators.event_time import assign_watermark
 from thermoscope.sinks.buffered import effective_threshold
 from thermoscope.sinks.merge import latest_rules, live_rules, merge_rules
@@ -80,9 +81,13 @@ class TimeoutCountStreamJob(MicroBatchJob):
         with_wm = assign_watermark(readings, ranges, p, dedup=False, prior_max_ts=prior)
         seen = max([v for v in (prior, batch_max) if v is not None], default=None)
         wm_now = None if seen is None else seen - p.watermark_lag_ms
-        fired, still = timeout_step(with_wm, ranges, pending, wm_now, p)
-        self._emit(fired, batch_id)
-        self.pending.write(still, batch_id)
+        # Both outputs come from one pass over the readings.  What is kept for them has only the rows that one of them needs.
+        step = timeout_step(with_wm, ranges, pending, wm_now, p).persist(StorageLevel.DISK_ONLY)
+        try:
+            self._emit(timeout_fired(step, p), batch_id)
+            self.pending.write(timeout_pending(step), batch_id)
+        finally:
+            step.unpersist()
         self.event_clock.save(batch_id, seen)
 
     def _emit(self, fired: DataFrame, part: int) -> None:
