@@ -7,12 +7,13 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thermoscope.plans import alerts, streams
 from thermoscope.plans.common import tagged_readings
 from thermoscope.streaming.sensor_job import run_sensor_stream_job
 
-from helpers import assert_same_as_sql, duck, sorted_rows
+from helpers import assert_same_as_sql, duck, readings_df, sorted_rows
 
 
 def _split(table, bounds):
@@ -146,6 +147,23 @@ def test_handover_from_history_to_stream(spark, data_dir, scratch):
     assert assert_same_as_sql(job.alerts().select("seq", "sensor_id", "temperature", "diff"), duck(root), later) > 0
 
 
+def test_the_first_micro_batch_is_read_once(spark, scratch):
+    """A backlog is read by the write alone; a later batch is also measured, and copies of earlier rows are left out."""
+    from thermoscope.sources import schemas
+    from thermoscope.streaming.micro_batch import MicroBatchJob
+
+    job, read = MicroBatchJob(spark, scratch), spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda seq: read.add(1) or True, "boolean").asNondeterministic()
+    batch = lambda *seqs: readings_df(spark, [(s, "a", None if s % 2 else s, float(s)) for s in seqs]).where(seen("seq"))
+    land = lambda rows, i: sorted(r.seq for r in job.land(rows, "readings", schemas.READINGS, i).collect())
+    assert land(batch(3, 1, 2, 2), 0) == [1, 2, 3]
+    assert read.value == 4
+    assert land(batch(), 1) == []
+    assert land(batch(2, 3, 4, 5), 2) == [4, 5]
+    assert land(batch(1, 5), 3) == []
+    assert job.reached("readings", 3) == 5
+
+
 def test_a_timed_stop_leaves_windows_open(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     source, out = os.path.join(scratch, "src"), os.path.join(scratch, "job")

Streaming jobs: read the first micro-batch once to store it

Symptom: temperature_alert_job read all stored readings and rule updates four times before it judged the first one.
Evidence: A micro-batch is opaque to the planner, so each use reads every column of every input again. Storing the readings and the updates each took a pass for the span of seq and one for the write. Over 4.7 million readings: 37.9 million rows read.
Fix: The span is observed while the rows are written. Only when earlier batches exist, and copies of their rows may come, is it measured beforehand. All jobs that store their micro-batches gain from this, timeout_count_job too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 753 -> 638 s, shuffle 2.92 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.95 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4314 -> 3104 s, shuffle 21.37 -> 21.65 GB, spill 0.00 -> 0.00 GB, read 40.47 -> 32.31 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 606 -> 472 MB; with hot keys, at 1 GB of input CPU 744 -> 656 s, shuffle 2.93 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.49 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from thermoscope.operators.scan import SPREAD_QUANTILES, SeqRanges
@@ -95,21 +95,26 @@ class MicroBatchJob:
         An index of each landed batch's ``seq`` span (one row per batch)
         names the earlier batches that can hold a replayed ``seq``; only
         those are read, and only their row groups within the span.
+
+        Spark reads the whole source again for each use of a micro-batch, so
+        the first one, which holds any backlog, is read by the write alone.
         """
         table = f"{self.out}/landed/{name}"
         index = self.state(f"landed_{name}_index", _INDEX_SCHEMA)
         fresh = drop_copies(rows)
-        span = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        span = F.min("seq").alias("lo"), F.max("seq").alias("hi")
         known = index.read_before(batch_id)
-        if span["lo"] is not None and known is not None:
-            overlapping = known.where((F.col("hi") >= span["lo"]) & (F.col("lo") <= span["hi"])).select("batch")
+        if known is not None:
+            lo, hi = rows.agg(*span).first()
+            overlapping = known.where((F.col("hi") >= F.lit(lo)) & (F.col("lo") <= F.lit(hi))).select("batch")
             earlier = [r["batch"] for r in overlapping.collect()]
             if earlier:
                 prior = self.spark.read.schema(schema).parquet(*[f"{table}/batch={b}" for b in earlier])
-                prior = prior.where(F.col("seq").between(span["lo"], span["hi"])).select("seq")
+                prior = prior.where(F.col("seq").between(lo, hi)).select("seq")
                 fresh = fresh.join(prior, on="seq", how="left_anti")
-        write_batch_output(fresh.sortWithinPartitions("seq"), table, batch_id)
-        entry = self.spark.createDataFrame([(batch_id, span["lo"], span["hi"])], _INDEX_SCHEMA)
+        landed = Observation()
+        write_batch_output(fresh.observe(landed, *span).sortWithinPartitions("seq"), table, batch_id)
+        entry = self.spark.createDataFrame([(batch_id, landed.get["lo"], landed.get["hi"])], _INDEX_SCHEMA)
         index.write(entry if known is None else known.unionByName(entry), batch_id)
         return self.spark.read.schema(schema).parquet(f"{table}/batch={batch_id}")
 
