@@ -74,6 +74,12 @@ def keyed_rows(rng, n):
     return rows + rows[: n // 20]
 
 
+def test_ranges_are_summed_up_without_a_sort(spark):
+    df = spark.createDataFrame([(i, "a", i) for i in range(20)], "seq long, key string, v long")
+    plan = prefix_scan(df, ["key"], "seq", SeqRanges(0, 19, 5, 5), scans())._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_only_busy_keys_are_divided(spark):
     data = keyed_rows(random.Random(1), 2_000)
     df = spark.createDataFrame(data, "seq long, key string, v long")

Running scans: sum up ranges by hashing, not by sorting

Symptom: temperature_alert_job sorted all readings by sensor and range of arrival only to find the last temperature of each range, and sorted them again for the state it saves.
Evidence: The last value was the maximum of a struct, which Spark can only keep up to date in sorted groups. Over 4.7 million readings these two stages took 12.2 and 13.1 task seconds; 845 CPU seconds a GB in all.
Fix: max_by and min_by find the same values and group by hashing where these have a fixed width. Results are the same for all queries that use the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 753 -> 638 s, shuffle 2.92 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.95 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4314 -> 3104 s, shuffle 21.37 -> 21.65 GB, spill 0.00 -> 0.00 GB, read 40.47 -> 32.31 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 606 -> 472 MB; with hot keys, at 1 GB of input CPU 744 -> 656 s, shuffle 2.93 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.49 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -148,15 +148,9 @@ def next_alert_state(readings: DataFrame, updates: DataFrame, carry: DataFrame |
         rules = rules.unionByName(
             carry.where(F.col("rule_seq").isNotNull()).select("sensor_id", F.col("rule_seq").alias("seq"), "threshold")
         )
-    t = temps.groupBy("sensor_id").agg(F.max(F.struct("seq", "temperature")).alias("t"))
-    u = rules.groupBy("sensor_id").agg(F.max(F.struct("seq", "threshold")).alias("u"))
-    return t.join(u, on="sensor_id", how="full").select(
-        "sensor_id",
-        F.col("t.seq").alias("last_seq"),
-        F.col("t.temperature").alias("last_temperature"),
-        F.col("u.seq").alias("rule_seq"),
-        F.col("u.threshold").alias("threshold"),
-    )
+    t = temps.groupBy("sensor_id").agg(F.max("seq").alias("last_seq"), F.max_by("temperature", "seq").alias("last_temperature"))
+    u = rules.groupBy("sensor_id").agg(F.max("seq").alias("rule_seq"), F.max_by("threshold", "seq").alias("threshold"))
+    return t.join(u, on="sensor_id", how="full").select("sensor_id", "last_seq", "last_temperature", "rule_seq", "threshold")
 
 
 def dynamic_alert_scan(

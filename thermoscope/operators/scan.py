@@ -207,10 +207,6 @@ def _spread(df: DataFrame, order: str) -> tuple[int | None, int | None, int]:
     return int(lo), int(hi), row["n"]
 
 
-def _struct(order: list[str], value: Column) -> Column:
-    return F.struct(_value_of(order).alias("o"), value.alias("v"))
-
-
 def prefix_scan(
     df: DataFrame,
     keys: list[str],
@@ -262,21 +258,21 @@ def prefix_scan(
         "_first": F.lag(F.lit(True)).over(w).isNull(),
         "_last": F.lead(F.lit(True)).over(w).isNull(),
     }
+    # Of fixed-width values, ``max_by`` and ``min_by`` are summed up by hashing; a
+    # maximum of structs would sort all rows by chunk first.
     summary_aggs: list[Column] = []
     for s in scans:
         frame = upto if s.inclusive else before
         tag = f"_in_{s.name}"
         if s.kind == LAG:
             inner[tag] = F.lag(s.value).over(w)
-            summary_aggs.append(F.max(_struct(order, s.value)).getField("v").alias(f"_s_{s.name}"))
+            summary_aggs.append(F.max_by(s.value, _value_of(order)).alias(f"_s_{s.name}"))
         elif s.kind == LEAD:
             inner[tag] = F.lead(s.value).over(w)
-            summary_aggs.append(F.min(_struct(order, s.value)).getField("v").alias(f"_s_{s.name}"))
+            summary_aggs.append(F.min_by(s.value, _value_of(order)).alias(f"_s_{s.name}"))
         elif s.kind == LAST:
             inner[tag] = F.last(s.value, ignorenulls=True).over(frame)
-            summary_aggs.append(
-                F.max(F.when(s.value.isNotNull(), _struct(order, s.value))).getField("v").alias(f"_s_{s.name}")
-            )
+            summary_aggs.append(F.max_by(s.value, F.when(s.value.isNotNull(), _value_of(order))).alias(f"_s_{s.name}"))
         elif s.kind == MAX:
             inner[tag] = F.max(s.value).over(frame)
             summary_aggs.append(F.max(s.value).alias(f"_s_{s.name}"))
