@@ -93,6 +93,18 @@ def test_only_busy_keys_are_divided(spark):
     assert by_seq(prefix_scan(df, ["key"], "seq", whole, scans(), dedup=True)) == model(data)
 
 
+def test_split_points_take_one_pass_for_the_sample(spark):
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda seq: read.add(1) or True, "boolean").asNondeterministic()
+    df = spark.createDataFrame(keyed_rows(random.Random(3), 500), "seq long, key string, v long")
+    n, watched = df.count(), df.where(seen("seq"))
+    known = KeySplits.of(watched, ["key"], ["seq"], min_ranges=10, row_count=n)
+    assert read.value == n
+    counted = KeySplits.of(watched, ["key"], ["seq"], min_ranges=10)
+    assert read.value == 3 * n
+    assert known.table.collect() == counted.table.collect() != []
+
+
 def test_order_of_two_columns(spark):
     """Most rows share one first value, so only the second one can divide them."""
     rng = random.Random(2)

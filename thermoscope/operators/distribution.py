@@ -7,7 +7,7 @@ many of them.  No value is compared with another one by a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from thermoscope.config import shared_dir
@@ -31,8 +31,9 @@ def cumulative_counts(values: DataFrame, at: DataFrame | None = None, min_ranges
     if at is not None:
         rows = rows.union(at.select(key, value).withColumns({"_n": F.lit(0), "_asked": F.lit(True)}))
     shared_dir(values.sparkSession)
-    counted = rows.groupBy(key, value).agg(F.sum("_n").alias("_n"), F.max("_asked").alias("_asked")).checkpoint()
-    splits = KeySplits.of(counted, [key], [value], min_ranges=min_ranges)
+    counted, written = rows.groupBy(key, value).agg(F.sum("_n").alias("_n"), F.max("_asked").alias("_asked")), Observation()
+    counted = counted.observe(written, F.count("*").alias("rows")).checkpoint()
+    splits = KeySplits.of(counted, [key], [value], min_ranges=min_ranges, row_count=written.get["rows"])
     scans = [Scan("upto", SUM, F.col("_n"), inclusive=True), Scan("total", TOTAL, F.col("_n"))]
     return prefix_scan(counted, [key], value, splits, scans).where("_asked").select(key, value, "upto", "total")
 

@@ -149,13 +149,21 @@ class KeySplits:
     longest: int
 
     @staticmethod
-    def of(df: DataFrame, keys: list[str], order: list[str], rows_per_range: int = 2_000_000, min_ranges: int | None = None) -> "KeySplits":
+    def of(
+        df: DataFrame,
+        keys: list[str],
+        order: list[str],
+        rows_per_range: int = 2_000_000,
+        min_ranges: int | None = None,
+        row_count: int | None = None,
+    ) -> "KeySplits":
         """Chooses split points from a sample of ``df``, which may still hold copies and rows to be left out.
 
         There are at least four ranges per core of the cluster and one per shuffle
         partition, and ``_MOST_RANGES`` at most; beyond that, ranges grow with the table.
+        ``row_count`` saves counting the rows where their number is known.
         """
-        n = df.count()
+        n = df.count() if row_count is None else row_count
         if min_ranges is None:
             spark = df.sparkSession
             min_ranges = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -165,7 +173,8 @@ class KeySplits:
             one_in = n // (wanted * _SAMPLES)
             rows = rows.where(F.pmod(F.xxhash64(*keys, "_at"), F.lit(one_in)) == 0)
         found: dict[tuple, list] = {}
-        for *key, at in rows.orderBy(*keys, "_at").collect()[_SAMPLES::_SAMPLES]:
+        # The sample is small enough for one partition; ``orderBy`` would read the table twice, first to place its own ranges.
+        for *key, at in rows.repartition(1).sortWithinPartitions(*keys, "_at").collect()[_SAMPLES::_SAMPLES]:
             found.setdefault(tuple(key), []).append(at)
         # A key with a single split point has fewer rows than two ranges and stays whole.
         divided = [(*key, splits) for key, splits in found.items() if len(splits) > 1 and None not in key]
